@@ -5,20 +5,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for a submitted job.
+    """Return a session for a submitted job, with ``settings`` on top of the defaults.
 
     The master, memory and partition counts are left to ``spark-submit`` or to ``settings``. No
-    result depends on what is set here, so every function also accepts a session made elsewhere.
+    result depends on the defaults, so every function also accepts a session made elsewhere.
     """
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
-    spark = builder.getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
