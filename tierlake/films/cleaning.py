@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.times import utc_date
-from tierlake.operators.cleaning import Rules, keep_greatest, keep_least, valid_rows
+from tierlake.operators.cleaning import Rules, keep_least, valid_rows
 from tierlake.sources.tables import Table
 
 RATINGS = Table("ratings", "user_id bigint, movie_id bigint, rating float, rated_at bigint")
@@ -15,6 +15,10 @@ LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 UNKNOWN_YEAR = -1
 
+# Every 32-bit float from 0.5 up to 8 is a whole number of steps this fine.
+_STEPS_PER_STAR = 2**24
+_STEPS_PER_SECOND = 8 * _STEPS_PER_STAR
+
 
 def rating_rules() -> Rules:
     """A valid vote has a rating on the scale, a positive time and both ids."""
@@ -38,7 +42,8 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
 
     Validation comes first, so that an invalid later vote never hides a valid one.
     """
-    return keep_greatest(valid_rows(raw, rating_rules()), VOTE_KEY, ["rated_at", "rating"])
+    votes = valid_rows(raw, rating_rules()).groupBy(*VOTE_KEY)
+    return votes.agg(_latest_rating().alias("rating"), F.max("rated_at").alias("rated_at"))
 
 
 def clean_movies(raw: DataFrame) -> DataFrame:
@@ -59,3 +64,21 @@ def genre_list() -> Column:
 def release_year() -> Column:
     """The year in round brackets that ends a title; null if there is none."""
     return F.regexp_extract("title", r"\(([0-9]{4})\) *\z", 1).try_cast("int")
+
+
+def _latest_rating() -> Column:
+    """The rating of a group's latest vote; of equally late ones, the highest.
+
+    Ordering by a struct would make Spark sort the votes on both sides of the shuffle. With time and
+    rating packed into one number it aggregates by hash, in half the time. Only times too far in the
+    future to fit 64 bits need a decimal.
+    """
+
+    def latest_by(time: Column) -> Column:
+        steps = (F.col("rating") * _STEPS_PER_STAR).cast("bigint")
+        return F.max_by("rating", time * _STEPS_PER_SECOND + steps)
+
+    rated_at = F.col("rated_at")
+    fits = rated_at < 2**63 // _STEPS_PER_SECOND
+    far_future = F.when(~fits, rated_at.cast("decimal(19,0)"))
+    return F.coalesce(latest_by(far_future), latest_by(F.when(fits, rated_at)))

@@ -103,22 +103,26 @@ class KeyedTable:
 
     def _match(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
         """Each key's offered values beside its latest stored ones, partitioned like the log."""
-        values = F.struct(*self.values)
-        offered = rows.select(*self.keys, values.alias("offered"))
+        offered = rows.select(*self.keys, F.struct(*self.values).alias("offered"))
         offered = offered.repartition(self.buckets, *self.keys)
         if estimated_bytes(rows) <= self.buckets * broadcast_limit(self.spark):
             # Each bucket's share fits in memory, so the stored rows stream past it unsorted.
             offered = offered.hint("shuffle_hash")
-        versions = stored.select(*self.keys, values.alias("stored"), "commit_no")
+        new = F.struct(*(F.first(f"offered.{name}").alias(name) for name in self.values))
+        latest = F.expr(f"struct({self._latest()})")
         return (
-            offered.join(versions, self.keys, how)
+            offered.join(stored, self.keys, how)
             .groupBy(*self.keys)
             .agg(
-                F.first("offered").alias("offered"),
-                F.max_by("stored", "commit_no").alias("previous"),
+                F.when(F.count("offered") > 0, new).alias("offered"),
+                F.when(F.count("commit_no") > 0, latest).alias("previous"),
             )
         )
 
+    def _latest(self) -> str:
+        """SQL for a key's latest values, taken one by one: a struct would force a sort."""
+        return ", ".join(f"max_by({name}, commit_no) AS {name}" for name in self.values)
+
     def _register(self, schema: str) -> None:
         """Make the catalogue know the table, also when only its folder survived a restart."""
         keys = ", ".join(self.keys)
@@ -138,17 +142,15 @@ class KeyedTable:
         self._expose()
 
     def _expose(self) -> None:
-        keys, values = ", ".join(self.keys), ", ".join(self.values)
+        keys = ", ".join(self.keys)
         self.spark.catalog.refreshTable(self._log)
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {self.name} AS
-            SELECT {keys}, latest.* FROM (
-                SELECT {keys}, max_by(struct({values}), commit_no) AS latest
-                FROM {self._log}
-                WHERE commit_no BETWEEN {self._last_snapshot()} AND {self.last_commit()}
-                GROUP BY {keys}
-            )
+            SELECT {keys}, {self._latest()}
+            FROM {self._log}
+            WHERE commit_no BETWEEN {self._last_snapshot()} AND {self.last_commit()}
+            GROUP BY {keys}
             """
         )
 

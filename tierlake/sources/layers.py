@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierlake.plans.execution import run_together
-from tierlake.plans.lineage import scratch_folder
+from tierlake.plans.lineage import checkpoint, scratch_folder
 from tierlake.sources.delimited import write_csv
 from tierlake.sources.files import write_text
 from tierlake.sources.keyed_table import KeyedTable
@@ -71,20 +71,21 @@ class Lake:
         The order runs through the files by name. ``single_file`` is for results whose size does
         not follow the input's; only the finished rows pass through one task.
         """
-        result = df.persist()
-        try:
-            if single_file:
-                ordered = result.repartition(1).sortWithinPartitions(*order)
-            else:
-                ordered = result.orderBy(*order)
-            stored = self._write(ordered, f"gold/parquet/{name}")
-            write_csv(ordered, f"{self.root}/gold/csv", name)
-            preview = result.orderBy(*order).limit(PREVIEW_ROWS).collect()
-        finally:
-            result.unpersist()
-        lines = [df.columns, *([str(value)[:40] for value in row] for row in preview)]
+        if single_file:
+            ordered = checkpoint(df.repartition(1).sortWithinPartitions(*order))
+        else:
+            ordered = checkpoint(df.orderBy(*order))
+        outputs = run_together(
+            self.spark,
+            {
+                "parquet": partial(self._write, ordered, f"gold/parquet/{name}"),
+                "csv": partial(write_csv, ordered, f"{self.root}/gold/csv", name),
+                "preview": partial(ordered.take, PREVIEW_ROWS),
+            },
+        )
+        lines = [df.columns, *([str(value)[:40] for value in row] for row in outputs["preview"])]
         logger.info("published %s\n%s", name, "\n".join(" | ".join(line) for line in lines))
-        return stored
+        return outputs["parquet"]
 
     def publish_summaries(
         self, results: Mapping[str, tuple[DataFrame, Sequence[Column | str]]]
