@@ -1,14 +1,13 @@
 """A model of which road users are killed or hospitalised when they are in an accident."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.accidents.cleaning import SEVERITIES
-from tierlake.plans.lineage import materialize
+from tierlake.plans.lineage import materialize, scratch_folder
 
 FEATURES = (
     "person_role",
@@ -53,7 +52,10 @@ def score_from_year(facts: DataFrame, first_scored_year: int) -> DataFrame:
         numFeatures=2**12, inputCols=columns, categoricalCols=columns, outputCol="features"
     )
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
-    model = Pipeline(stages=[hasher, regression]).fit(training)
-    return model.transform(cases.where("is_scored")).select(
+    # A freshly fitted model refers to the session, which cannot always be sent to the executors.
+    saved = scratch_folder(facts.sparkSession, "injury-model")
+    regression.fit(hasher.transform(training)).save(saved)
+    model = LogisticRegressionModel.load(saved)
+    return model.transform(hasher.transform(cases.where("is_scored"))).select(
         "person_id", "is_serious", vector_to_array(F.col("probability"))[1].alias("risk")
     )

@@ -88,12 +88,12 @@ def control_totals(stored: AccidentTables) -> DataFrame:
 
 
 def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Run the whole job on the four inputs, and return the control totals."""
+    """Clean the four accident inputs and publish five analyses; return the control totals."""
     stored = load_tables(input_dir, lake)
     accidents = stored.accidents
     tables = AccidentTables(accidents, *(details.drop("accident_year") for details in stored[1:]))
     persons = tables.persons
-    published = lake.publish_summaries(
+    published = lake.publish_all(
         {
             "severity_by_weather": (analyses.severity_by_weather(accidents, persons), ["weather"]),
             "accidents_by_hour_weekday": (
@@ -113,6 +113,7 @@ def run(input_dir: str, lake: Lake) -> DataFrame:
                 ["light", "road_type", "vehicle_type"],
             ),
             "control_totals": (control_totals(stored), ["accident_year"]),
-        }
+        },
+        single_file=True,
     )
     return published["control_totals"]

@@ -1,4 +1,7 @@
-"""The route network: who serves whom, how far apart airports are, and which ones matter."""
+"""The route network: who serves whom, how far apart airports are, and which ones matter.
+
+All but :func:`degrees` read the legs many times, so pass them a stored table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +19,20 @@ ROUTES = Table(
 IMPORTANCE_ITERATIONS = 20
 
 
-def legs(routes: DataFrame) -> DataFrame:
+def distinct_legs(routes: DataFrame) -> DataFrame:
     """The distinct pairs of different airports that some airline flies, as ``src`` and ``dst``."""
     pairs = routes.select("source_airport_id", "dest_airport_id").toDF("src", "dst")
     return pairs.where(F.col("src") != F.col("dst")).distinct()
 
 
-def degrees(routes: DataFrame) -> DataFrame:
+def degrees(legs: DataFrame) -> DataFrame:
     """Each airport's departing and arriving legs, and the airports linked to it either way."""
-    return graphs.degrees(legs(routes)).withColumnRenamed("node", "airport_id")
+    return graphs.degrees(legs).withColumnRenamed("node", "airport_id")
 
 
-def one_change_connections(routes: DataFrame) -> DataFrame:
+def one_change_connections(legs: DataFrame) -> DataFrame:
     """All airport pairs that one change connects, and by how many transfer airports."""
-    return graphs.two_hop_pairs(materialize(legs(routes))).toDF(
+    return graphs.two_hop_pairs(legs).toDF(
         "source_airport_id",
         "dest_airport_id",
         "transfer_airports",
@@ -38,23 +41,22 @@ def one_change_connections(routes: DataFrame) -> DataFrame:
     )
 
 
-def hops_from_hub(routes: DataFrame) -> DataFrame:
-    """The fewest legs to each airport from the one with most departures; null if there is no way."""
-    edges = materialize(legs(routes))
-    airports = materialize(graphs.out_degrees(edges))
+def hops_from_hub(legs: DataFrame) -> DataFrame:
+    """The fewest legs to each airport from the one with most departures; null if unreachable."""
+    airports = materialize(graphs.out_degrees(legs))
     hub = airports.orderBy(F.desc("degree"), "node").limit(1).select("node")
-    return airports.join(graphs.hops_from(edges, hub), "node", "left").select(
+    return airports.join(graphs.hops_from(legs, hub), "node", "left").select(
         F.col("node").alias("airport_id"), hub.scalar().alias("hub_id"), "hops"
     )
 
 
-def components(routes: DataFrame) -> DataFrame:
+def components(legs: DataFrame) -> DataFrame:
     """Each airport's group of airports that are connected at all, and the size of that group."""
-    return graphs.connected_components(materialize(legs(routes))).toDF(
+    return graphs.connected_components(legs).toDF(
         "airport_id", "component_id", "component_size"
     )
 
 
-def importance(routes: DataFrame, iterations: int = IMPORTANCE_ITERATIONS) -> DataFrame:
+def importance(legs: DataFrame, iterations: int = IMPORTANCE_ITERATIONS) -> DataFrame:
     """Each airport's PageRank: the chance to find a traveller there who takes legs at random."""
-    return graphs.pagerank(materialize(legs(routes)), iterations).toDF("airport_id", "importance")
+    return graphs.pagerank(legs, iterations).toDF("airport_id", "importance")

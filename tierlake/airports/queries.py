@@ -4,28 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.airports import network
 from tierlake.airports.network import ROUTES
+from tierlake.plans.lineage import materialize
+
+
+def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.distinct_legs(ROUTES.read(spark, data_dir))
 
 
 def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each airport serves and is served from."""
-    return network.degrees(ROUTES.read(spark, data_dir))
+    return network.degrees(_legs(spark, data_dir))
 
 
 def two_hop_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """All airport pairs that one change connects."""
-    return network.one_change_connections(ROUTES.read(spark, data_dir))
+    return network.one_change_connections(materialize(_legs(spark, data_dir)))
 
 
 def airport_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest flights from the busiest hub to each airport."""
-    return network.hops_from_hub(ROUTES.read(spark, data_dir))
+    return network.hops_from_hub(materialize(_legs(spark, data_dir)))
 
 
 def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of airports that are connected at all."""
-    return network.components(ROUTES.read(spark, data_dir))
+    return network.components(materialize(_legs(spark, data_dir)))
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's weight in the whole network."""
-    return network.importance(ROUTES.read(spark, data_dir))
+    return network.importance(materialize(_legs(spark, data_dir)))

@@ -7,7 +7,8 @@ WITH RECURSIVE legs AS (
 ), airports AS (SELECT DISTINCT unnest([src, dst]) AS airport_id FROM legs)"""
 
 AIRPORT_DEGREES = f"""{_NETWORK}
-SELECT airport_id, count(*) FILTER (leaves) AS out_degree, count(*) FILTER (NOT leaves) AS in_degree,
+SELECT airport_id, count(*) FILTER (leaves) AS out_degree,
+    count(*) FILTER (NOT leaves) AS in_degree,
     count(DISTINCT other) AS neighbours
 FROM (SELECT src AS airport_id, dst AS other, true AS leaves FROM legs
     UNION ALL SELECT dst, src, false FROM legs)

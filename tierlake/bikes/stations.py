@@ -43,7 +43,7 @@ def turnover(reports: DataFrame) -> DataFrame:
 
 
 def downtime(reports: DataFrame) -> DataFrame:
-    """For how long each station had no bike or no free dock, taking a report to hold until the next.
+    """How long each station had no bike or no free dock, taking a report to hold until the next.
 
     Unlike the shares of :func:`occupancy`, this is not swayed by how often a station reports.
     """

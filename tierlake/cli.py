@@ -6,16 +6,20 @@ The exit status is 0 on success, 1 on missing input or any error, and 130 when i
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.accidents import job as accident_job
 from tierlake.accidents import queries as accident_queries
+from tierlake.airports import job as airport_job
 from tierlake.airports import queries as airport_queries
 from tierlake.bikes import feeds
+from tierlake.bikes import job as bike_job
 from tierlake.bikes import queries as bike_queries
 from tierlake.bikes import streams as bike_streams
+from tierlake.drives import job as drive_job
 from tierlake.drives import queries as drive_queries
 from tierlake.films import incremental as film_updates
 from tierlake.films import job as film_job
@@ -70,6 +74,9 @@ JOBS = {
     "accidents": accident_job.run,
     "taxi": taxi_job.run,
     "property": property_job.run,
+    "bikes": bike_job.run,
+    "drives": drive_job.run,
+    "airports": airport_job.run,
     "merge-ratings": _merge_ratings,
     "append-trips": _append_trips,
 }
@@ -115,6 +122,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tierlake").setLevel(logging.INFO)
     try:
         with create_session(f"tierlake {arguments.name}", dict(arguments.conf)) as spark:
+            # PySpark's own handler fails when it interrupts a call into Spark. Leaving the session
+            # cancels the running jobs just as well.
+            signal.signal(signal.SIGINT, signal.default_int_handler)
             _execute(arguments, Lake(spark, arguments.output, arguments.database)).show()
     except KeyboardInterrupt:
         logger.warning("interrupted")

@@ -6,12 +6,10 @@ Readings are first reduced to one per drive and day, so the calendar bounds each
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.drives.cleaning import PLAUSIBLE_CELSIUS
 from tierlake.functions.periods import earlier_value
 from tierlake.functions.times import month_number, month_start
 
-# Sensors report 0 or 255 when they have no reading.
-PLAUSIBLE_CELSIUS = (1, 100)
-
 
 def sector_growth(readings: DataFrame) -> DataFrame:
     """The days on which a drive had more reallocated sectors than at its previous reading."""

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.drives import health, reliability
-from tierlake.sources.tables import Table
-
-READINGS = Table(
-    "drive_days",
-    "serial_number string, snapshot_date date, drive_model string, capacity_bytes bigint,"
-    " failure int, reallocated_sectors bigint, power_on_hours bigint, temperature int",
-)
+from tierlake.drives.cleaning import READINGS, drive_days
 
 
 def drive_failure_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +11,11 @@ def drive_failure_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame
     return reliability.by_model(READINGS.read(spark, data_dir))
 
 
+def drive_failure_rate_by_wear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure rate by years in service, with and without reallocated sectors."""
+    return reliability.by_wear(drive_days(READINGS.read(spark, data_dir)))
+
+
 def drive_quarterly_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's failure rate by quarter, against the previous quarter and to date."""
     return reliability.quarterly_trend(READINGS.read(spark, data_dir))

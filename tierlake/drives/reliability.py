@@ -10,6 +10,7 @@ from tierlake.functions.periods import earlier_value, total_to_date
 from tierlake.functions.times import month_number, month_start
 
 DAYS_PER_YEAR = 365
+HOURS_PER_YEAR = 24 * DAYS_PER_YEAR
 
 
 def by_model(readings: DataFrame) -> DataFrame:
@@ -25,6 +26,20 @@ def by_model(readings: DataFrame) -> DataFrame:
     )
 
 
+def by_wear(drive_days: DataFrame) -> DataFrame:
+    """The yearly failure percentage by whole years in service and by damage to the surface.
+
+    This tells at what age, or at what sign, a drive is worth replacing before it fails. Either
+    attribute is null for the days on which a drive did not report it.
+    """
+    totals = drive_days.groupBy(
+        F.floor(F.col("power_on_hours") / HOURS_PER_YEAR).alias("service_years"),
+        (F.col("reallocated_sectors") > 0).alias("has_reallocated"),
+    ).agg(F.count("*").alias("observed_days"), F.count_if(F.col("failure") == 1).alias("failures"))
+    rate = _annual_pct(F.col("failures"), F.col("observed_days"))
+    return totals.withColumn("annual_rate_pct", rate)
+
+
 def quarterly_trend(readings: DataFrame) -> DataFrame:
     """Each model's yearly failure percentage per quarter, in the quarter before, and to date."""
     model, quarter = ["drive_model"], month_number(F.col("quarter_start"))

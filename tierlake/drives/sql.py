@@ -51,3 +51,15 @@ SELECT this.*, earlier.mean_temperature AS previous_mean
 FROM months this LEFT JOIN months earlier ON earlier.serial_number = this.serial_number
     AND earlier.month_start + INTERVAL 1 MONTH = this.month_start
 """
+
+DRIVE_FAILURE_RATE_BY_WEAR = """
+WITH days AS (
+    SELECT bool_or(failure = 1) AS failed,
+        max(power_on_hours) FILTER (power_on_hours >= 0) // 8760 AS service_years,
+        max(reallocated_sectors) FILTER (reallocated_sectors >= 0) > 0 AS has_reallocated
+    FROM drive_days GROUP BY drive_model, serial_number, snapshot_date
+)
+SELECT service_years, has_reallocated, count(*) AS observed_days,
+    count(*) FILTER (failed) AS failures, 36500 * failures / observed_days AS annual_rate_pct
+FROM days GROUP BY service_years, has_reallocated
+"""

@@ -10,14 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tierlake.films.cleaning import clean_ratings
+from tierlake.films.incremental import ratings_table
+from tierlake.films.job import store_ratings
 from tierlake.films.rankings import summarize_films, vote_counts
 from tierlake.functions.numeric import safe_ratio, sum_or_zero
 from tierlake.operators.joins import salted_join
 from tierlake.operators.skew import Salting
-from tierlake.plans.execution import compare_timings
-from tierlake.plans.inspection import fits_broadcast
+from tierlake.plans.execution import compare_timings, timed
+from tierlake.plans.inspection import bytes_to_read, fits_broadcast
 from tierlake.plans.lineage import checkpoint
 from tierlake.session import configured, shuffle_partitions
+from tierlake.sources.layers import Lake
 
 
 def join_strategies(ratings: DataFrame, movies: DataFrame, repeats: int = 1) -> DataFrame:
@@ -105,6 +109,26 @@ def cache_effect(ratings: DataFrame, repeats: int = 1) -> DataFrame:
     )
 
 
+def merge_against_rewrite(history: DataFrame, delivery: DataFrame, lake: Lake) -> DataFrame:
+    """What it takes to add a delivery of raw ratings by merging it, and by rebuilding the table."""
+    table = ratings_table(lake)
+    table.merge(clean_ratings(history))
+    before = table.last_commit()
+    _, merge_seconds = timed(partial(table.merge, clean_ratings(delivery)))
+    rebuilt, rewrite_seconds = timed(partial(store_ratings, history.unionByName(delivery), lake))
+
+    def outcome(stored: DataFrame, written: DataFrame) -> tuple:
+        return *stored.agg(F.count("*"), sum_or_zero("rating")).first(), bytes_to_read(written)
+
+    return lake.spark.createDataFrame(
+        [
+            ("merge", *outcome(table.read(), table.changes(after=before)), merge_seconds),
+            ("rewrite", *outcome(rebuilt, rebuilt), rewrite_seconds),
+        ],
+        "method string, table_rows bigint, rating_sum double, bytes_written bigint, seconds double",
+    )
+
+
 def task_balance(ratings: DataFrame) -> DataFrame:
     """How evenly a shuffle by film fills its tasks, before and after salting the hot films.
 
@@ -112,7 +136,8 @@ def task_balance(ratings: DataFrame) -> DataFrame:
     longer than it has to.
     """
     tasks = shuffle_partitions(ratings.sparkSession)
-    destinations = Salting(ratings, ["movie_id"]).spread().select(
+    salted = Salting(ratings, ["movie_id"]).spread()
+    destinations = salted.select(
         F.pmod(F.hash("movie_id"), F.lit(tasks)).alias("by_film"),
         F.pmod(F.hash("movie_id", "salt"), F.lit(tasks)).alias("salted"),
     )

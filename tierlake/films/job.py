@@ -72,7 +72,7 @@ def publish_top_per_genre(summary: DataFrame, movies: DataFrame, lake: Lake) ->
 
 
 def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Run the whole job on the inputs ``ratings`` and ``movies``; return each dataset's row count.
+    """Clean ``ratings`` and ``movies`` and publish three rankings; return all row counts.
 
     Malformed records stay in the bronze layer, and the report ``cleaning`` says how many rows were
     removed for which reason.
@@ -114,5 +114,4 @@ def run(input_dir: str, lake: Lake) -> DataFrame:
         **{f"silver_{name}": figures["clean_rows"] for name, figures in removed.items()},
         **published,
     }
-    lake.report("row_counts", row_counts)
-    return spark.createDataFrame(list(row_counts.items()), "dataset string, row_count bigint")
+    return lake.report_row_counts(row_counts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.numeric import sum_or_zero
 from tierlake.plans.execution import run_together, timed
 from tierlake.plans.inspection import bytes_to_read, estimated_bytes
-from tierlake.plans.lineage import checkpoint
+from tierlake.plans.lineage import materialize
 from tierlake.session import task_slots
 from tierlake.sources.files import data_bytes
 from tierlake.sources.formats import Storage
@@ -47,9 +47,9 @@ def high_votes_in_year(layer: DataFrame, year: int, min_rating: float, lake: Lak
 def compare_formats(
     ratings: DataFrame, lake: Lake, storages: Sequence[Storage] = STORAGES
 ) -> DataFrame:
-    """Store a copy per format and codec; return each one's control totals, size and reading time."""
+    """Store a copy per format and codec; return its control totals, size and reading time."""
     spark, folder = lake.spark, f"{lake.root}/formats"
-    source = checkpoint(ratings)
+    source = materialize(ratings)
     run_together(spark, {storage: partial(storage.write, source, folder) for storage in storages})
 
     def measure(storage: Storage) -> tuple:

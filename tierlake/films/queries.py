@@ -26,6 +26,11 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(RATINGS.read(spark, data_dir))
 
 
+def _stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ratings for work that reads them more than once."""
+    return materialize(_ratings(spark, data_dir))
+
+
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_movies(MOVIES.read(spark, data_dir))
 
@@ -93,12 +98,12 @@ def film_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's vote count and mean after every vote."""
-    return votes.history(_ratings(spark, data_dir))
+    return votes.history(_stored_ratings(spark, data_dir))
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes, audience and mean rating of each genre."""
-    return audiences.genre_popularity(_ratings(spark, data_dir), _movies(spark, data_dir))
+    return audiences.genre_popularity(_stored_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def genre_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,18 +151,18 @@ def ratings_layout_by_user(
 
 def ratings_join_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the join of ratings to films takes under each strategy."""
-    ratings, movies = _ratings(spark, data_dir), _movies(spark, data_dir)
-    return experiments.join_strategies(materialize(ratings), materialize(movies))
+    movies = materialize(_movies(spark, data_dir))
+    return experiments.join_strategies(_stored_ratings(spark, data_dir), movies)
 
 
 def ratings_shuffle_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the width of the shuffle and adaptive execution affect the vote count per film."""
-    return experiments.shuffle_sweep(materialize(_ratings(spark, data_dir)))
+    return experiments.shuffle_sweep(_stored_ratings(spark, data_dir))
 
 
 def ratings_cache_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether caching the clean ratings pays off across three analyses."""
-    return experiments.cache_effect(materialize(_ratings(spark, data_dir)))
+    return experiments.cache_effect(_stored_ratings(spark, data_dir))
 
 
 def ratings_task_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,21 +172,21 @@ def ratings_task_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen films for every user."""
-    ratings = materialize(_ratings(spark, data_dir))
+    ratings = _stored_ratings(spark, data_dir)
     return recommender.recommend(TrainingSet(ratings).fit(), ratings)
 
 
 def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films closest in taste to each rated film."""
-    model = TrainingSet(materialize(_ratings(spark, data_dir))).fit()
+    model = TrainingSet(_stored_ratings(spark, data_dir)).fit()
     return recommender.similar_films(model, _movies(spark, data_dir))
 
 
 def rating_prediction_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's latest rating, predicted from all the other ratings."""
-    return recommender.predict_held_out(materialize(_ratings(spark, data_dir)))
+    return recommender.predict_held_out(_stored_ratings(spark, data_dir))
 
 
 def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of four recommender settings, with the best one marked."""
-    return recommender.tune(materialize(_ratings(spark, data_dir)))
+    return recommender.tune(_stored_ratings(spark, data_dir))

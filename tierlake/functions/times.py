@@ -12,6 +12,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 START_OF_2100 = 4_102_444_800
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
 
 def utc_date(seconds: Column) -> Column:
     """The UTC date of a time in seconds since 1970; null outside the years 1970 to 2099."""
@@ -47,4 +49,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_seconds(utc_moment: Column) -> Column:
     """The seconds since 1970 of a time that was read from a UTC clock."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01'"), utc_moment)
+    return seconds_between(F.expr(_EPOCH), utc_moment)
+
+
+def utc_clock(instant: Column) -> Column:
+    """What a UTC clock showed at an instant, as a time without a zone."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

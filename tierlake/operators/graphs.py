@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.numeric import sum_or_zero
 from tierlake.operators.joins import lookup
+from tierlake.operators.skew import each_piece, piece_of
 from tierlake.plans.lineage import checkpoint, materialize
 from tierlake.session import shuffle_partitions
 
@@ -60,8 +61,8 @@ def two_hop_pairs(edges: DataFrame, square_side: int = 512) -> DataFrame:
         placed = placed.where(F.least("rows", "columns") > 0).select(
             "via",
             far_end,
-            F.pmod(F.xxhash64(far_end), split).alias(split),
-            F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
+            piece_of(split, far_end).alias(split),
+            each_piece(copied).alias(copied),
         )
         # The join multiplies rows, so Spark must not merge these partitions for being small.
         return placed.repartition(shuffle_partitions(edges.sparkSession), *square)
@@ -160,7 +161,7 @@ def pagerank(
 
     links = (
         lookup(edges.withColumnRenamed("src", "node"), nodes, ["node"], "inner")
-        .select("node", F.pmod(F.xxhash64("dst"), pieces).alias("piece"), "dst")
+        .select("node", piece_of(pieces, "dst").alias("piece"), "dst")
         .repartition(shuffle_partitions(edges.sparkSession), "node", "piece")
         .sortWithinPartitions("node", "piece")
         .persist()
@@ -170,7 +171,7 @@ def pagerank(
         for _ in range(iterations):
             shares = scores.where(degree > 0).select(
                 "node",
-                F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
+                each_piece(pieces).alias("piece"),
                 (score / degree).alias("share"),
             )
             sent = links.join(shares, ["node", "piece"]).select(F.col("dst").alias("node"), "share")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.sequences import along_groups
-from tierlake.plans.lineage import checkpoint
+from tierlake.plans.lineage import materialize
 
 
 def exact_quantiles(
@@ -30,7 +30,7 @@ def exact_quantiles(
         F.count(value).alias("_copies"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
     ranked = along_groups(
-        checkpoint(frequencies),
+        materialize(frequencies),
         by,
         ["_value"],
         running={"_through": F.col("_copies")},

@@ -26,7 +26,8 @@ def along_groups(
 
     Each mapping goes from the name of a new column to an expression. ``running`` sums it up to and
     including the row and ``overall`` over the whole group, both counting null as 0. ``previous``
-    takes it from the row before, and is null in a group's first row.
+    takes it from the row before, and is null in a group's first row. The rows are read three
+    times, so pass a stored table or the result of a shuffle.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
     summed = {name: F.coalesce(value, F.lit(0)) for name, value in {**running, **overall}.items()}

@@ -13,6 +13,17 @@ SAMPLE_ROWS_PER_TASK = 8
 PIECES_PER_SAMPLED_ROW = 8
 
 
+def piece_of(pieces: Column | str, *identity: Column | str) -> Column:
+    """Which of so many pieces a row belongs to, from 0. A task that runs again decides the same."""
+    return F.pmod(F.xxhash64(*identity), pieces)
+
+
+def each_piece(pieces: Column | str) -> Column:
+    """A generator that copies a row once for each of so many pieces, numbered from 0."""
+    count = F.col(pieces) if isinstance(pieces, str) else pieces
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def sample_size(df: DataFrame) -> int:
     """A sample size at which each sampled row stands for a small part of one task's work."""
     return SAMPLE_ROWS_PER_TASK * shuffle_partitions(df.sparkSession)
@@ -58,7 +69,7 @@ class Salting:
 
     def replicate(self, other: DataFrame) -> DataFrame:
         """Another table with the same key columns, with a copy of each row per ``salt``."""
-        return self._salted(other, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        return self._salted(other, each_piece(self._pieces()))
 
     def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
         keyed = df.withColumn("_key", self._key).join(F.broadcast(self._hot_keys), "_key", "left")
@@ -103,6 +114,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     candidates = values.freqItems([key], share / 2).first()[0]
     candidate = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
     counts = values.groupBy(candidate).agg(F.count("*").alias("rows"))
-    return counts.withColumn("total_rows", counts.agg(F.sum("rows")).scalar()).where(
+    totals = counts.agg(
+        F.collect_list(F.struct(key, "rows")).alias("counts"), F.sum("rows").alias("total_rows")
+    )
+    return totals.select(F.inline("counts"), "total_rows").where(
         F.col(key).isNotNull() & (F.col("rows") / F.col("total_rows") >= share)
     )

@@ -18,14 +18,15 @@ def run_together(
 ) -> dict[Name, Result]:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle.
 
-    Returns each step's result under its name. An error is raised once all steps have ended.
+    Returns each step's result under its name. An error is raised once all steps have ended, but an
+    interrupt does not wait for them.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
-            for name, step in steps.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+    pool = ThreadPoolExecutor(max_workers=max(1, len(steps)))
+    running = {
+        name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+    }
+    pool.shutdown()
+    return {name: future.result() for name, future in running.items()}
 
 
 def timed(step: Callable[[], Result]) -> tuple[Result, float]:

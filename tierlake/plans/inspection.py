@@ -30,8 +30,3 @@ def bytes_to_read(df: DataFrame) -> int:
         for scan in scans
         if scan.getClass().getSimpleName() == "FileSourceScanExec"
     )
-
-
-def physical_plan(df: DataFrame) -> str:
-    """The physical plan as text; after an action it includes the adaptive changes."""
-    return df._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.sources.files import remove_at_exit
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach.
@@ -40,8 +42,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and continue from a Parquet copy of it.
 
     Unlike a checkpoint, the copy has a measured size, so later joins can tell whether it fits a
-    broadcast, and later scans read only the columns that they need.
+    broadcast, and later scans read only the columns that they need. It gets a new folder of its
+    own, which lasts as long as the application.
     """
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -54,7 +54,7 @@ def quarantine_lines(lines: DataFrame, lake: Lake) -> DataFrame:
 
 
 def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Run the whole job, and return the yearly prices per department and type of home."""
+    """Parse the transfers, and publish the yearly prices per department and type of home."""
     # Unpacked once into Parquet, the lines of even the largest file can be split between tasks.
     lines = lake.land(LINES.name, read_files(lake.spark, input_dir))
     stored = run_together(

@@ -49,3 +49,9 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has just made removed when the application ends."""
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)

@@ -87,12 +87,14 @@ class Lake:
         logger.info("published %s\n%s", name, "\n".join(" | ".join(line) for line in lines))
         return outputs["parquet"]
 
-    def publish_summaries(
-        self, results: Mapping[str, tuple[DataFrame, Sequence[Column | str]]]
+    def publish_all(
+        self,
+        results: Mapping[str, tuple[DataFrame, Sequence[Column | str]]],
+        single_file: bool = False,
     ) -> dict[str, DataFrame]:
-        """Publish several small results at once, each with its order, as one file per format."""
+        """Publish several results at once, each with its order."""
         steps = {
-            name: partial(self.publish, name, df, order, single_file=True)
+            name: partial(self.publish, name, df, order, single_file)
             for name, (df, order) in results.items()
         }
         return run_together(self.spark, steps)
@@ -118,6 +120,11 @@ class Lake:
         text = json.dumps(figures, default=str, indent=2)
         write_text(self.spark, f"{self.root}/reports/{name}.json", text + "\n")
 
+    def report_row_counts(self, row_counts: Mapping[str, int]) -> DataFrame:
+        """Report the rows of a job's datasets, and return them as ``dataset`` and ``row_count``."""
+        self.report("row_counts", row_counts)
+        return self.spark.createDataFrame(row_counts.items(), "dataset string, row_count bigint")
+
     def _write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{self.root}/{table}"
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierlake.plans.inspection import fits_broadcast
 from tierlake.sources.files import exists
 
 _UNDATED = date(9999, 12, 31)
@@ -41,9 +42,8 @@ class Archive:
             periods = dated.select(F.col("period").cast("string")).distinct().collect()
             folders = [f"{self.path}/period={row.period}" for row in periods]
             seen = self._scan(folders).where(F.col("batch_id") < batch_id)
-            same = [dated[name].eqNullSafe(seen[name]) for name in self.identity or self._columns()]
             (
-                dated.join(seen, same, "anti")
+                self._unseen(dated, seen)
                 .withColumn("batch_id", F.lit(batch_id))
                 .hint("rebalance", "period")
                 .write.mode("overwrite")
@@ -56,6 +56,15 @@ class Archive:
         added = self._scan([f"{folder}/batch_id={batch_id}" for folder in folders])
         return added.select(*self._columns())
 
+    def _unseen(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
+        identity = self.identity or self._columns()
+        same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in identity]
+        batch, seen = batch.alias("batch"), seen.alias("seen")
+        if fits_broadcast(batch) and not fits_broadcast(seen):
+            # A small batch picks out its repeats where they lie, so the archive is not shuffled.
+            seen = seen.join(F.broadcast(batch), same, "semi")
+        return batch.join(seen, same, "anti")
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 

@@ -20,7 +20,8 @@ REWEIGHTINGS = 2
 
 def estimated_quantiles(trips: DataFrame) -> DataFrame:
     """Each pickup zone's fare quartiles and 99th percentile, from a sketch of bounded size."""
-    estimates = F.percentile_approx("fare_amount", [p / 100 for p in PERCENTILES], QUANTILE_ACCURACY)
+    shares = [p / 100 for p in PERCENTILES]
+    estimates = F.percentile_approx("fare_amount", shares, QUANTILE_ACCURACY)
     per_zone = (
         trips.dropna(subset="pu_location_id")
         .groupBy("pu_location_id")
@@ -57,20 +58,36 @@ def predict_from(trips: DataFrame, first_day: date) -> DataFrame:
     """
     features = _meter_features()
     described = materialize(trips.select(*TRIP_DESCRIPTION)).withColumns(features)
-    cases = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
     is_earlier = F.col("pickup_at") < F.lit(first_day.isoformat()).cast("timestamp_ntz")
-    training = cases.where(is_earlier).withColumn("label", F.col("fare_amount").cast("double"))
-    if training.isEmpty():
-        return training.select(*TRIP_DESCRIPTION, F.lit(0.0).alias("predicted_fare"))
+    label = F.col("fare_amount").cast("double").alias("label")
+    pools = materialize(_pooled(described.where(is_earlier).select(*features, label)))
+    if pools.isEmpty():
+        return described.select(*TRIP_DESCRIPTION, F.lit(0.0).alias("predicted_fare")).limit(0)
 
+    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(pools)
     regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    model = regression.fit(training.withColumn("weight", F.lit(1.0)))
+
+    def fitted_fare(weight: Column) -> Column:
+        model = regression.fit(training.withColumn("weight", weight))
+        rates = zip(features, model.coefficients.tolist())
+        return model.intercept + sum(F.col(name) * rate for name, rate in rates)
+
+    fare = fitted_fare(F.col("trips"))
     for _ in range(REWEIGHTINGS):
-        miss = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(1.0))
-        weighted = model.transform(training).withColumn("weight", 1 / miss)
-        model = regression.fit(weighted.drop("prediction"))
-    predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_fare")
-    return model.transform(cases.where(~is_earlier)).select(*TRIP_DESCRIPTION, predicted)
+        miss = F.greatest(F.abs(F.col("label") - fare), F.lit(1.0))
+        fare = fitted_fare(F.col("trips") / miss)
+    predicted = F.greatest(fare, F.lit(0.0)).alias("predicted_fare")
+    return described.where(~is_earlier).select(*TRIP_DESCRIPTION, predicted)
+
+
+def _pooled(measures: DataFrame) -> DataFrame:
+    """The means and the number of ``trips`` whose measures all lie within about a tenth.
+
+    Every trip counts, yet each refit reads a bounded number of pools instead of all trips.
+    """
+    steps = (F.ceil(10 * F.log1p(name)).alias(f"{name}_step") for name in measures.columns)
+    means = (F.avg(name).alias(name) for name in measures.columns)
+    return measures.groupBy(*steps).agg(*means, F.count("*").alias("trips"))
 
 
 def _meter_features() -> dict[str, Column]:

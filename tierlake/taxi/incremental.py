@@ -57,11 +57,15 @@ class TripHistory:
                 .parquet(self._path("trips"))
             )
             # Recorded only now, so that a stop before this point leaves the deliveries pending.
-            record = self.lake.spark.createDataFrame(pending, months.schema).coalesce(1)
-            record = record.withColumn("loaded_at", F.current_timestamp())
-            record.write.mode("append").parquet(self._path("deliveries"))
+            self._record(new)
         return new
 
+    def _record(self, months: list[date]) -> None:
+        loaded = self.lake.spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(months)).alias("file_month"), F.current_timestamp().alias("loaded_at")
+        )
+        loaded.write.mode("append").parquet(self._path("deliveries"))
+
     def _path(self, name: str) -> str:
         return f"{self.lake.root}/trip_history/{name}"
 

@@ -48,7 +48,7 @@ def load_trips(input_dir: str, lake: Lake) -> DataFrame:
 
 
 def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Run the whole job, and return the monthly report per borough.
+    """Clean the trips and publish five analyses; return the monthly report per borough.
 
     The report ``cleaning`` says how many trips were removed for which reason.
     """
@@ -78,7 +78,7 @@ def run(input_dir: str, lake: Lake) -> DataFrame:
         {
             "cleaning": report_cleaning,
             "anomalies": publish_anomalies,
-            "summaries": partial(lake.publish_summaries, summaries),
+            "summaries": partial(lake.publish_all, summaries, single_file=True),
         },
     )
     return done["summaries"]["taxi_borough_report"]

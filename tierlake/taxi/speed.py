@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.times import SECONDS_PER_HOUR
 from tierlake.plans.execution import compare_timings
-from tierlake.plans.lineage import checkpoint
+from tierlake.plans.lineage import checkpoint, materialize
 from tierlake.sources.layers import Lake
 from tierlake.taxi.cleaning import duration_seconds
 
@@ -36,7 +36,7 @@ def compare_variants(trips: DataFrame, lake: Lake, repeats: int = 1) -> DataFram
 
     The report ``speed_variants`` holds the seconds that each took on the same prepared rows.
     """
-    prepared = checkpoint(
+    prepared = materialize(
         trips.select(
             F.hour("pickup_at").alias("hour_of_day"),
             "trip_distance",
