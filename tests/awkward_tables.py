@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tierlake.accidents.cleaning import ACCIDENTS, PERSONS, SITES, VEHICLES
 from tierlake.airports.network import ROUTES
 from tierlake.bikes.feeds import POLLS
-from tierlake.drives.queries import READINGS
+from tierlake.drives.cleaning import READINGS
 from tierlake.films.cleaning import MOVIES, RATINGS
 from tierlake.property_sales.parsing import HEADER, LINES
 from tierlake.taxi.cleaning import TRIPS, ZONES
@@ -103,7 +103,8 @@ def _ratings(random: Random) -> list[tuple]:
 
 
 def _movies(random: Random) -> list[tuple]:
-    dated = ["A (1999)", "A (2000)  ", "B (1985) x", "(0007)", "C (19999)", "D (1990)\n", "E (١٩٩٠)"]
+    dated = ["A (1999)", "A (2000)  ", "B (1985) x", "(0007)", "C (19999)"]
+    dated += ["D (1990)\n", "E (١٩٩٠)"]
     genres = [None, "", "|", "a", "A", "a|a", "a||b", "b| a", "é|🎞|～", "(none)", "b|c|d"]
     return _draw(random, 70, [None, *WIDE_IDS, *range(1, 30), 101, 999], TEXTS + dated * 3, genres)
 
@@ -112,8 +113,8 @@ def _accidents(random: Random) -> list[tuple]:
     edges = [datetime(2005, 1, 1), datetime(2031, 1, 1), datetime(2024, 1, 1)]
     times = [None, datetime(1970, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2021, 3, 28, 2, 30)]
     times += [*edges, *(edge - timedelta(microseconds=1) for edge in edges)]
-    degrees = [None, "", "0", "-0,0", "48,5", "-2.25", "90", "90.01", "180", "1e1", " 4", "4.", "4\n"]
-    degrees += ["48,5", "-2.25"] * 4
+    degrees = [None, "", "0", "-0,0", "48,5", "-2.25", "90", "90.01", "180"]
+    degrees += ["1e1", " 4", "4.", "4\n", *["48,5", "-2.25"] * 4]
     codes = [None, -1, 0, 1, 2, 99]
     departments = [None, "", "09", "9", "2A", "2a", "971"]
     return _numbered(
@@ -149,7 +150,8 @@ def _trips(random: Random) -> list[tuple]:
     seconds = [-60, 0, 1e-6, 600, 600, 3_600, 90_000]
     miles = [None, NAN, INFINITY, -1.0, 500.01, 0.0, 500.0, *[0.99, 1.0, 1.5] * 5]
     zones = [None, 99, 2**40, *range(1, 9)]
-    amounts = [None, *map(Decimal, ["-0.01", "0", "99999999.99", *["0.1", "0.3", "0.7", "1.6"] * 3])]
+    usual_amounts = ["0.1", "0.3", "0.7", "1.6"] * 3
+    amounts = [None, *map(Decimal, ["-0.01", "0", "99999999.99", *usual_amounts])]
     services, counts = ["yellow", "", "a/b=c"], [None, 0, 1]
     rows = _draw(random, 1_500, months, services, pickups, seconds, counts, miles, zones, zones)
     return [
@@ -195,7 +197,7 @@ def _lines(random: Random) -> list[tuple]:
 
 def _polls(random: Random) -> list[tuple]:
     def entry(**choices: list) -> dict:
-        return {name: random.choice(them) for name, them in choices.items() if random.random() < 0.95}
+        return {name: random.choice(choices[name]) for name in choices if random.random() < 0.95}
 
     wrong = [None, -1, 1.5, "3", True, {"x": [1]}, [2], 2**70]
     stations, counts = [0, 1, 1, 1, 2, 2**62] * 8 + wrong, [0, 0, 1, 5, 9] * 8 + wrong
@@ -203,7 +205,8 @@ def _polls(random: Random) -> list[tuple]:
     times = [0, 2**62, *[noon + step for step in (-7_200, -1, 0, 59, 3_599, 3_600)] * 8, *wrong]
 
     def status() -> dict:
-        types = [{"mechanical": 1, "ebike": 2}, {"ebike": "x", "mechanical": 3}, {}, None, 4, "", []]
+        types = [{"mechanical": 1, "ebike": 2}, {"ebike": "x", "mechanical": 3}]
+        types += [{}, None, 4, "", []]
         return entry(
             station_id=stations,
             bike_types=types,
@@ -223,7 +226,8 @@ def _polls(random: Random) -> list[tuple]:
     def document(make_entry) -> str:
         listed = [make_entry() for _ in range(random.randrange(8))]
         listed += random.choice([[], [], [], [None], [7, "text", [1], make_entry()]])
-        return json.dumps({"ttl": 60, "data": {"stations": listed}}, indent=random.choice([None, 1]))
+        indent = random.choice([None, 1])
+        return json.dumps({"ttl": 60, "data": {"stations": listed}}, indent=indent)
 
     polls = []
     for feed, make_entry in (("station_status", status), ("station_information", information)):
@@ -243,8 +247,8 @@ def _readings(random: Random) -> list[tuple]:
     days += [date(2024, 7, 1), date(2024, 7, 2), date(2024, 10, 5), date(2025, 1, 31)]
     serials, models = ["a", "A", "a ", "", *"bcdefghij"], ["X", "x", ""]
     sectors, celsius = [None, -1, 0, 1, 8, 2**62], [None, -4, 0, 1, 37, 100, 101, 255]
-    failures = [0, 0, 0, 0, 1, 2, -1]
-    return _draw(random, 300, serials, days, models, [None, -1], failures, sectors, [None], celsius)
+    failures, hours = [0, 0, 0, 0, 1, 2, -1], [None, -1, 0, 8_759, 8_760, 50_000]
+    return _draw(random, 300, serials, days, models, [None, -1], failures, sectors, hours, celsius)
 
 
 def _routes(random: Random) -> list[tuple]:

@@ -1,15 +1,29 @@
-"""Comparing Spark's results with DuckDB's and with rows written out by hand."""
+"""Inspecting jobs, and comparing their results with DuckDB's and with rows written by hand."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tierlake.sources.layers import Lake
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stopping_at(owner: type, method: str) -> AbstractContextManager:
+    """Inside the block, a job stops where it would call the method."""
+    return patch.object(owner, method, side_effect=Stopped)
+
+
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each Parquet table in a folder."""
     connection = duckdb.connect()
@@ -19,16 +33,29 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows(df: DataFrame) -> list[tuple]:
-    """A DataFrame's rows as plain tuples, in a fixed order."""
-    return _in_order(df.collect())
+def rows(table: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    """Rows as plain tuples, in a fixed order."""
+    return _in_order(table.collect() if isinstance(table, DataFrame) else table)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def report(lake: Lake, name: str) -> dict:
+    """The figures that a job has reported."""
+    return json.loads(Path(lake.root, "reports", f"{name}.json").read_text())
+
+
+def published(lake: Lake, name: str) -> DataFrame:
+    """The Parquet copy of a published result."""
+    return lake.spark.read.parquet(f"{lake.root}/gold/parquet/{name}")
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows as often, in any order; floats may differ by rounding only."""
-    actual, expected = (
-        rows(side) if isinstance(side, DataFrame) else _in_order(side) for side in (actual, expected)
-    )
+    actual, expected = rows(actual), rows(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
