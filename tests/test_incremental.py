@@ -50,13 +50,24 @@ def test_a_stopped_merge_is_invisible_and_a_restart_completes_it(spark, lake):
     assert rows(reopened.read()) == [(1, 2, "revised")]
 
 
+@pytest.mark.parametrize("next_commit", [1, 2])
+def test_a_later_merge_without_changes_does_not_reveal_a_stopped_one(spark, lake, next_commit):
+    table = lake.keyed_table("notes", SCHEMA, ["key"])
+    merge(table, (1, 1, "stored"))
+    with stopping_at(KeyedTable, "_mark"), pytest.raises(Stopped):
+        merge(table, (2, 1, "unfinished"))
+    table.merge(spark.createDataFrame([], SCHEMA), commit_no=next_commit)
+    assert rows(table.read()) == [(1, 1, "stored")]
+    assert rows(table.changes(after=0)) == []
+
+
 def test_a_snapshot_keeps_every_row_without_reporting_it_as_changed(spark, tmp_path):
     table = KeyedTable(spark, "snapshots", str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
-    for version in range(4):
+    for version in range(5):
         merge(table, (0, version, "revised"), (version + 1, 0, None))
-    assert rows(table.read()) == [(0, 3, "revised"), *((key, 0, None) for key in range(1, 5))]
-    assert rows(table.changes(after=1).select("key")) == [(0,), (0,), (3,), (4,)]
-    assert rows(table.changes(after=3)) == []
+    assert rows(table.read()) == [(0, 4, "revised"), *((key, 0, None) for key in range(1, 6))]
+    assert rows(table.changes(after=1).select("key")) == [(0,), (0,), (0,), (3,), (4,), (5,)]
+    assert rows(table.changes(after=4)) == []
 
 
 def test_a_numbered_commit_is_added_only_once(spark, lake):

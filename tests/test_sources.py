@@ -34,10 +34,25 @@ def test_free_text_survives_a_round_trip_through_csv(spark, tmp_path):
     assert_same_rows(delimited.well_formed(records), [(n, text or None) for n, text in texts])
 
 
-def test_latin1_with_semicolons(spark, tmp_path):
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_csv_file_is_split_unless_records_span_lines(spark, tmp_path, line_breaks):
+    schema = "n int, text string"
+    texts = list(enumerate(t for t in TEXTS if t and (line_breaks or not {"\n", "\r"} & set(t))))
+    written = spark.createDataFrame(texts, schema).coalesce(1)
+    path = delimited.write_csv(written, str(tmp_path), "texts", delimited.FREE_TEXT_CSV)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        records = delimited.read_csv(spark, path, schema, delimited.FREE_TEXT_CSV)
+        assert (records.rdd.getNumPartitions() == 1) == line_breaks
+        assert_same_rows(delimited.well_formed(records), texts)
+
+
+@pytest.mark.parametrize("small_up_to", ["10m", -1])
+def test_latin1_with_semicolons(spark, tmp_path, small_up_to):
     (tmp_path / "in.csv").write_bytes('code;place\n09;"Île; d""été"\n'.encode("latin-1"))
     dialect = delimited.CsvDialect(";", "ISO-8859-1")
-    records = delimited.read_csv(spark, str(tmp_path), "code string, place string", dialect)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": small_up_to}):
+        records = delimited.read_csv(spark, str(tmp_path), "code string, place string", dialect)
     assert rows(delimited.well_formed(records)) == [("09", 'Île; d"été')]
 
 

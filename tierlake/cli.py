@@ -146,7 +146,7 @@ def _execute(arguments: argparse.Namespace, lake: Lake) -> DataFrame:
         path = find_input(lake.spark, arguments.input, table)
         return stream(FileStream(path, arguments.files_per_batch, arguments.interval), lake)
     result = named_queries()[arguments.name](lake.spark, arguments.input)
-    return lake.publish(arguments.name, result, order=result.columns[:2])
+    return lake.publish(arguments.name, result, arguments.order_by)
 
 
 def _print_catalogue() -> None:
@@ -178,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("run", "run a batch job on raw files", list(JOBS))
-    command("query", "answer one question from raw Parquet tables", list(named_queries()))
+    query = command("query", "answer one question from raw Parquet tables", list(named_queries()))
+    query.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     stream = command("stream", "take in the files that have arrived", list(STREAMS))
     stream.add_argument("--files-per-batch", type=int, default=FileStream.files_per_batch)
     stream.add_argument("--interval", help="keep running at this interval, such as '5 minutes'")

@@ -22,6 +22,7 @@ from tierlake.plans.inspection import bytes_to_read, fits_broadcast
 from tierlake.plans.lineage import checkpoint
 from tierlake.session import configured, shuffle_partitions
 from tierlake.sources.layers import Lake
+from tierlake.sources.tables import table_of
 
 
 def join_strategies(ratings: DataFrame, movies: DataFrame, repeats: int = 1) -> DataFrame:
@@ -37,7 +38,8 @@ def join_strategies(ratings: DataFrame, movies: DataFrame, repeats: int = 1) ->
         return joined.agg(F.count("*"), F.count("title"), sum_or_zero("rating")).first()
 
     trials = {name: partial(control_totals, joined) for name, joined in joins.items()}
-    return ratings.sparkSession.createDataFrame(
+    return table_of(
+        ratings.sparkSession,
         [(name, *totals, seconds) for name, totals, seconds in compare_timings(trials, repeats)],
         "strategy string, row_count bigint, titled_rows bigint, rating_sum double, seconds double",
     )
@@ -74,7 +76,8 @@ def shuffle_sweep(
         for partitions in partition_counts
         for adaptive in (True, False)
     }
-    return spark.createDataFrame(
+    return table_of(
+        spark,
         [
             (*setting, *control_totals(counts), seconds)
             for setting, counts, seconds in compare_timings(trials, repeats)
@@ -103,7 +106,8 @@ def cache_effect(ratings: DataFrame, repeats: int = 1) -> DataFrame:
             ratings.unpersist(blocking=True)
 
     timings = compare_timings({False: analyses, True: cached_analyses}, repeats)
-    return ratings.sparkSession.createDataFrame(
+    return table_of(
+        ratings.sparkSession,
         [(cached, *totals, seconds) for cached, totals, seconds in timings],
         "cached boolean, films bigint, users bigint, rating_sum double, seconds double",
     )
@@ -120,7 +124,8 @@ def merge_against_rewrite(history: DataFrame, delivery: DataFrame, lake: Lake) -
     def outcome(stored: DataFrame, written: DataFrame) -> tuple:
         return *stored.agg(F.count("*"), sum_or_zero("rating")).first(), bytes_to_read(written)
 
-    return lake.spark.createDataFrame(
+    return table_of(
+        lake.spark,
         [
             ("merge", *outcome(table.read(), table.changes(after=before)), merge_seconds),
             ("rewrite", *outcome(rebuilt, rebuilt), rewrite_seconds),

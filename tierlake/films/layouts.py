@@ -15,6 +15,7 @@ from tierlake.session import task_slots
 from tierlake.sources.files import data_bytes
 from tierlake.sources.formats import Storage
 from tierlake.sources.layers import Lake
+from tierlake.sources.tables import table_of
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -60,7 +61,8 @@ def compare_formats(
         size = data_bytes(spark, storage.path(folder))
         return storage.file_format, storage.codec, *figures, size, seconds
 
-    return spark.createDataFrame(
+    return table_of(
+        spark,
         [measure(storage) for storage in storages],
         "file_format string, codec string, row_count bigint, films bigint, rating_sum double,"
         " max_user_id bigint, size_bytes bigint, read_seconds double",

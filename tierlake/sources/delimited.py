@@ -1,10 +1,11 @@
 """CSV and line-oriented text. Schemas are always declared, never inferred."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.plans.inspection import fits_broadcast
 from tierlake.session import shuffle_partitions, task_slots
 
 MALFORMED_LINE = "malformed_line"
@@ -14,8 +15,8 @@ MALFORMED_LINE = "malformed_line"
 class CsvDialect:
     """How CSV files with a header are written. A quote inside a quoted field is doubled.
 
-    ``multiline`` admits line breaks inside quoted fields. Such a file cannot be split between
-    tasks, so leave it off for tables without free text.
+    ``multiline`` admits line breaks inside quoted fields. Looking for them takes a pass over large
+    input, so leave it off for tables without free text.
     """
 
     separator: str = ","
@@ -46,7 +47,11 @@ def read_csv(
 
     A record with an unreadable value or the wrong number of fields does not stop the job: its text
     is kept in the extra column ``malformed_line``, which is null for all other records.
+
+    A large file is split between tasks, unless it is compressed or some record spans lines.
     """
+    if dialect.multiline and _is_worth_splitting(spark.read.text(path)):
+        dialect = replace(dialect, multiline=False)
     return (
         spark.read.schema(f"{schema}, {MALFORMED_LINE} string")
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE, **dialect.options())
@@ -90,3 +95,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if len(files) < task_slots(spark) and any(file.endswith(".gz") for file in files):
         return lines.repartition(shuffle_partitions(spark))
     return lines
+
+
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether CSV text is large and has no line that leaves a quote open."""
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not fits_broadcast(lines) and lines.where(leaves_quote_open).count() == 0

@@ -1,6 +1,9 @@
 """Upserts into a catalogue table with plain Parquet, at a write cost that follows the change."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +26,18 @@ def accumulate(**merges: Combine) -> Combine:
     return combine
 
 
+class _Commit(NamedTuple):
+    number: int
+    attempt: str
+
+
 class KeyedTable:
     """A named table with one row per key, kept current by merging rows into it.
 
-    A merge never touches stored rows. It adds the rows that changed as one numbered partition (a
-    commit) of the table ``<name>_log`` and then leaves a marker. ``spark.table(name)`` shows each
-    key's row from the latest marked commit, so a merge that stops halfway stays invisible and can
-    simply be run again. There must be only one writer at a time.
+    A merge never touches stored rows. It appends the rows that changed as a partition of their own
+    (a commit) to the table ``<name>_log`` and then leaves a marker. ``spark.table(name)`` shows
+    each key's row from the latest marked commit, so a merge that stops halfway stays invisible and
+    can simply be run again. There must be only one writer at a time.
 
     The log is bucketed by key: neither merging nor reading shuffles the stored rows. ``buckets``
     is fixed when the table is first made, so size it for the table's future. Every
@@ -59,7 +67,7 @@ class KeyedTable:
 
     def last_commit(self) -> int:
         """The number of the latest finished merge; -1 before the first."""
-        return max(self._markers("commit") + self._markers("snapshot"), default=-1)
+        return max((commit.number for commit in self._current_commits()), default=-1)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later merges do not change the returned DataFrame."""
@@ -70,8 +78,9 @@ class KeyedTable:
 
         The struct ``previous`` holds the values that a row replaced; it is null for a new key.
         """
-        commits = self._commits(after + 1, self.last_commit())
-        return commits.where(~F.struct(*self.values).eqNullSafe(F.col("previous")))
+        newest_first = (commit for series in self._series() for commit in reversed(series))
+        later = list(takewhile(lambda commit: commit.number > after, newest_first))
+        return self._rows_of(later).where(~F.struct(*self.values).eqNullSafe(F.col("previous")))
 
     def merge(
         self, rows: DataFrame, combine: Combine = F.greatest, commit_no: int | None = None
@@ -83,22 +92,23 @@ class KeyedTable:
         left to right, so that merging the same rows again changes nothing. Where ``combine`` adds,
         pass a growing ``commit_no`` instead: a number that is already merged is skipped.
         """
-        first, last = self._last_snapshot(), self.last_commit()
-        commit_no = last + 1 if commit_no is None else commit_no
-        if commit_no <= last:
+        current, last = self._current_commits(), self.last_commit()
+        commit = _Commit(last + 1 if commit_no is None else commit_no, uuid.uuid4().hex)
+        if commit.number <= last:
             return
-        snapshot = sum(n >= first for n in self._markers("commit")) + 1 >= self.snapshot_every
+        snapshot = len(current) >= self.snapshot_every
 
-        matched = self._match(rows, self._commits(first, last), "full" if snapshot else "left")
+        matched = self._match(rows, self._rows_of(current), "full" if snapshot else "left")
         offered, previous = F.col("offered"), F.col("previous")
         kept = F.when(offered.isNull(), previous).otherwise(combine(offered, previous))
         merged = matched.withColumn("kept", kept.cast(self._value_type))
         if not snapshot:
             merged = merged.where(~F.col("kept").eqNullSafe(previous))
-        commit = merged.select(*self.keys, "kept.*", previous, F.lit(commit_no))
-        commit.write.insertInto(self._log, overwrite=True)
+        entries = merged.select(*self.keys, "kept.*", previous, *map(F.lit, commit))
+        entries.write.insertInto(self._log)
 
-        self._mark("snapshot" if snapshot else "commit", commit_no)
+        series = commit if snapshot or not current else current[0]
+        self._mark(f"commits/{series.number}/{commit.number}-{commit.attempt}")
         self._expose()
 
     def _match(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
@@ -129,9 +139,9 @@ class KeyedTable:
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self._log}
-                ({schema}, previous {self._value_type.simpleString()}, commit_no bigint)
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY (commit_no)
+                ({schema}, previous {self._value_type.simpleString()})
+            USING parquet
+            PARTITIONED BY (commit_no bigint, attempt string)
             CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS
             LOCATION {{location}}
             """,
@@ -149,24 +159,36 @@ class KeyedTable:
             CREATE OR REPLACE VIEW {self.name} AS
             SELECT {keys}, {self._latest()}
             FROM {self._log}
-            WHERE commit_no BETWEEN {self._last_snapshot()} AND {self.last_commit()}
+            WHERE {_belongs_to(self._current_commits())}
             GROUP BY {keys}
             """
         )
 
-    def _commits(self, first: int, last: int) -> DataFrame:
-        return self.spark.table(self._log).where(F.col("commit_no").between(first, last))
+    def _rows_of(self, commits: list[_Commit]) -> DataFrame:
+        return self.spark.table(self._log).where(_belongs_to(commits))
+
+    def _current_commits(self) -> list[_Commit]:
+        return next(self._series(), [])
 
-    def _last_snapshot(self) -> int:
-        return max(self._markers("snapshot"), default=0)
+    def _series(self) -> Iterator[list[_Commit]]:
+        """Each snapshot with the finished commits that build on it, the latest snapshot first."""
+        for snapshot in sorted(self._markers("commits"), key=int, reverse=True):
+            if names := [name.split("-") for name in self._markers(f"commits/{snapshot}")]:
+                yield sorted(_Commit(int(number), attempt) for number, attempt in names)
 
     def _settle_buckets(self, proposed: int) -> int:
         if not self._markers("buckets"):
-            self._mark("buckets", proposed)
-        return self._markers("buckets")[0]
+            self._mark(f"buckets/{proposed}")
+        return int(self._markers("buckets")[0])
+
+    def _mark(self, marker: str) -> None:
+        write_text(self.spark, f"{self.path}/markers/{marker}")
+
+    def _markers(self, folder: str) -> list[str]:
+        return list_names(self.spark, f"{self.path}/markers/{folder}")
 
-    def _mark(self, kind: str, number: int) -> None:
-        write_text(self.spark, f"{self.path}/markers/{kind}/{number}")
 
-    def _markers(self, kind: str) -> list[int]:
-        return [int(name) for name in list_names(self.spark, f"{self.path}/markers/{kind}")]
+def _belongs_to(commits: list[_Commit]) -> str:
+    """SQL for whether a row of the log lies in one of the commits."""
+    attempts = ", ".join(f"'{commit.attempt}'" for commit in commits)
+    return f"attempt IN ({attempts})" if commits else "false"

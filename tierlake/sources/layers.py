@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tierlake.plans.execution import run_together
+from tierlake.plans.execution import run_together, timed
 from tierlake.plans.lineage import checkpoint, scratch_folder
 from tierlake.sources.delimited import write_csv
 from tierlake.sources.files import write_text
 from tierlake.sources.keyed_table import KeyedTable
-from tierlake.sources.tables import read_parquet
+from tierlake.sources.tables import read_parquet, table_of
 
 logger = logging.getLogger(__name__)
 
@@ -63,18 +63,18 @@ class Lake:
         self,
         name: str,
         df: DataFrame,
-        order: Sequence[Column | str],
+        order: Sequence[Column | str] = (),
         single_file: bool = False,
     ) -> DataFrame:
         """Write an ordered result to the gold layer as Parquet and as CSV, and log a preview.
 
-        The order runs through the files by name. ``single_file`` is for results whose size does
-        not follow the input's; only the finished rows pass through one task.
+        The order, by default the result's own, runs through the files by name. ``single_file`` is
+        for results whose size does not follow the input's; only the finished rows pass through one
+        task.
         """
-        if single_file:
-            ordered = checkpoint(df.repartition(1).sortWithinPartitions(*order))
-        else:
-            ordered = checkpoint(df.orderBy(*order))
+        arranged = df.repartition(1) if single_file else df
+        sort = arranged.sortWithinPartitions if single_file else arranged.orderBy
+        ordered = checkpoint(sort(*order) if order else arranged)
         outputs = run_together(
             self.spark,
             {
@@ -123,10 +123,11 @@ class Lake:
     def report_row_counts(self, row_counts: Mapping[str, int]) -> DataFrame:
         """Report the rows of a job's datasets, and return them as ``dataset`` and ``row_count``."""
         self.report("row_counts", row_counts)
-        return self.spark.createDataFrame(row_counts.items(), "dataset string, row_count bigint")
+        return table_of(self.spark, row_counts.items(), "dataset string, row_count bigint")
 
     def _write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{self.root}/{table}"
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
+        _, seconds = timed(partial(writer.partitionBy(*partition_by).parquet, path))
+        logger.info("wrote %s in %.1f s", table, seconds)
         return read_parquet(self.spark, df.schema, path)

@@ -1,7 +1,9 @@
 """Input tables with declared schemas."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,3 +29,10 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<name>.parquet``, a file or a folder, from a folder of tables."""
         return read_parquet(spark, self.schema, f"{data_dir}/{self.name}.parquet")
+
+
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as the figures of a run, as a DataFrame that needs no Python workers."""
+    declared, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)

@@ -26,7 +26,10 @@ def distinct_per_window(rows: DataFrame, event_time: str, length: str, grace: st
 
 @dataclass(frozen=True)
 class ClosedWindows:
-    """A Parquet table of finished windows, with a record of the rows that came too late."""
+    """A Parquet table of finished windows, with a record of the rows that came too late.
+
+    That record comes from Spark's progress reports, so a crash can lose its last few seconds.
+    """
 
     lake: Lake
     name: str
