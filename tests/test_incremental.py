@@ -1,6 +1,7 @@
 """Tables that are kept current: late, repeated and interrupted deliveries."""
 
 import operator
+import os
 from datetime import date
 
 import pytest
@@ -37,6 +38,13 @@ def test_a_merge_inserts_replaces_and_ignores(spark, lake):
     assert "Exchange" not in physical_plan(table.read())
 
 
+def test_a_table_in_a_lake_with_a_relative_path_lies_in_that_lake(spark, tmp_path):
+    table = Lake(spark, os.path.relpath(tmp_path / "our lake")).keyed_table("t", SCHEMA, ["key"])
+    merge(table, (1, 1, "stored"))
+    assert rows(table.read()) == [(1, 1, "stored")]
+    assert list((tmp_path / "our lake/merged/t/log").rglob("*.parquet"))
+
+
 def test_a_stopped_merge_is_invisible_and_a_restart_completes_it(spark, lake):
     table = lake.keyed_table("notes", SCHEMA, ["key"], buckets=2)
     merge(table, (1, 1, "stored"))

@@ -71,11 +71,12 @@ def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-    rows = keyed.join(F.broadcast(cuts), "_key", "left").withColumn("_slice", F.lit(0))
+    start = {"_position": position, "_slice": F.lit(0)}
+    rows = keyed.join(F.broadcast(cuts), "_key", "left").withColumns(start)
     # A binary search for the number of cuts at or before the row, one projection per step.
-    for bit in reversed(range(size.bit_length())):
-        passed = F.get("_cuts", F.col("_slice") + (2**bit - 1)) <= position
-        rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 2**bit).otherwise(0))
+    for step in (2**bit for bit in reversed(range(size.bit_length()))):
+        passed = f"get(_cuts, _slice + {step - 1}) <= _position"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
     return rows.select(*df.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_split"))
 
 

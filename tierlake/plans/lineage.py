@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.sources.files import remove_at_exit
+from tierlake.sources.files import locate
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,5 +47,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    remove_at_exit(df.sparkSession, path)
+    file_system, new_folder = locate(df.sparkSession, path)
+    file_system.deleteOnExit(new_folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)

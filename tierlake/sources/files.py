@@ -3,19 +3,26 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's objects for the file system of a path, and for the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _children(spark: SparkSession, folder: str) -> list:
-    file_system, location = _resolve(spark, folder)
+    file_system, location = locate(spark, folder)
     return list(file_system.listStatus(location)) if file_system.exists(location) else []
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system. The catalogue would put a relative one in its warehouse."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -43,15 +50,9 @@ def find_input(spark: SparkSession, folder: str, name: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file without running a Spark job."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
-
-
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this run has just made removed when the application ends."""
-    file_system, location = _resolve(spark, folder)
-    file_system.deleteOnExit(location)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierlake.plans.inspection import broadcast_limit, estimated_bytes
 from tierlake.session import task_slots
-from tierlake.sources.files import list_names, write_text
+from tierlake.sources.files import absolute, list_names, write_text
 
 Combine = Callable[[Column, Column], Column]
 
@@ -56,7 +56,7 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.name = name
-        self.path = path
+        self.path = absolute(spark, path)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._value_type = StructType([f for f in StructType.fromDDL(schema) if f.name not in keys])

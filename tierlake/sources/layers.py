@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tierlake.plans.execution import run_together, timed
 from tierlake.plans.lineage import checkpoint, scratch_folder
 from tierlake.sources.delimited import write_csv
-from tierlake.sources.files import write_text
+from tierlake.sources.files import absolute, write_text
 from tierlake.sources.keyed_table import KeyedTable
 from tierlake.sources.tables import read_parquet, table_of
 
@@ -104,7 +104,7 @@ class Lake:
     ) -> KeyedTable:
         """Open a table that is kept current by merging, making it if it is new."""
         database = self.database or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        folder = f"{self.root}/merged"
+        folder = absolute(self.spark, f"{self.root}/merged")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=folder)
         return KeyedTable(
             self.spark, f"{database}.{name}", f"{folder}/{name}", schema, keys, buckets
