@@ -10,7 +10,7 @@ from tierlake.accidents import queries as accidents
 from tierlake.films import queries as films
 from tierlake.films import recommender
 from tierlake.films.cleaning import MOVIES, RATINGS, clean_movies, clean_ratings
-from tierlake.films.sql import FILM_VIEWS
+from tierlake.films.sql import EXACT_GENRE_AUDIENCE, FILM_VIEWS
 from tierlake.films.taste_model import TrainingSet
 from tierlake.plans.lineage import materialize
 from tierlake.taxi import queries as taxi
@@ -136,10 +136,8 @@ def test_fares_are_predicted_much_better_than_by_the_mean(spark, sample_tables):
 
 
 def test_estimated_audiences_are_within_five_percent(spark, tables):
-    exact = f"""{FILM_VIEWS}
-        SELECT genre, rating_year, count(DISTINCT user_id) FROM valid_ratings
-        JOIN film_genres USING (movie_id) WHERE rating_year > 0 GROUP BY ALL"""
-    audiences = {(genre, year): users for genre, year, users in from_sql(exact, tables).to_numpy()}
+    exact = from_sql(EXACT_GENRE_AUDIENCE, tables).to_numpy()
+    audiences = {(genre, year): users for genre, year, users in exact}
     estimates = {row[:2]: row[2] for row in films.genre_audience_approx(spark, tables).collect()}
     assert estimates == pytest.approx(audiences, rel=0.05, abs=2)
 

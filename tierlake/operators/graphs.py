@@ -143,7 +143,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, piece_edges: int = 100_000
+    edges: DataFrame, iterations: int, damping: float = 0.85, piece_edges: int = 2_000
 ) -> DataFrame:
     """Each ``node`` with its ``score`` after a fixed number of iterations from an even start.
 
