@@ -1,6 +1,6 @@
 """Scoring texts for toxicity with a string-kernel support vector machine.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so an insult is not
+A sentence is as toxic as its worst word, and a text is judged by its worst few, so insults are not
 diluted by the length of a text. Spaced-out letters are joined, marks inside a word are skipped, and
 the kernel bridges inserted letters.
 """
@@ -22,26 +22,30 @@ from tierlake.llm.words import Words
 
 _PORTION_BYTES = 1 << 23
 _SENTENCE_END = r"[.!?]\s+|\n"
-_ROUNDS = 4
-_NEW_NEGATIVES_PER_ROUND = 1_000
+_FITS = 3
+_NEGATIVES_PER_FIT = 1_000
 _COST = 10.0
-# The margin of a text without words, which is well on the clean side.
-_NO_WORDS = -3.0
+# How many times likelier an insult is taken to be in toxic than in clean text.
+_INSULT_ODDS = 100
+_STEM_LETTERS = (4, 5, 6, 7)
+_WORST_WORDS = 2
+# The margin of a word that a text lacks, which is well on the clean side.
+_NO_WORD = -2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the logistic curve that turns a text's largest margin into a probability."""
+    """A machine, and the logistic curve that turns a text's largest margins into a probability."""
 
     machine: KernelMachine
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of being toxic."""
         word, vocabulary, offsets = _words(texts)
-        worst = per_list(np.maximum, self.machine.margins(vocabulary)[word], offsets, _NO_WORDS)
-        return _logistic(self.slope * worst + self.intercept)
+        worst = _worst_margins(self.machine.margins(vocabulary)[word], offsets)
+        return _logistic((worst * self.slopes).sum(axis=1) + self.intercept)
 
 
 def train_toxicity_model(
@@ -65,10 +69,10 @@ def train_toxicity_model(
     offsets = sentences[split.offsets.to_numpy()]
     if len(set(toxic[np.diff(offsets) > 0])) < 2:
         indifferent = KernelMachine(np.zeros(0, int), np.zeros(0), 0.0)
-        return ToxicityModel(indifferent, 0.0, np.log((toxic.sum() + 1) / ((~toxic).sum() + 1)))
-    machine = _fit_on_sentences(word, vocabulary, sentences, offsets, toxic, landmarks)
-    worst = per_list(np.maximum, machine.margins(vocabulary)[word], offsets, _NO_WORDS)
-    return ToxicityModel(machine, *_platt_curve(worst, toxic))
+        odds = (toxic.sum() + 1) / ((~toxic).sum() + 1)
+        return ToxicityModel(indifferent, np.zeros(_WORST_WORDS), np.log(odds))
+    machine, margins = _fit_on_sentences(word, vocabulary, sentences, offsets, toxic, landmarks)
+    return ToxicityModel(machine, *_platt_curve(_worst_margins(margins[word], offsets), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,30 +133,27 @@ def _fit_on_sentences(
     texts: np.ndarray,
     toxic: np.ndarray,
     landmarks: int,
-) -> KernelMachine:
+) -> tuple[KernelMachine, np.ndarray]:
     """Label the sentences and fit the machine in turns (Andrews et al., 2003).
 
-    Every sentence of a clean text is clean. Of a toxic text, the worst sentence is toxic: at first
-    the one with the word that best separates the labels, later the one that the machine picks.
-    A sentence enters the fit as its worst word. Clean ones are added as they violate the margin,
-    and the landmarks are the words nearest to the boundary.
+    Every sentence of a clean text is clean. In a toxic text, those with a word that is
+    significantly tied to the label are toxic, and so is the worst one. A sentence enters the fit as
+    its worst word. Clean ones are added as they come near the boundary, and so are the landmarks.
+    Returns the machine and its margin for each word of the vocabulary.
     """
     text = owners(texts)
-    uses = np.unique(text * len(vocabulary) + word)
-    in_clean, in_toxic = (
-        np.bincount(uses % len(vocabulary), toxic[uses // len(vocabulary)] == label)
-        for label in (False, True)
-    )
-    badness = in_toxic / (in_clean + 1)
-    negatives = np.argsort(-in_clean, kind="stable")[:_NEW_NEGATIVES_PER_ROUND]
-    negatives = negatives[in_clean[negatives] > 0]
-    for _ in range(_ROUNDS):
-        worst = _places_of_largest(badness[word], sentences)
-        worst_of_text = worst[_places_of_largest(badness[word[worst]], runs(text[worst]))]
-        insults = word[worst_of_text[toxic[text[worst_of_text]]]]
-        insults, counts = np.unique(insults, return_counts=True)
-        suspects = np.setdiff1d(word[worst[~toxic[text[worst]]]], negatives)
-        negatives = np.append(negatives, _largest(suspects, badness, _NEW_NEGATIVES_PER_ROUND))
+    badness = _evidence_with_stems(word, vocabulary, text, toxic)
+    significant = badness > np.log(len(vocabulary))
+    clean_words = word[~toxic[text]]
+    negatives = _largest(np.unique(clean_words), np.bincount(clean_words), _NEGATIVES_PER_FIT)
+    for _ in range(_FITS):
+        places = _places_of_largest(badness[word], sentences)
+        worst, in_toxic_text = word[places], toxic[text[places]]
+        stands_out = significant[worst]
+        stands_out[_places_of_largest(badness[worst], runs(text[places]))] = True
+        insults, counts = np.unique(worst[in_toxic_text & stands_out], return_counts=True)
+        suspects = np.setdiff1d(worst[~in_toxic_text], negatives)
+        negatives = np.append(negatives, _largest(suspects, badness, _NEGATIVES_PER_FIT))
 
         leading = insults[np.argsort(-counts, kind="stable")[: landmarks // 2]]
         basis = np.append(leading, _largest(negatives, badness, landmarks - len(leading)))
@@ -165,7 +166,46 @@ def _fit_on_sentences(
             Landmarks(vocabulary[basis]), spellings, np.array(signs), _COST * np.array(weights)
         )
         badness = machine.margins(vocabulary)
-    return machine
+    return machine, badness
+
+
+def _evidence_with_stems(
+    word: np.ndarray, vocabulary: np.ndarray, text: np.ndarray, toxic: np.ndarray
+) -> np.ndarray:
+    """Per word, the evidence for it or, unless that is negative, for all that extend its stem."""
+    in_toxic_text, contexts = toxic[text], np.stack([text, np.roll(word, 1), np.roll(word, -1)])
+    best = own = _evidence(word, contexts, in_toxic_text)
+    strings = pa.array(vocabulary)
+    for letters in _STEM_LETTERS:
+        stem, _ = numbered(pc.utf8_slice_codeunits(strings, 0, letters))
+        stem = 2 * stem + (pc.utf8_length(strings).to_numpy() > letters)
+        pooled = _evidence(stem[word], contexts, in_toxic_text)[stem]
+        best = np.where(own > 0, np.maximum(best, pooled), own)
+    return best
+
+
+def _evidence(term: np.ndarray, contexts: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
+    """Per term, the log-likelihood ratio of being an insult against being any other.
+
+    A term counts no more often than it has different texts, and different neighbours on either
+    side, so near copies of a toxic text do not incriminate all its words.
+    """
+    size, counts = 2 * (term.max() + 1), []
+    for context in contexts:
+        pairs = np.sort(context * size + 2 * term + in_toxic_text)
+        counts.append(np.bincount(pairs[runs(pairs)[:-1]] % size, minlength=size))
+    uses = np.min(counts, axis=0).reshape(-1, 2)
+    chances = uses.sum(axis=0) / uses.sum()
+    return uses @ np.log(np.array([1, _INSULT_ODDS]) / (chances @ [1, _INSULT_ODDS]))
+
+
+def _worst_margins(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row per text with the largest margins among its words, in falling order."""
+    margins, worst = np.maximum(margins, _NO_WORD), []
+    for _ in range(_WORST_WORDS):
+        worst.append(per_list(np.maximum, margins, offsets, _NO_WORD))
+        margins[_places_of_largest(margins, offsets)] = _NO_WORD
+    return np.column_stack(worst)
 
 
 def _with_a_gap(word: str) -> list[str]:
@@ -185,16 +225,16 @@ def _places_of_largest(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return places[runs(owner[places])[:-1]]
 
 
-def _platt_curve(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by logistic regression on softened labels (Platt, 1999)."""
+def _platt_curve(margins: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and intercept by logistic regression on softened labels (Platt, 1999)."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    inputs, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    penalty = 0.01 * np.eye(2)
+    inputs = np.column_stack([margins, np.ones(len(margins))])
+    curve, penalty = np.zeros(inputs.shape[1]), np.diag([1.0] * _WORST_WORDS + [0.01])
     for _ in range(50):
         chance = _logistic(inputs @ curve)
         curvature = inputs.T * (chance * (1 - chance)) @ inputs + penalty
         curve -= np.linalg.solve(curvature, (chance - targets) @ inputs + penalty @ curve)
-    return float(curve[0]), float(curve[1])
+    return curve[:-1], float(curve[-1])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
