@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.corpus import stored, whole_text
+from tierlake.llm.sieve import join_by_id, sift
 from tierlake.operators.joins import lookup
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -35,8 +36,6 @@ _SENTENCE_OPENERS = """
     a after an and as at by each for from he how if in is it of on she that the then there they
     this to we what when where which who why with you
 """.split()
-# The sieve has at most this many 64-bit words, whatever the size of the benchmark.
-_SIEVE_WORDS = 1 << 21
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8) -> DataFrame:
@@ -61,17 +60,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8) ->
         .withColumnsRenamed({"place": "item_place", "values": "item_values"})
         .distinct()
     )
-    # Nearly all windows of the corpus end at this sieve, in the task that reads them.
-    bit = F.expr("shiftleft(1L, int(key >>> 58))")
-    word = F.pmod("key", F.lit(_SIEVE_WORDS)).alias("word")
-    sieve = index.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    suspects = stored(
-        _windows(docs, "doc_id", window)
-        .select("*", word)
-        .join(F.broadcast(sieve), "word")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .select("doc_id", *_contents(window))
-    )
+    # Nearly all windows of the corpus end at the sieve, in the task that reads them.
+    suspects, _ = sift(_windows(docs, "doc_id", window), index, "key")
+    suspects = stored(suspects.select("doc_id", *_contents(window)))
 
     slots = F.arrays_zip(*(F.col(name) for name in ("shape", "item_values", "values")))
     places = F.sequence("item_place", F.col("item_place") + window - 1)
@@ -130,7 +121,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
     found = stored(leaks(docs, benchmark).select("doc_id"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "anti")
+    return join_by_id(docs, found, "anti")
 
 
 def templates(texts: DataFrame, key: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tierlake.llm import arrays
 from tierlake.llm import compact_windows as windows
 from tierlake.llm.corpus import one_row_per_id, stored, texts_of, whole_text
+from tierlake.llm.sieve import join_by_id
 from tierlake.llm.words import Words, shingles
 from tierlake.operators.joins import lookup
 
@@ -62,7 +63,7 @@ class SubstringDedup:
         placed = texts.mapInArrow(self._windows, "key bigint, doc_id bigint, place bigint")
         by_document = _recurring(placed).repartition("doc_id").sortWithinPartitions("doc_id")
         leads = stored(by_document.mapInArrow(self._join_intervals, _LEADS))
-        cases = texts.join(leads, "doc_id").join(self._sources(texts, leads), "doc_id", "left")
+        cases = join_by_id(texts, leads).join(self._sources(texts, leads), "doc_id", "left")
         findings = stored(cases.mapInArrow(self._verify, _FINDINGS))
 
         start, words = F.col("place"), self.passage_words
@@ -79,7 +80,7 @@ class SubstringDedup:
         """Per document: ``doc_id``, ``n_removed_words``, their ``spans`` and the ``text`` left."""
         spans = F.coalesce("spans", F.array().cast(_SPANS))
         removed = F.aggregate(spans, F.expr("0L"), lambda n, span: n + span.stop - span.start)
-        return self._with_repeats(texts_of(docs)).select(
+        return self._with_repeats(texts_of(docs).dropna(subset="doc_id")).select(
             "doc_id",
             removed.alias("n_removed_words"),
             spans.alias("spans"),
@@ -104,7 +105,7 @@ class SubstringDedup:
     def _with_repeats(self, docs: DataFrame) -> DataFrame:
         docs = one_row_per_id(docs)
         rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-        return rows.join(self.repeats(docs), "doc_id", "left")
+        return join_by_id(rows, self.repeats(docs), "left")
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.portions(batches):
@@ -187,7 +188,7 @@ class SubstringDedup:
         needs = needs.select("doc_id", "source_id", F.explode(spanned).alias("page"))
         wanted = needs.groupBy("source_id").agg(F.collect_set("page")).toDF("doc_id", "pages")
         paged = "source_id bigint, page bigint, content binary"
-        pages = stored(texts.join(wanted, "doc_id").mapInArrow(cut_pages, paged))
+        pages = stored(join_by_id(texts, stored(wanted)).mapInArrow(cut_pages, paged))
         return (
             lookup(needs, pages, ["source_id", "page"], "inner")
             .repartition("doc_id")
@@ -245,7 +246,8 @@ def _recurring(placed: DataFrame) -> DataFrame:
     """
     first = F.struct(F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
     firsts = placed.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("rows"))
-    return placed.join(stored(firsts.where("rows > 1").select("key", "first.*")), "key").drop("key")
+    repeated = stored(firsts.where("rows > 1").select("key", "first.*"))
+    return placed.join(repeated.hint("merge"), "key").drop("key")
 
 
 def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
