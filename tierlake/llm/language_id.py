@@ -119,7 +119,8 @@ def calibrate(
     """The models with the scores and limits that suit some labelled texts.
 
     The temperature is the one that predicts their languages best. Each language's limit is the
-    cross-entropy that all but the share ``false_rejections`` of its own texts stay under.
+    cross-entropy that all but the share ``false_rejections`` of its own texts stay under. Models
+    from little text know it too well, and need other texts here.
     """
     if not models.languages:
         return models
