@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import portions
 from tierlake.llm.corpus import stored, texts_of
+from tierlake.llm.sieve import sift
 from tierlake.llm.tokenizing import Vocabulary
 from tierlake.operators.joins import lookup
 from tierlake.sources.files import exists
@@ -54,10 +55,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache_dir: str) -> Dat
             "doc_id bigint, row struct<id: bigint, text: bigint>, n_bytes bigint, digest binary",
         )
     )
-    misses = digested.groupBy("digest").agg(F.min("row").alias("row"))
+    first = F.min(F.struct("doc_id", "row")).alias("first")
+    misses = digested.groupBy("digest").agg(first).select("digest", "first.*")
     if exists(spark, cache):
         misses = misses.join(read_parquet(spark, CACHE_SCHEMA, cache), "digest", "anti")
-    missed_texts = texts.join(stored(misses), "row").select("digest", "text")
+    misses = stored(misses)
+    suspects, _ = sift(texts, misses, "doc_id")
+    missed_texts = suspects.join(misses, "row").select("digest", "text")
     missed_texts.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
 
     cached = read_parquet(spark, CACHE_SCHEMA, cache)
