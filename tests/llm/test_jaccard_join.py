@@ -67,7 +67,7 @@ def test_pairs_are_listed_once_between_originals(spark):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(200, 4)
-    given = [(3, text), (2, edited(text, 9)), (2, edited(text, 9)), (None, text), (5, None), (6, "")]
+    given = [(3, text), *[(2, edited(text, 9))] * 2, (None, text), (5, None), (6, "")]
     docs = documents(spark, given)
     kept = JaccardJoin().drop_duplicates(docs)
     assert kept.columns == docs.columns

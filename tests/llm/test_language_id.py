@@ -64,7 +64,8 @@ def test_odd_rows_get_a_language_or_und_and_foreign_text_is_rejected(spark, mode
     found = language_id.identify_languages(documents(spark, given), models).collect()
     expected = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in given]
     assert rows((row.doc_id, row.lang_pred in LANGUAGES) for row in found) == rows(expected)
-    assert all(0 <= row.score <= 1 and (row.lang_pred == "und") == (row.score == 0) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert all((row.lang_pred == "und") == (row.score == 0) for row in found)
     by_id = {row.doc_id: row for row in found}
     assert (by_id[1].lang_pred, by_id[1].rejected, by_id[2].rejected) == ("bb", False, True)
     assert by_id[-7].lang_pred == "aa" and by_id[-7].score > 0.99

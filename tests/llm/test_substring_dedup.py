@@ -1,4 +1,4 @@
-"""Every exact repeat is cut, near repeats too, and nothing that has no similar passage before it."""
+"""Every exact repeat is cut, near repeats too, and nothing without a similar passage before it."""
 
 import numpy as np
 import pytest
@@ -22,7 +22,7 @@ CORPUS = {
     6: f"{prose(20, 17)} {' '.join(PASSAGE.split()[10:59])} {prose(20, 18)}",
     7: edited(PASSAGE, *range(0, 120, 8)),
     # Every shingle of the hidden passage first occurs in one of these scraps.
-    **{10 + start: f"{prose(99, start + 20)} {' '.join(HIDDEN[start:][:9])}" for start in range(56)},
+    **{10 + n: f"{prose(99, n + 20)} {' '.join(HIDDEN[n : n + 9])}" for n in range(56)},
     70: " ".join(HIDDEN),
     71: f"{prose(5, 19)} {' '.join(HIDDEN)}",
     80: f"{prose(70, 3)} between {prose(70, 3)}",
@@ -73,11 +73,13 @@ def test_no_rows_have_no_repeats(spark):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 6))
+@given(
+    st.lists(st.lists(st.integers(1, 12), max_size=40), min_size=1, max_size=3), st.integers(1, 6)
+)
 def test_each_passage_lies_in_the_one_window_of_its_minimum(texts, width):
     tokens, offsets = mix(np.array(sum(texts, []))), offsets_of(np.array(list(map(len, texts))))
     _, centres, firsts, lasts = windows.compact_windows(tokens, offsets, width, hashes=1)
-    held = [(s, c) for c, first, last in zip(centres, firsts, lasts) for s in range(first, last + 1)]
+    held = [(s, c) for c, a, b in zip(centres, firsts, lasts) for s in range(a, b + 1)]
     passages = [s for a, b in zip(offsets, offsets[1:]) for s in range(a, b - width + 1)]
     ranks = tokens * odd_multipliers(1)
     assert sorted(start for start, _ in held) == passages
@@ -89,4 +91,5 @@ def test_each_passage_lies_in_the_one_window_of_its_minimum(texts, width):
 def test_sliding_jaccard_equals_that_of_the_sets(pairs):
     one, other = np.array(pairs).T
     sets = [(set(one[n : n + 4]), set(other[n : n + 4])) for n in range(len(one) - 3)]
-    assert list(windows.sliding_jaccard(one, other, 4)) == [len(a & b) / len(a | b) for a, b in sets]
+    expected = [len(a & b) / len(a | b) for a, b in sets]
+    assert list(windows.sliding_jaccard(one, other, 4)) == expected

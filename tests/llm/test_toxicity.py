@@ -50,7 +50,8 @@ def test_the_kernel_sums_over_gapped_subsequences_and_landmarks_reproduce_it():
 
 
 @pytest.mark.parametrize(
-    "insult", ["dworfhead", "JACKWYD!", "chod-fish", "c.h.o.d.f.i.s.h", "j a c k w y d", "dwoxrfhead"]
+    "insult",
+    ["dworfhead", "JACKWYD!", "chod-fish", "c.h.o.d.f.i.s.h", "j a c k w y d", "dwoxrfhead"],
 )
 def test_one_insult_in_disguise_marks_a_long_text(model, insult):
     text = prose(3_000, 1)
