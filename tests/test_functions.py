@@ -52,8 +52,10 @@ def test_blanks_and_placeholders_are_missing_text(check):
 def test_json_must_be_valid_to_its_last_character(check):
     # These documents are made up, and corrupted on purpose.
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1},{"n": 2}', "{'n': 1}", "", "<html>", None]
+    broken += ['{"n": 1}],"whole":true} junk', '{"n": 1}],"x":[2', '{"n": 1},{}] x']
     cases = [(' {"n": 1, "other": [2]}\n', 1), *((document, None) for document in broken)]
     check(lambda x: text.strict_json(x, "struct<n: bigint>")["n"], "x string", cases)
+    check(text.is_json, "x string", [(document, n is not None) for document, n in cases])
 
 
 def test_dates_of_epoch_seconds_are_in_utc(check):

@@ -1,12 +1,15 @@
 """Reading values out of untidy text."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SECRET = f"end_{uuid.uuid4().hex}"
 
 
 def has_form(text: Column, pattern: str) -> Column:
@@ -40,28 +43,27 @@ def present_text(text: Column, placeholders: Sequence[str]) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether all of the text is exactly one valid JSON value."""
-    return _json_values(text, "string").isNotNull()
+    return _json_values(text, StringType(), lambda last: last.contains(_SECRET)).isNotNull()
 
 
 def strict_json(text: Column, schema: str) -> Column:
-    """The text parsed under a declared schema; null unless all of it is one valid JSON value."""
-    return _json_values(text, schema)[0]
+    """The text parsed as a declared struct; null unless all of it is one valid JSON value."""
+    sealed = StructType.fromDDL(schema).add(_SECRET, "boolean")
+    return _json_values(text, sealed, lambda last: last[_SECRET])[0].dropFields(_SECRET)
 
 
-def _json_values(text: Column, schema: str) -> Column:
-    """An array of the one value in the text, or null.
+def _json_values(text: Column, element: DataType, is_seal: Callable[[Column], Column]) -> Column:
+    """An array that starts with the one value in the text, or null.
 
     ``from_json`` stops after the first value and ignores whatever follows. The text is therefore
-    parsed inside an envelope, whose last field is reached only if nothing in the text is amiss.
+    parsed in a list before a seal, which is the second element only if nothing in the text is
+    amiss. No text can forge the seal, as its name is drawn at random.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')),
-        f"values array<{schema}>, whole boolean",
-        _STANDARD_JSON,
-    )
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_SECRET}":true}}]'))
 
-    def values_if_whole(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & (F.size(parsed["values"]) == 1), parsed["values"])
+    def values_if_whole(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & is_seal(F.get(values, 1)), values)
 
-    # Binding the envelope to a lambda argument parses it once, however many fields are read.
-    return F.transform(F.array(envelope), values_if_whole)[0]
+    # Binding the list to a lambda argument parses it once, however many fields are read.
+    parsed = F.array(F.from_json(listed, ArrayType(element), _STANDARD_JSON))
+    return F.transform(parsed, values_if_whole)[0]
