@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.accidents.cleaning import SEVERITIES
-from tierlake.plans.lineage import materialize, scratch_folder
+from tierlake.plans.lineage import materialize, write_temporarily
 
 FEATURES = (
     "person_role",
@@ -53,8 +53,8 @@ def score_from_year(facts: DataFrame, first_scored_year: int) -> DataFrame:
     )
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     # A freshly fitted model refers to the session, which cannot always be sent to the executors.
-    saved = scratch_folder(facts.sparkSession, "injury-model")
-    regression.fit(hasher.transform(training)).save(saved)
+    fitted = regression.fit(hasher.transform(training))
+    saved = write_temporarily(facts.sparkSession, "injury-model", fitted.save)
     model = LogisticRegressionModel.load(saved)
     return model.transform(hasher.transform(cases.where("is_scored"))).select(
         "person_id", "is_serious", vector_to_array(F.col("probability"))[1].alias("risk")

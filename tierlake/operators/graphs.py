@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.numeric import sum_or_zero
 from tierlake.operators.joins import lookup
 from tierlake.operators.skew import each_piece, piece_of
-from tierlake.plans.lineage import checkpoint, materialize
+from tierlake.plans.lineage import checkpoint, materialize, materialize_counted
 from tierlake.session import shuffle_partitions
 
 _LEVELS_BETWEEN_PRUNINGS = 6
@@ -93,9 +93,11 @@ def hops_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
     settled, recent = [], [frontier]
     for hops in count(1):
         leaving = lookup(edges, frontier.select(F.col("node").alias("src")), ["src"], "semi")
-        arrived = leaving.select(F.col("dst").alias("node")).distinct()
-        frontier = materialize(_without(arrived, _union(recent)).withColumn("hops", F.lit(hops)))
-        if frontier.isEmpty():
+        arrived = leaving.select(F.col("dst").alias("node"), F.lit(hops).alias("hops"))
+        # One aggregate both removes repeated arrivals and those at nodes that were reached before.
+        visits = _union([arrived, *recent]).groupBy("node").agg(F.min("hops").alias("hops"))
+        frontier, found = materialize_counted(visits.where(F.col("hops") == hops))
+        if not found:
             break
         if len(recent) == _LEVELS_BETWEEN_PRUNINGS:
             settled.append(materialize(_union(recent)))
@@ -121,12 +123,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             renamed = lookup(edges, merges[-1].withColumnRenamed("node", end), [end], "inner")
             edges = renamed.withColumn(end, F.col("leader")).select("src", "dst")
-        edges = materialize(
+        edges, remaining = materialize_counted(
             edges.where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct()
         )
-        if edges.isEmpty():
+        if not remaining:
             break
 
     roots = merges[-1]
@@ -203,9 +205,5 @@ def _both_ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(seen_from("src", "dst"), seen_from("dst", "src"))))
 
 
-def _without(nodes: DataFrame, reached: DataFrame) -> DataFrame:
-    return nodes.join(reached.select("node"), "node", "anti")
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -5,8 +5,10 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.sources.files import locate
 
@@ -32,6 +34,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tierlake/{label}-{uuid.uuid4().hex}"
 
 
+def write_temporarily(spark: SparkSession, label: str, write: Callable[[str], None]) -> str:
+    """Write to a new scratch folder that is removed when the application ends; return its path."""
+    path = scratch_folder(spark, label)
+    write(path)
+    file_system, new_folder = locate(spark, path)
+    file_system.deleteOnExit(new_folder)
+    return path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a DataFrame now and continue from a reliable checkpoint of it."""
     shared_folder(df.sparkSession)
@@ -45,8 +56,11 @@ def materialize(df: DataFrame) -> DataFrame:
     broadcast, and later scans read only the columns that they need. It gets a new folder of its
     own, which lasts as long as the application.
     """
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    file_system, new_folder = locate(df.sparkSession, path)
-    file_system.deleteOnExit(new_folder)
+    path = write_temporarily(df.sparkSession, "table", df.write.parquet)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """The same as :func:`materialize`, and the number of rows, counted while they are written."""
+    written = Observation()
+    return materialize(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
