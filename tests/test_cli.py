@@ -32,8 +32,8 @@ def start(tmp_path):
 
 @pytest.fixture
 def film_inputs(tmp_path) -> str:
-    (tmp_path / "ratings.csv").write_text("user,film,stars,time\n1,1,4.5,1700000000\n")
-    (tmp_path / "movies.csv").write_text("film,title,genres\n1,Dawn (1999),drama\n")
+    (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating,rated_at\n1,1,4.5,1700000000\n")
+    (tmp_path / "movies.csv").write_text("movie_id,title,genres\n1,Dawn (1999),drama\n")
     return str(tmp_path)
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from tierlake.plans.lineage import checkpoint, materialize, shared_folder
 from tierlake.session import configured
 from tierlake.sources import delimited
 from tierlake.sources.files import find_input
+from tierlake.sources.shapes import WrongShape
 from tierlake.sources.tables import read_parquet
 
 
@@ -34,17 +36,51 @@ def test_free_text_survives_a_round_trip_through_csv(spark, tmp_path):
     assert_same_rows(delimited.well_formed(records), [(n, text or None) for n, text in texts])
 
 
-@pytest.mark.usefixtures("nothing_fits_a_broadcast")
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_csv_file_is_split_unless_records_span_lines(spark, tmp_path, line_breaks):
-    schema = "n int, text string"
-    texts = list(enumerate(t for t in TEXTS if t and (line_breaks or not {"\n", "\r"} & set(t))))
-    written = spark.createDataFrame(texts, schema).coalesce(1)
-    path = delimited.write_csv(written, str(tmp_path), "texts", delimited.FREE_TEXT_CSV)
+@pytest.mark.parametrize("small_up_to", ["10m", -1])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_give_the_same_rows_at_any_size(spark, tmp_path, small_up_to, header_end):
+    records = '1,a,Drama\r\n2,b\rc,Noir\n   \n3,"d\r\ne\nf","War"\r\n4,g,\r\n'
+    (tmp_path / "in.csv").write_bytes(f"id,title,genre{header_end}{records}".encode())
+    schema, dialect = "id int, title string, genre string", delimited.FREE_TEXT_CSV
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": small_up_to}):
+        read = materialize(delimited.read_csv(spark, str(tmp_path), schema, dialect))
+    films = [(1, "a", "Drama"), (2, "b\rc", "Noir"), (3, "d\r\ne\nf", "War"), (4, "g", None)]
+    assert rows(delimited.well_formed(read)) == films and read.count() == 5
+
+
+def test_a_last_field_that_is_a_number_is_typed_before_either_line_end(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'text,n\n"",1\r\n,2\nb,\r\nc,x\r\n')
+    dialect = delimited.CsvDialect(multiline=True, keeps_empty_text=True)
+    records = materialize(delimited.read_csv(spark, str(tmp_path), "text string, n int", dialect))
+    expected = [("", 1, None), (None, 2, None), ("b", None, None), ("c", None, "c,x")]
+    assert_same_rows(records, expected)
+
+
+def test_csv_without_free_text_is_split_and_scanned_only_once(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b"n\r\n" + b"7\n8\r\n" * 2_000)
+    spark.sparkContext.setJobGroup("reading", "declaring a CSV input")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        records = delimited.read_csv(spark, path, schema, delimited.FREE_TEXT_CSV)
-        assert (records.rdd.getNumPartitions() == 1) == line_breaks
-        assert_same_rows(delimited.well_formed(records), texts)
+        records = delimited.read_csv(spark, str(tmp_path), "n int")
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("reading") == []
+        assert records.rdd.getNumPartitions() > 1 and records.agg(F.sum("n")).first()[0] == 30_000
+
+
+def test_csv_columns_are_found_by_each_header(spark, tmp_path):
+    (tmp_path / "one file.csv").write_text("\ufeffa,b\n1,2\n")
+    (tmp_path / "other.csv.gz").write_bytes(gzip.compress(b'Bee,note,c,"A"\n4,x,5,3\n'))
+    (tmp_path / "empty.csv").write_text("")
+    read = partial(delimited.read_csv, spark, str(tmp_path), "a int, b int, c int")
+    records = materialize(read(renames={"bee": "b"}, optional=["c"]))
+    assert rows(delimited.well_formed(records)) == [(1, 2, None), (3, 4, 5)]
+    with pytest.raises(WrongShape, match="one file.csv has 0 columns for 'c'"):
+        read(renames={"bee": "b"})
+
+
+def test_lines_end_in_either_way_unless_told_otherwise(spark, tmp_path):
+    (tmp_path / "in.csv.gz").write_bytes(gzip.compress(b"a\r\nb\rc\n"))
+    for crlf, first in ((True, "a"), (False, "a\r")):
+        lines = delimited.read_lines(spark, str(tmp_path), crlf).select("raw_line")
+        assert rows(lines) == [(first,), ("b\rc",)]
 
 
 @pytest.mark.parametrize("small_up_to", ["10m", -1])

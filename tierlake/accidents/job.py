@@ -24,12 +24,16 @@ from tierlake.sources.files import find_input
 from tierlake.sources.layers import Lake
 from tierlake.sources.tables import Table
 
-ACCIDENT_CSV = CsvDialect(separator=";", encoding="ISO-8859-1", multiline=True)
+
+def dialect_of(table: Table) -> CsvDialect:
+    """Latin-1 with semicolons. Only a table with text can have line breaks inside its fields."""
+    return CsvDialect(separator=";", encoding="ISO-8859-1", multiline="string" in table.schema)
 
 
 def read_records(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     """The records of one of the four inputs, which are named after their tables."""
-    return read_csv(spark, find_input(spark, input_dir, table.name), table.schema, ACCIDENT_CSV)
+    path = find_input(spark, input_dir, table.name)
+    return read_csv(spark, path, table.schema, dialect_of(table))
 
 
 def store_accidents(raw: DataFrame, lake: Lake) -> DataFrame:

@@ -13,9 +13,9 @@ from tierlake.sources.files import find_input
 from tierlake.sources.layers import Lake
 
 
-def read_files(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_files(spark: SparkSession, input_dir: str, crlf: bool = True) -> DataFrame:
     """The lines of all CSV files, compressed or not, under the input ``property_lines``."""
-    return read_lines(spark, find_input(spark, input_dir, LINES.name))
+    return read_lines(spark, find_input(spark, input_dir, LINES.name), crlf)
 
 
 def store_transfers(lines: DataFrame, lake: Lake) -> DataFrame:
@@ -24,9 +24,9 @@ def store_transfers(lines: DataFrame, lake: Lake) -> DataFrame:
     return lake.store("transfers", dated, partition_by=["sale_year"])
 
 
-def load_transfers(input_dir: str, lake: Lake) -> DataFrame:
+def load_transfers(input_dir: str, lake: Lake, crlf: bool = True) -> DataFrame:
     """Load only the transfers from their files into the silver layer."""
-    return store_transfers(read_files(lake.spark, input_dir), lake)
+    return store_transfers(read_files(lake.spark, input_dir, crlf), lake)
 
 
 def quarantine_lines(lines: DataFrame, lake: Lake) -> DataFrame:
@@ -53,10 +53,10 @@ def quarantine_lines(lines: DataFrame, lake: Lake) -> DataFrame:
     return lake.quarantine(LINES.name, tallies.where(is_malformed))
 
 
-def run(input_dir: str, lake: Lake) -> DataFrame:
+def run(input_dir: str, lake: Lake, crlf: bool = True) -> DataFrame:
     """Parse the transfers, and publish the yearly prices per department and type of home."""
     # Unpacked once into Parquet, the lines of even the largest file can be split between tasks.
-    lines = lake.land(LINES.name, read_files(lake.spark, input_dir))
+    lines = lake.land(LINES.name, read_files(lake.spark, input_dir, crlf))
     stored = run_together(
         lake.spark,
         {

@@ -1,27 +1,37 @@
 """CSV and line-oriented text. Schemas are always declared, never inferred."""
 
-from dataclasses import dataclass, replace
+import csv
+import io
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tierlake.plans.inspection import fits_broadcast
 from tierlake.session import shuffle_partitions, task_slots
+from tierlake.sources.files import read_text
+from tierlake.sources.shapes import Renames, declared_names, files_by_columns
 
 MALFORMED_LINE = "malformed_line"
+_HEADER_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
 class CsvDialect:
     """How CSV files with a header are written. A quote inside a quoted field is doubled.
 
-    ``multiline`` admits line breaks inside quoted fields. Looking for them takes a pass over large
-    input, so leave it off for tables without free text.
+    Records end in LF or CRLF, in any mixture. ``multiline`` admits line breaks inside quoted
+    fields, and a CR anywhere but at the end of the last field. One task then reads a whole file, so
+    leave it off for tables without free text. ``keeps_empty_text`` reads a quoted empty field as
+    text instead of null.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     multiline: bool = False
+    keeps_empty_text: bool = False
 
     def options(self) -> dict[str, str | bool]:
         """The options for Spark's CSV reader and writer, which keep text verbatim."""
@@ -35,28 +45,65 @@ class CsvDialect:
             "ignoreTrailingWhiteSpace": False,
         }
 
+    def reader_options(self) -> dict[str, str | bool]:
+        """Those options, and the ones that only the reader takes."""
+        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_LINE}
+        if self.multiline:
+            # Spark would guess one line end for a whole file.
+            options["lineSep"] = "\n"
+        if self.keeps_empty_text:
+            options["nullValue"] = "\uffff"
+        return {**self.options(), **options}
+
 
 PLAIN_CSV = CsvDialect()
 FREE_TEXT_CSV = CsvDialect(multiline=True)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, dialect: CsvDialect = PLAIN_CSV
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    dialect: CsvDialect = PLAIN_CSV,
+    renames: Renames | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read CSV files, compressed or not, taking the declared columns by position.
-
-    A record with an unreadable value or the wrong number of fields does not stop the job: its text
-    is kept in the extra column ``malformed_line``, which is null for all other records.
+    """Read CSV files, compressed or not, finding the declared columns by each file's header.
 
-    A large file is split between tasks, unless it is compressed or some record spans lines.
+    A file that lacks a column, unless that is ``optional``, raises ``WrongShape`` at once. A record
+    with an unreadable value or the wrong number of fields does not stop the job: its text is kept
+    in the extra column ``malformed_line``, which is null for all other records. The dialect alone
+    decides how records are parsed, whatever the size of the input.
     """
-    if dialect.multiline and _is_worth_splitting(spark.read.text(path)):
-        dialect = replace(dialect, multiline=False)
-    return (
-        spark.read.schema(f"{schema}, {MALFORMED_LINE} string")
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE, **dialect.options())
-        .csv(path)
-    )
+    declared = StructType.fromDDL(f"{schema}, {MALFORMED_LINE} string")
+
+    def records(columns: StructType, paths: str | list[str]) -> DataFrame:
+        reader = spark.read.options(**dialect.reader_options())
+        if not dialect.multiline:
+            return reader.schema(columns).csv(paths).to(declared)
+        *others, last, line = columns
+        as_text = StructType([*others, StructField(last.name, StringType()), line])
+        return _without_line_end(reader.schema(as_text).csv(paths), columns, dialect).to(declared)
+
+    whole = records(declared, path)
+    shapes, parts = files_by_columns(whole, partial(header_of, spark, dialect=dialect)), []
+    shapes.pop((), None)
+    for header, files in shapes.items():
+        names = declared_names(files[0], header, declared.names[:-1], renames, optional)
+        columns = StructType(
+            [
+                declared[name] if name else StructField(f"_unused_{place}", StringType())
+                for place, name in enumerate([*names, MALFORMED_LINE])
+            ]
+        )
+        parts.append(whole if len(shapes) == 1 and columns == declared else records(columns, files))
+    return reduce(DataFrame.union, parts or [whole])
+
+
+def header_of(spark: SparkSession, file: str, dialect: CsvDialect = PLAIN_CSV) -> list[str]:
+    """The names in a file's first line that is not blank; none for an empty file."""
+    start = read_text(spark, file, dialect.encoding, _HEADER_BYTES).lstrip("\ufeff \r\n")
+    return next(csv.reader(io.StringIO(start, newline=None), delimiter=dialect.separator), [])
 
 
 def csv_rules() -> dict[str, Column]:
@@ -82,14 +129,16 @@ def write_csv(df: DataFrame, folder: str, name: str, dialect: CsvDialect = PLAIN
     return path
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read every text file under a path as ``source_file`` and ``raw_line``.
+def read_lines(spark: SparkSession, path: str | list[str], crlf: bool = True) -> DataFrame:
+    """Read every text file under one or more paths as ``source_file`` and ``raw_line``.
 
-    One task has to unpack a whole gzip file. When there are too few files to occupy the cluster,
-    their lines are dealt out so that at least the parsing runs everywhere.
+    Lines end in LF or CRLF; without ``crlf``, a CR before the LF is part of the line. One task has
+    to unpack a whole gzip file. When there are too few files to occupy the cluster, their lines
+    are dealt out so that at least the parsing runs everywhere.
     """
+    line = _without_final_cr(F.col("value")) if crlf else F.col("value")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line")
+        F.col("_metadata.file_path").alias("source_file"), line.alias("raw_line")
     )
     files = lines.inputFiles()
     if len(files) < task_slots(spark) and any(file.endswith(".gz") for file in files):
@@ -97,7 +146,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines
 
 
-def _is_worth_splitting(lines: DataFrame) -> bool:
-    """Whether CSV text is large and has no line that leaves a quote open."""
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not fits_broadcast(lines) and lines.where(leaves_quote_open).count() == 0
+def _without_line_end(records: DataFrame, columns: StructType, dialect: CsvDialect) -> DataFrame:
+    """Give the last field, which was read as text, its type once the CR of a CRLF is off it."""
+    last = columns[-2]
+    text = F.when(F.col(last.name) != "\r", _without_final_cr(F.col(last.name)))
+    value = text.try_cast(last.dataType)
+    line = F.concat_ws(dialect.separator, *columns.names[:-2], text)
+    unreadable = F.coalesce(MALFORMED_LINE, F.when(text.isNotNull() & value.isNull(), line))
+    return records.withColumns({last.name: value, MALFORMED_LINE: unreadable})
+
+
+def _without_final_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

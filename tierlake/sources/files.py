@@ -48,6 +48,19 @@ def find_input(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"input '{name}' is missing from {folder}")
 
 
+def read_text(spark: SparkSession, path: str, encoding: str = "UTF-8", limit: int = 2**30) -> str:
+    """A small text file, or the first bytes of a large one, unpacked, without a Spark job."""
+    file_system, location = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream = file_system.open(location)
+    try:
+        if codec := codecs.getCodec(location):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(limit)).decode(encoding, errors="replace")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file without running a Spark job."""
     file_system, location = locate(spark, path)

@@ -1,11 +1,15 @@
 """Input tables with declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from tierlake.sources.files import locate
+from tierlake.sources.shapes import Renames, declared_names, files_by_columns
 
 
 def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) -> DataFrame:
@@ -19,6 +23,40 @@ def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) ->
     return spark.read.schema(declared).parquet(*paths).select(*declared.names)
 
 
+def read_checked_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    renames: Renames | None = None,
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """Read delivered Parquet files by column name; only ``optional`` columns may be absent.
+
+    Every footer is opened first, so that a file of the wrong shape raises ``WrongShape`` at once.
+    """
+    declared, scan = StructType.fromDDL(schema), spark.read.schema("_none int").parquet(path)
+    shapes, parts = files_by_columns(scan, partial(_parquet_columns, spark)), []
+    for columns, files in shapes.items():
+        columns = [*columns, *(name for name in scan.columns[1:] if name not in columns)]
+        names = declared_names(files[0], columns, declared.names, renames, optional)
+        called = dict(zip(names, columns))
+        fields = [StructField(called.get(own.name, own.name), own.dataType) for own in declared]
+        reader = spark.read.format("parquet").schema(StructType(fields))
+        rows = reader.load(files, basePath=path) if len(shapes) > 1 else reader.load(path)
+        parts.append(rows.select(*(f"`{field.name}`" for field in fields)).toDF(*declared.names))
+    return reduce(DataFrame.union, parts or [read_parquet(spark, declared)])
+
+
+def _parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    parquet, (file_system, location) = spark._jvm.org.apache.parquet.hadoop, locate(spark, file)
+    opened = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    reader = parquet.ParquetFileReader.open(opened)
+    try:
+        return [column.getName() for column in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
+
+
 @dataclass(frozen=True)
 class Table:
     """The name of a raw table and its columns in SQL notation."""

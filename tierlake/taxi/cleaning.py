@@ -16,6 +16,9 @@ TRIPS = Table(
 )
 ZONES = Table("taxi_zones", "location_id bigint, borough string, zone_name string")
 
+# The columns that older files lack.
+LATER_COLUMNS = ("cbd_congestion_fee",)
+
 LONGEST_TRIP_MILES = 500
 
 # Trips have no id. These columns describe one well enough to look it up.

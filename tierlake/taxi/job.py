@@ -9,9 +9,10 @@ from tierlake.plans.execution import run_together
 from tierlake.sources.delimited import FREE_TEXT_CSV, read_csv, well_formed
 from tierlake.sources.files import find_input
 from tierlake.sources.layers import Lake
-from tierlake.sources.tables import read_parquet
+from tierlake.sources.tables import read_checked_parquet
 from tierlake.taxi import analyses, fares
 from tierlake.taxi.cleaning import (
+    LATER_COLUMNS,
     TRIPS,
     ZONES,
     duration_seconds,
@@ -25,9 +26,10 @@ def read_trip_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """All monthly Parquet files of the input ``taxi_trips`` as one table.
 
     ``file_month`` and ``service`` may be columns or folder names. The congestion fee is null for
-    files from before it was introduced.
+    files from before it was introduced. A file that lacks any other column is refused.
     """
-    return read_parquet(spark, TRIPS.schema, find_input(spark, input_dir, TRIPS.name))
+    path = find_input(spark, input_dir, TRIPS.name)
+    return read_checked_parquet(spark, path, TRIPS.schema, optional=LATER_COLUMNS)
 
 
 def read_zones(spark: SparkSession, input_dir: str) -> DataFrame:
