@@ -3,13 +3,14 @@
 import operator
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_same_rows, physical_plan, rows, stopping_at
 from tierlake.films.cleaning import RATINGS
 from tierlake.films.incremental import FilmTotals, compare_totals, merge_delivery, ratings_table
+from tierlake.plans.inspection import bytes_to_read
 from tierlake.sources.keyed_table import KeyedTable, accumulate
 from tierlake.sources.layers import Lake
 from tierlake.taxi.cleaning import TRIPS, pickup_month, valid_trips
@@ -35,7 +36,7 @@ def test_a_merge_inserts_replaces_and_ignores(spark, lake):
     assert rows(spark.table(table.name)) == current
     assert rows(table.changes(after=0).select("key", "previous.note")) == [(2, "old"), (4, None)]
     assert rows(earlier) == [(1, 1, "kept"), (2, 1, "old"), (3, 5, "newest")]
-    assert "Exchange" not in physical_plan(table.read())
+    assert "Exchange" not in physical_plan(earlier)
 
 
 def test_a_table_in_a_lake_with_a_relative_path_lies_in_that_lake(spark, tmp_path):
@@ -46,13 +47,13 @@ def test_a_table_in_a_lake_with_a_relative_path_lies_in_that_lake(spark, tmp_pat
 
 
 def test_a_stopped_merge_is_invisible_and_a_restart_completes_it(spark, lake):
-    table = lake.keyed_table("notes", SCHEMA, ["key"], buckets=2)
+    table = lake.keyed_table("notes", SCHEMA, ["key"])
     merge(table, (1, 1, "stored"))
     with stopping_at(KeyedTable, "_mark"), pytest.raises(Stopped):
         merge(table, (1, 2, "revised"), (2, 1, "never offered again"))
 
     # Another database stands for a new session, whose catalogue does not know the table.
-    reopened = Lake(spark, lake.root, "restarted").keyed_table("notes", SCHEMA, ["key"], buckets=5)
+    reopened = Lake(spark, lake.root, "restarted").keyed_table("notes", SCHEMA, ["key"])
     assert rows(reopened.read()) == [(1, 1, "stored")]
     merge(reopened, (1, 2, "revised"))
     assert rows(reopened.read()) == [(1, 2, "revised")]
@@ -69,8 +70,8 @@ def test_a_later_merge_without_changes_does_not_reveal_a_stopped_one(spark, lake
     assert rows(table.changes(after=0)) == []
 
 
-def test_a_snapshot_keeps_every_row_without_reporting_it_as_changed(spark, tmp_path):
-    table = KeyedTable(spark, "snapshots", str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+def test_rewriting_runs_keeps_every_row_without_reporting_it_as_changed(spark, tmp_path):
+    table = KeyedTable(spark, "rewritten", str(tmp_path), SCHEMA, ["key"])
     for version in range(5):
         merge(table, (0, version, "revised"), (version + 1, 0, None))
     assert rows(table.read()) == [(0, 4, "revised"), *((key, 0, None) for key in range(1, 6))]
@@ -78,6 +79,31 @@ def test_a_snapshot_keeps_every_row_without_reporting_it_as_changed(spark, tmp_p
     assert rows(table.changes(after=4)) == []
 
 
+def test_a_one_key_delivery_reads_a_small_share_of_a_table_whose_files_grow_with_it(spark, lake):
+    table = lake.keyed_table("notes", SCHEMA, ["key"], summed=["version"], rows_per_file=1_000)
+    table.merge(spark.range(20_000).selectExpr("id AS key", "1 AS version", "'first' AS note"))
+    delivery = spark.createDataFrame([(12_345, 3, "second")], SCHEMA)
+    assert len(table.changes(after=-1).inputFiles()) == 20
+    assert 0 < bytes_to_read(table.entries_near(delivery)) < bytes_to_read(table.read()) / 10
+
+    table.merge(delivery)
+    assert rows(table.read().where("version > 1")) == [(12_345, 3, "second")]
+    assert table.totals() == {"rows": table.read().count(), "version": 20_002}
+
+
+def test_a_table_removes_only_the_superseded_runs_that_it_wrote(spark, lake):
+    merge(lake.keyed_table("notes", SCHEMA, ["key"]), (1, 0, "from an earlier job"))
+    table = lake.keyed_table("notes", SCHEMA, ["key"], history=1)
+    for version in range(1, 6):
+        merge(table, (1, version, "revised"))
+
+    assert rows(lake.keyed_table("notes", SCHEMA, ["key"]).read()) == [(1, 5, "revised")]
+    assert len(list(Path(lake.root, "merged/notes/log").iterdir())) == 4
+    assert ["run=0-" in folder for folder in table.superseded()] == [True]
+    with pytest.raises(ValueError, match="no longer"):
+        table.changes(after=2)
+
+
 def test_a_numbered_commit_is_added_only_once(spark, lake):
     table = lake.keyed_table("totals", "key bigint, total bigint", ["key"])
     five = spark.sql("SELECT 1L AS key, 5L AS total")
@@ -110,10 +136,13 @@ def test_film_totals_catch_up_after_a_stop_between_the_two_tables(spark, lake):
 
 def test_trips_loaded_by_delivery_equal_those_loaded_together(spark, awkward_tables, lake):
     raw, history = TRIPS.read(spark, awkward_tables), TripHistory(lake)
-    assert len(history.load_new(raw.where(F.year("file_month") < 2025))) == 2
+    assert history.load_new(raw.where("file_month < '2025-01-01' AND service = 'yellow'")) == [
+        (date(2024, 3, 1), "yellow"),
+        (date(2024, 12, 1), "yellow"),
+    ]
     with stopping_at(TripHistory, "_record"), pytest.raises(Stopped):
         history.load_new(raw)
 
-    assert history.load_new(raw) == [date(2025, 1, 1), date(2025, 5, 1)]
+    assert len(history.load_new(raw)) == 4 * 3 - 2
     assert history.load_new(raw) == []
     assert_same_rows(history.read(), valid_trips(raw).select("*", pickup_month()))

@@ -5,4 +5,4 @@ Raw files (bronze) are cleaned into typed Parquet tables (silver), from which re
 ``plans`` and ``streaming`` hold the building blocks that they share.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

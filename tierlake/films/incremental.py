@@ -18,9 +18,9 @@ _STORED_TOTALS = (
 )
 
 
-def ratings_table(lake: Lake, buckets: int | None = None) -> KeyedTable:
+def ratings_table(lake: Lake) -> KeyedTable:
     """The catalogue table ``clean_ratings`` of a lake."""
-    return lake.keyed_table("clean_ratings", _STORED_RATINGS, VOTE_KEY, buckets)
+    return lake.keyed_table("clean_ratings", _STORED_RATINGS, VOTE_KEY, summed=["rating"])
 
 
 def merge_delivery(table: KeyedTable, delivery: DataFrame) -> DataFrame:
@@ -30,23 +30,15 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame) -> DataFrame:
     and is ignored otherwise. Deliveries may thus come late, twice or in any order.
     """
     before = table.last_commit()
-    votes = clean_ratings(delivery).persist()
-    try:
-        offered = votes.count()
-        table.merge(votes)
-    finally:
-        votes.unpersist()
-    effect = table.changes(after=before).agg(
-        F.struct(
-            F.count_if(F.col("previous").isNull()).alias("inserted"),
-            F.count("previous").alias("replaced"),
-            (offered - F.count("*")).alias("ignored"),
-        )
-    )
-    stored = table.read().agg(
-        F.count("*").alias("table_rows"), sum_or_zero("rating").alias("rating_sum")
+    offered = table.merge(clean_ratings(delivery))
+    totals = table.totals()
+    return table.changes(after=before).agg(
+        F.count_if(F.col("previous").isNull()).alias("inserted"),
+        F.count("previous").alias("replaced"),
+        (offered - F.count("*")).alias("ignored"),
+        F.lit(totals["rows"]).cast("bigint").alias("table_rows"),
+        F.lit(totals["rating"]).cast("double").alias("rating_sum"),
     )
-    return stored.withColumn("effect", effect.scalar()).select("effect.*", *stored.columns)
 
 
 class FilmTotals:
@@ -57,9 +49,9 @@ class FilmTotals:
     the two tables the figures catch up on the next call.
     """
 
-    def __init__(self, lake: Lake, buckets: int | None = None) -> None:
-        self.ratings = ratings_table(lake, buckets)
-        self._totals = lake.keyed_table("film_totals", _STORED_TOTALS, ["movie_id"], buckets)
+    def __init__(self, lake: Lake) -> None:
+        self.ratings = ratings_table(lake)
+        self._totals = lake.keyed_table("film_totals", _STORED_TOTALS, ["movie_id"])
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in a delivery of raw ratings."""

@@ -71,13 +71,19 @@ def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     )
-    start = {"_position": position, "_slice": F.lit(0)}
-    rows = keyed.join(F.broadcast(cuts), "_key", "left").withColumns(start)
-    # A binary search for the number of cuts at or before the row, one projection per step.
-    for step in (2**bit for bit in reversed(range(size.bit_length()))):
+    rows = keyed.join(F.broadcast(cuts), "_key", "left").withColumn("_position", position)
+    rows = count_cuts_passed(rows, size)
+    return rows.select(*df.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_split"))
+
+
+def count_cuts_passed(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_slice``: how many of a row's sorted ``_cuts`` lie at or before its ``_position``."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    # A binary search, with one projection per step.
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         passed = f"get(_cuts, _slice + {step - 1}) <= _position"
         rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-    return rows.select(*df.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_split"))
+    return rows
 
 
 def _carried_over(

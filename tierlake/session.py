@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,20 +1,27 @@
-"""Upserts into a catalogue table with plain Parquet, at a write cost that follows the change."""
+"""Upserts into a catalogue table with plain Parquet, at a cost that follows the change."""
 
+import json
+import math
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from bisect import bisect_left, bisect_right
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType, TimestampNTZType
 
-from tierlake.plans.inspection import broadcast_limit, estimated_bytes
-from tierlake.session import task_slots
-from tierlake.sources.files import absolute, list_names, write_text
+from tierlake.functions.numeric import sum_or_zero
+from tierlake.functions.times import epoch_seconds
+from tierlake.operators.sequences import count_cuts_passed
+from tierlake.sources.files import absolute, list_names, locate, read_text, write_text
 
 Combine = Callable[[Column, Column], Column]
 
+# So many runs of similar size are rewritten as one.
+_RUNS_PER_TIER = 4
+
 
 def accumulate(**merges: Combine) -> Combine:
     """A way to merge totals, given for each value column, in order, how two values become one."""
@@ -26,22 +33,33 @@ def accumulate(**merges: Combine) -> Combine:
     return combine
 
 
-class _Commit(NamedTuple):
-    number: int
-    attempt: str
+@dataclass(frozen=True)
+class _Commit:
+    """The table after a merge.
+
+    ``runs`` lists, oldest first, each folder's files as [name, rows, lowest key, highest key], and
+    ``changes`` has the number of each recent merge under the folder that it wrote.
+    """
+
+    number: int = -1
+    runs: dict[str, list[list]] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)
+    totals: dict[str, float] = field(default_factory=dict)
 
 
 class KeyedTable:
     """A named table with one row per key, kept current by merging rows into it.
 
-    A merge never touches stored rows. It appends the rows that changed as a partition of their own
-    (a commit) to the table ``<name>_log`` and then leaves a marker. ``spark.table(name)`` shows
-    each key's row from the latest marked commit, so a merge that stops halfway stays invisible and
-    can simply be run again. There must be only one writer at a time.
+    A merge never touches stored rows. It writes the rows that changed as a run of files in key
+    order, about ``rows_per_file`` each, and then leaves a marker. ``spark.table(name)`` shows each
+    key's latest row in the marked runs, so a merge that stops halfway stays invisible and can
+    simply be run again. There must be only one writer at a time.
 
-    The log is bucketed by key: neither merging nor reading shuffles the stored rows. ``buckets``
-    is fixed when the table is first made, so size it for the table's future. Every
-    ``snapshot_every``-th commit holds all rows, which bounds the number of commits to read.
+    A merge opens only the files whose range of the first key, a number or a time, holds an offered
+    row. Runs of similar size are rewritten as one, so both their number and the rewrites of a row
+    grow with the logarithm of the table. The row count and the sums of the ``summed`` columns are
+    carried forward. Readers and ``changes`` can lag by ``history`` merges. What this object wrote
+    is removed once it is no longer needed for that; ``superseded`` names what others left.
     """
 
     def __init__(
@@ -51,26 +69,35 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        buckets: int | None = None,
-        snapshot_every: int = 32,
+        summed: Sequence[str] = (),
+        rows_per_file: int = 2_000_000,
+        history: int = 16,
     ) -> None:
         self.spark = spark
         self.name = name
         self.path = absolute(spark, path)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._value_type = StructType([f for f in StructType.fromDDL(schema) if f.name not in keys])
+        columns = StructType.fromDDL(schema)
+        self._value_type = StructType([column for column in columns if column.name not in keys])
         self.values = self._value_type.names
-        self.buckets = self._settle_buckets(buckets or task_slots(spark))
-        self._log = f"{name}_log"
-        self._register(schema)
+        self._entries = f"{schema}, previous {self._value_type.simpleString()}, commit_no bigint"
+        self._position = _position_of(self.keys[0], columns)
+        self._summed = list(summed)
+        self._rows_per_file = rows_per_file
+        self._recent = deque(map(self._load, self._markers()[-history:]), history)
+        self._written: set[str] = set()
+        self._register()
 
     def last_commit(self) -> int:
         """The number of the latest finished merge; -1 before the first."""
-        return max((commit.number for commit in self._current_commits()), default=-1)
+        return self._current.number
+
+    def totals(self) -> dict[str, float]:
+        """The number of ``rows`` and the sum of each summed column, without reading any."""
+        return {name: self._current.totals.get(name, 0) for name in ("rows", *self._summed)}
 
     def read(self) -> DataFrame:
-        """The rows as they stand now. Later merges do not change the returned DataFrame."""
+        """The rows as they stand now. The next ``history`` merges do not change the DataFrame."""
         return self.spark.table(self.name)
 
     def changes(self, after: int) -> DataFrame:
@@ -78,117 +105,178 @@ class KeyedTable:
 
         The struct ``previous`` holds the values that a row replaced; it is null for a new key.
         """
-        newest_first = (commit for series in self._series() for commit in reversed(series))
-        later = list(takewhile(lambda commit: commit.number > after, newest_first))
-        return self._rows_of(later).where(~F.struct(*self.values).eqNullSafe(F.col("previous")))
+        kept = self._current.changes
+        if len(kept) > self._recent.maxlen and after < min(kept.values()):
+            raise ValueError(f"{self.name} no longer has all the changes after commit {after}")
+        return self._scan(run for run, number in kept.items() if number > after)
+
+    def entries_near(self, rows: DataFrame) -> DataFrame:
+        """The stored entries of just those files that may hold a key of the rows."""
+        runs = self._current.runs
+        files = {f"{run}/{name}": span for run in runs for name, _, *span in runs[run]}
+        if not files:
+            return self._scan([])
+        # The lowest key from each file's start on tells whether any lies before its end.
+        cuts = sorted({low for low, _ in files.values()})
+        listed = F.from_json(F.lit(json.dumps(cuts)), "array<double>").alias("_cuts")
+        positions = rows.select(self._position.alias("_position"), listed)
+        sliced = count_cuts_passed(positions, len(cuts))
+        firsts = sorted(row[1] for row in sliced.groupBy("_slice").min("_position").collect())
+        return self._scan(
+            file
+            for file, (low, high) in files.items()
+            if bisect_left(firsts, low) < bisect_right(firsts, high)
+        )
 
     def merge(
         self, rows: DataFrame, combine: Combine = F.greatest, commit_no: int | None = None
-    ) -> None:
-        """Merge rows with distinct, non-null keys into the table.
+    ) -> int:
+        """Merge rows with distinct, non-null keys into the table; return how many were offered.
 
         ``combine`` gets the offered and the stored values as structs, the latter null for a new
         key, and returns the values to keep. The default keeps the greater, comparing columns from
         left to right, so that merging the same rows again changes nothing. Where ``combine`` adds,
         pass a growing ``commit_no`` instead: a number that is already merged is skipped.
         """
-        current, last = self._current_commits(), self.last_commit()
-        commit = _Commit(last + 1 if commit_no is None else commit_no, uuid.uuid4().hex)
-        if commit.number <= last:
-            return
-        snapshot = len(current) >= self.snapshot_every
-
-        matched = self._match(rows, self._rows_of(current), "full" if snapshot else "left")
-        offered, previous = F.col("offered"), F.col("previous")
-        kept = F.when(offered.isNull(), previous).otherwise(combine(offered, previous))
-        merged = matched.withColumn("kept", kept.cast(self._value_type))
-        if not snapshot:
-            merged = merged.where(~F.col("kept").eqNullSafe(previous))
-        entries = merged.select(*self.keys, "kept.*", previous, *map(F.lit, commit))
-        entries.write.insertInto(self._log)
-
-        series = commit if snapshot or not current else current[0]
-        self._mark(f"commits/{series.number}/{commit.number}-{commit.attempt}")
-        self._expose()
-
-    def _match(self, rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-        """Each key's offered values beside its latest stored ones, partitioned like the log."""
-        offered = rows.select(*self.keys, F.struct(*self.values).alias("offered"))
-        offered = offered.repartition(self.buckets, *self.keys)
-        if estimated_bytes(rows) <= self.buckets * broadcast_limit(self.spark):
-            # Each bucket's share fits in memory, so the stored rows stream past it unsorted.
-            offered = offered.hint("shuffle_hash")
-        new = F.struct(*(F.first(f"offered.{name}").alias(name) for name in self.values))
-        latest = F.expr(f"struct({self._latest()})")
-        return (
-            offered.join(stored, self.keys, how)
-            .groupBy(*self.keys)
-            .agg(
-                F.when(F.count("offered") > 0, new).alias("offered"),
-                F.when(F.count("commit_no") > 0, latest).alias("previous"),
+        number = self.last_commit() + 1 if commit_no is None else commit_no
+        if number <= self.last_commit():
+            return 0
+        offered = rows.select(*self.keys, F.struct(*self.values).alias("offered")).persist()
+        try:
+            count = offered.count()
+            stored = self._latest(self.entries_near(offered).join(offered, self.keys, "semi"))
+            latest = stored.select(*self.keys, F.struct(*self.values).alias("previous"))
+            kept = combine(F.col("offered"), F.col("previous")).cast(self._value_type)
+            changed = (
+                offered.join(latest, self.keys, "left")
+                .withColumn("kept", kept)
+                .where("NOT kept <=> previous")
+                .select(*self.keys, "kept.*", "previous")
             )
+            run, files, added = self._write(changed, count, number)
+        finally:
+            offered.unpersist()
+        changes = [*self._current.changes.items(), (run, number)][-self._recent.maxlen - 1 :]
+        totals = {name: total + added[name] for name, total in self.totals().items()}
+        runs = self._compacted({**self._current.runs, run: files}, number)
+        self._mark(run, _Commit(number, runs, dict(changes), totals))
+        self._expose()
+        self._remove_own_superseded()
+        return count
+
+    def superseded(self) -> list[str]:
+        """The folders that none of the last ``history`` commits needs, such as stopped merges."""
+        runs = set(list_names(self.spark, f"{self.path}/log")) - self._needed()
+        return [f"{self.path}/log/{run}" for run in sorted(runs)]
+
+    @property
+    def _current(self) -> _Commit:
+        return self._recent[-1] if self._recent else _Commit()
+
+    def _write(self, entries: DataFrame, at_most: int, number: int) -> tuple[str, list, dict]:
+        """Write a new run; return its folder, its files, and what it adds to the totals."""
+        run, parts = f"run={number}-{uuid.uuid4().hex}", math.ceil(at_most / self._rows_per_file)
+        dealt = entries.repartitionByRange(parts or 1, *self.keys)
+        ordered = dealt.sortWithinPartitions(*self.keys)
+        numbered = ordered.withColumn("commit_no", F.lit(number).cast("bigint"))
+        numbered.to(StructType.fromDDL(self._entries)).write.parquet(f"{self.path}/log/{run}")
+        self._written.add(run)
+        sums = {name: sum_or_zero(name) - sum_or_zero(f"previous.{name}") for name in self._summed}
+        added = {"rows": F.count_if(F.col("previous").isNull()), **sums}
+        files = (
+            self._scan([run])
+            .groupBy("_metadata.file_name")
+            .agg(F.count("*"), F.min(self._position), F.max(self._position), *added.values())
+            .collect()
         )
-
-    def _latest(self) -> str:
+        totals = {name: sum(file[place] for file in files) for place, name in enumerate(added, 4)}
+        return run, [list(file[:4]) for file in files], totals
+
+    def _compacted(self, runs: dict[str, list], number: int) -> dict[str, list]:
+        """The runs, with the latest ones rewritten as one if they dwarf the oldest among them."""
+        sizes = {run: sum(file[1] for file in files) for run, files in runs.items() if files}
+        names = list(sizes)
+        for first, oldest in enumerate(names[: 1 - _RUNS_PER_TIER]):
+            rows = sum(sizes[run] for run in names[first:])
+            if rows >= _RUNS_PER_TIER * sizes[oldest]:
+                run, files, _ = self._write(self._latest(self._scan(names[first:])), rows, number)
+                return {**{name: runs[name] for name in names[:first]}, run: files}
+        return {name: runs[name] for name in names}
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.keys).agg(*map(F.expr, self._latest_values()))
+
+    def _latest_values(self) -> list[str]:
         """SQL for a key's latest values, taken one by one: a struct would force a sort."""
-        return ", ".join(f"max_by({name}, commit_no) AS {name}" for name in self.values)
+        return [f"max_by({name}, commit_no) AS {name}" for name in self.values]
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._entries)
+        return reader.parquet(*(f"{self.path}/log/{path}" for path in paths))
 
-    def _register(self, schema: str) -> None:
+    def _register(self) -> None:
         """Make the catalogue know the table, also when only its folder survived a restart."""
-        keys = ", ".join(self.keys)
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self._log}
-                ({schema}, previous {self._value_type.simpleString()})
-            USING parquet
-            PARTITIONED BY (commit_no bigint, attempt string)
-            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS
-            LOCATION {{location}}
+            CREATE TABLE IF NOT EXISTS {self.name}_log ({self._entries})
+            USING parquet PARTITIONED BY (run string) LOCATION {{location}}
             """,
             location=f"{self.path}/log",
         )
-        if self.last_commit() >= 0:
-            self.spark.catalog.recoverPartitions(self._log)
         self._expose()
 
     def _expose(self) -> None:
-        keys = ", ".join(self.keys)
-        self.spark.catalog.refreshTable(self._log)
+        """The oldest run, which is the largest, only loses the keys that later runs have."""
+        log, keys = f"{self.name}_log", ", ".join(self.keys)
+        runs = [f"'{run.removeprefix('run=')}'" for run in self._current.runs]
+        if runs:
+            partitions = " ".join(f"PARTITION (run = {run})" for run in runs)
+            self.spark.sql(f"ALTER TABLE {log} ADD IF NOT EXISTS {partitions}")
+        oldest, later = (", ".join(some) or "NULL" for some in (runs[:1], runs[1:]))
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {self.name} AS
-            SELECT {keys}, {self._latest()}
-            FROM {self._log}
-            WHERE {_belongs_to(self._current_commits())}
-            GROUP BY {keys}
+            SELECT {keys}, {", ".join(self.values)}
+            FROM {log} ANTI JOIN (SELECT {keys} FROM {log} WHERE run IN ({later})) USING ({keys})
+            WHERE run = {oldest}
+            UNION ALL
+            SELECT {keys}, {", ".join(self._latest_values())}
+            FROM {log} WHERE run IN ({later}) GROUP BY {keys}
             """
         )
 
-    def _rows_of(self, commits: list[_Commit]) -> DataFrame:
-        return self.spark.table(self._log).where(_belongs_to(commits))
-
-    def _current_commits(self) -> list[_Commit]:
-        return next(self._series(), [])
-
-    def _series(self) -> Iterator[list[_Commit]]:
-        """Each snapshot with the finished commits that build on it, the latest snapshot first."""
-        for snapshot in sorted(self._markers("commits"), key=int, reverse=True):
-            if names := [name.split("-") for name in self._markers(f"commits/{snapshot}")]:
-                yield sorted(_Commit(int(number), attempt) for number, attempt in names)
-
-    def _settle_buckets(self, proposed: int) -> int:
-        if not self._markers("buckets"):
-            self._mark(f"buckets/{proposed}")
-        return int(self._markers("buckets")[0])
-
-    def _mark(self, marker: str) -> None:
-        write_text(self.spark, f"{self.path}/markers/{marker}")
-
-    def _markers(self, folder: str) -> list[str]:
-        return list_names(self.spark, f"{self.path}/markers/{folder}")
-
-
-def _belongs_to(commits: list[_Commit]) -> str:
-    """SQL for whether a row of the log lies in one of the commits."""
-    attempts = ", ".join(f"'{commit.attempt}'" for commit in commits)
-    return f"attempt IN ({attempts})" if commits else "false"
+    def _mark(self, run: str, commit: _Commit) -> None:
+        """The marker is empty, so it cannot be half written."""
+        write_text(self.spark, f"{self.path}/log/{run}/_commit.json", json.dumps(asdict(commit)))
+        write_text(self.spark, f"{self.path}/commits/{run}")
+        self._recent.append(commit)
+
+    def _markers(self) -> list[str]:
+        if list_names(self.spark, f"{self.path}/markers"):
+            raise ValueError(f"{self.path} has the bucketed layout of version 0.1: load it anew")
+        names = list_names(self.spark, f"{self.path}/commits")
+        return sorted(names, key=lambda run: int(run.removeprefix("run=").split("-")[0]))
+
+    def _load(self, run: str) -> _Commit:
+        return _Commit(**json.loads(read_text(self.spark, f"{self.path}/log/{run}/_commit.json")))
+
+    def _needed(self) -> set[str]:
+        return {*self._current.changes, *(run for commit in self._recent for run in commit.runs)}
+
+    def _remove_own_superseded(self) -> None:
+        for run in self._written - self._needed():
+            for path in (f"{self.path}/commits/{run}", f"{self.path}/log/{run}"):
+                file_system, written = locate(self.spark, path)
+                file_system.delete(written, True)
+            partition = f"PARTITION (run = '{run.removeprefix('run=')}')"
+            self.spark.sql(f"ALTER TABLE {self.name}_log DROP IF EXISTS {partition}")
+            self._written.remove(run)
+
+
+def _position_of(key: str, columns: StructType) -> Column:
+    """A number that never falls as the key grows."""
+    if isinstance(columns[key].dataType, TimestampNTZType):
+        return epoch_seconds(F.col(key))
+    if isinstance(columns[key].dataType, NumericType):
+        return F.col(key).cast("double")
+    raise ValueError(f"the first key, {key}, must be a number or a wall-clock time")

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierlake.plans.execution import run_together, timed
-from tierlake.plans.lineage import checkpoint, scratch_folder
+from tierlake.plans.lineage import scratch_folder
 from tierlake.sources.delimited import write_csv
 from tierlake.sources.files import absolute, write_text
 from tierlake.sources.keyed_table import KeyedTable
@@ -19,6 +19,7 @@ from tierlake.sources.tables import read_parquet, table_of
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 10
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,23 @@ class Lake:
         """Keep parsed input in the bronze layer, so that its text is parsed only once."""
         return self._write(df, f"bronze/{name}")
 
-    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Write a clean table to the silver layer.
 
         Rebalancing gathers each partition into few files, yet splits a large one between tasks.
+        With ``sort_by``, files are sorted and have small pages, so that filters can skip most.
         """
         arranged = df.hint("rebalance", *partition_by) if partition_by else df
-        return self._write(arranged, f"silver/{name}", partition_by)
+        if not sort_by:
+            return self._write(arranged, f"silver/{name}", partition_by)
+        ordered = arranged.sortWithinPartitions(*partition_by, *sort_by)
+        return self._write(ordered, f"silver/{name}", partition_by, **_SMALL_PAGES)
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         """Set unusable input aside for inspection."""
@@ -74,15 +85,16 @@ class Lake:
         """
         arranged = df.repartition(1) if single_file else df
         sort = arranged.sortWithinPartitions if single_file else arranged.orderBy
-        ordered = checkpoint(sort(*order) if order else arranged)
-        outputs = run_together(
-            self.spark,
-            {
-                "parquet": partial(self._write, ordered, f"gold/parquet/{name}"),
-                "csv": partial(write_csv, ordered, f"{self.root}/gold/csv", name),
-                "preview": partial(ordered.take, PREVIEW_ROWS),
-            },
-        )
+        ordered = (sort(*order) if order else arranged).persist()
+        steps = {
+            "parquet": partial(self._write, ordered, f"gold/parquet/{name}"),
+            "csv": partial(write_csv, ordered, f"{self.root}/gold/csv", name),
+            "preview": partial(ordered.take, PREVIEW_ROWS),
+        }
+        try:
+            outputs = run_together(self.spark, steps)
+        finally:
+            ordered.unpersist()
         lines = [df.columns, *([str(value)[:40] for value in row] for row in outputs["preview"])]
         logger.info("published %s\n%s", name, "\n".join(" | ".join(line) for line in lines))
         return outputs["parquet"]
@@ -99,15 +111,13 @@ class Lake:
         }
         return run_together(self.spark, steps)
 
-    def keyed_table(
-        self, name: str, schema: str, keys: Sequence[str], buckets: int | None = None
-    ) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], **options) -> KeyedTable:
         """Open a table that is kept current by merging, making it if it is new."""
         database = self.database or f"lake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         folder = absolute(self.spark, f"{self.root}/merged")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=folder)
         return KeyedTable(
-            self.spark, f"{database}.{name}", f"{folder}/{name}", schema, keys, buckets
+            self.spark, f"{database}.{name}", f"{folder}/{name}", schema, keys, **options
         )
 
     def progress_folder(self, stream: str) -> str:
@@ -125,9 +135,11 @@ class Lake:
         self.report("row_counts", row_counts)
         return table_of(self.spark, row_counts.items(), "dataset string, row_count bigint")
 
-    def _write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), **options
+    ) -> DataFrame:
         path = f"{self.root}/{table}"
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
         _, seconds = timed(partial(writer.partitionBy(*partition_by).parquet, path))
         logger.info("wrote %s in %.1f s", table, seconds)
         return read_parquet(self.spark, df.schema, path)

@@ -12,7 +12,7 @@ from tierlake.functions.times import hour_start, month_start
 from tierlake.sources.files import exists
 from tierlake.sources.keyed_table import accumulate
 from tierlake.sources.layers import Lake
-from tierlake.sources.tables import read_parquet
+from tierlake.sources.tables import read_parquet, table_of
 from tierlake.streaming.archive import Archive
 from tierlake.streaming.file_stream import FileStream
 from tierlake.taxi.analyses import MONEY_TOTAL, borough_totals
@@ -20,10 +20,13 @@ from tierlake.taxi.cleaning import TRIPS, pickup_month, valid_trips
 
 logger = logging.getLogger(__name__)
 
+_DELIVERY = ["file_month", "service"]
+_DELIVERY_SCHEMA = "file_month date, service string"
+
 
 @dataclass(frozen=True)
 class TripHistory:
-    """All valid trips, filed by pickup month and extended one monthly delivery at a time.
+    """All valid trips, filed by pickup month and extended by one month of one service at a time.
 
     Within a pickup month each delivery has its own partition. A late trip thus joins its month
     without rewriting it, and loading a delivery again, after a stop, replaces only its own files.
@@ -37,33 +40,35 @@ class TripHistory:
         return self._stored("trips", f"{TRIPS.schema}, pickup_month date")
 
     def loaded_deliveries(self) -> DataFrame:
-        """The ``file_month`` and ``loaded_at`` of each delivery that is completely stored."""
-        return self._stored("deliveries", "file_month date, loaded_at timestamp")
-
-    def load_new(self, offered: DataFrame) -> list[date]:
-        """Add those deliveries among raw trips that are not loaded yet, and return their months."""
-        months = offered.select("file_month").distinct()
-        pending = months.join(self.loaded_deliveries(), "file_month", "anti").collect()
-        new = sorted(row.file_month for row in pending)
-        logger.info("new deliveries: %s", ", ".join(map(str, new)) or "none")
+        """The ``file_month``, ``service`` and ``loaded_at`` of each completely stored delivery."""
+        return self._stored("deliveries", f"{_DELIVERY_SCHEMA}, loaded_at timestamp")
+
+    def load_new(self, offered: DataFrame) -> list[tuple[date, str]]:
+        """Add the deliveries among raw trips that are not loaded yet; return month and service."""
+        deliveries = offered.select(*_DELIVERY).distinct()
+        pending = deliveries.join(self.loaded_deliveries(), _DELIVERY, "anti").collect()
+        new = sorted(map(tuple, pending))
+        names = [f"{month}_{service}" for month, service in new]
+        logger.info("new deliveries: %s", ", ".join(names) or "none")
         if new:
+            named = offered.withColumn("delivery", F.concat_ws("_", *_DELIVERY))
+            in_new_month = F.col("file_month").isin([month for month, _ in new])
             (
-                valid_trips(offered.where(F.col("file_month").isin(new)))
+                valid_trips(named.where(in_new_month & F.col("delivery").isin(names)))
                 .select("*", pickup_month())
-                .hint("rebalance", "pickup_month", "file_month")
+                .hint("rebalance", "pickup_month", "delivery")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("pickup_month", "file_month")
+                .partitionBy("pickup_month", "delivery")
                 .parquet(self._path("trips"))
             )
             # Recorded only now, so that a stop before this point leaves the deliveries pending.
             self._record(new)
         return new
 
-    def _record(self, months: list[date]) -> None:
-        loaded = self.lake.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(months)).alias("file_month"), F.current_timestamp().alias("loaded_at")
-        )
+    def _record(self, deliveries: list[tuple[date, str]]) -> None:
+        listed = table_of(self.lake.spark, deliveries, _DELIVERY_SCHEMA).coalesce(1)
+        loaded = listed.withColumn("loaded_at", F.current_timestamp())
         loaded.write.mode("append").parquet(self._path("deliveries"))
 
     def _path(self, name: str) -> str:
@@ -90,7 +95,7 @@ def stream_hourly_revenue(source: FileStream, zones: DataFrame, lake: Lake) -> D
 
     A trip counts in its own hour however late it comes, and once however often.
     """
-    period = month_start(F.col("file_month"))
+    period = F.unix_date(F.col("pickup_at").cast("date"))
     counted = Archive(lake.spark, f"{lake.root}/archive/counted_trips", TRIPS.schema, period)
     hourly = lake.keyed_table(
         "hourly_revenue",
