@@ -1,9 +1,12 @@
 """Streams give the batch answer, although files come out of order and a batch is replayed."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -31,7 +34,10 @@ def source(tmp_path) -> FileStream:
 
 @pytest.fixture
 def streamed(source, lake):
-    """Streams a table in three batches, stopping between storing the second and recording that."""
+    """Streams a table in three batches, stopping between storing the second and recording that.
+
+    The third file arrives last, but is dated 90 days back, as after a copy that keeps its times.
+    """
     for_each_batch = FileStream.for_each_batch
 
     def stopping_after_second_batch(self, stream_rows, handle, progress_folder):
@@ -43,10 +49,15 @@ def streamed(source, lake):
         for_each_batch(self, stream_rows, handle_then_stop, progress_folder)
 
     def streamed(table, stream):
-        table.repartition(3).write.parquet(source.path)
+        dealt = table.repartition(3).withColumn("third", F.spark_partition_id() == 2).checkpoint()
+        dealt.where("NOT third").drop("third").repartition(2).write.parquet(source.path)
         with patch.object(FileStream, "for_each_batch", stopping_after_second_batch):
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 stream(source, lake=lake)
+        earlier = set(Path(source.path).glob("part-*"))
+        dealt.where("third").drop("third").coalesce(1).write.parquet(source.path, "append")
+        for file in set(Path(source.path).glob("part-*")) - earlier:
+            os.utime(file, (time.time() - 90 * 86_400,) * 2)
         return stream(source, lake=lake)
 
     return streamed
@@ -116,11 +127,21 @@ def test_an_hour_closes_once_and_later_reports_are_counted_as_dropped(spark, sou
 
     assert poll(129, (70, 2), (129, 9), (9_000, 9)) == []
     assert poll(131, (70, 2), (80, 4), (131, 9)) == [(1, 3_600, 2, 3.0, 2, 4, 0, 1)]
-    assert poll(135, (90, 7), (100, 7)) == [(1, 3_600, 2, 3.0, 2, 4, 2, 1)]
+    assert poll(135, (70, 2), (90, 7), (100, 7)) == [(1, 3_600, 2, 3.0, 2, 4, 2, 1)]
+    # Repeats of an included, a late and a future report raise no count.
+    assert poll(140, (70, 2), (90, 7), (9_000, 9)) == [(1, 3_600, 2, 3.0, 2, 4, 2, 1)]
+
+
+def test_a_batch_opens_only_the_periods_that_it_touches(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path), "id bigint", F.expr("id div 10"))
+    archive.append_new(spark.range(25), batch_id=0)
+    # A file that is corrupted on purpose, and would fail any scan that opened it.
+    (tmp_path / "period=0/batch_id=0/part-broken.parquet").write_text("not Parquet")
+    assert rows(archive.append_new(spark.range(15, 27), batch_id=1)) == [(25,), (26,)]
 
 
 def test_a_small_batch_finds_its_repeats_in_a_large_archive(spark, tmp_path):
-    archive = Archive(spark, str(tmp_path), "id bigint, note string", F.expr("DATE'2024-01-01'"))
+    archive = Archive(spark, str(tmp_path), "id bigint, note string", F.lit(0))
 
     def numbers(start: int, end: int):
         return spark.range(start, end).withColumn("note", F.lit(None).cast("string"))

@@ -6,12 +6,12 @@ polls, and keep no state in memory: what they have seen is in their tables.
 
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.bikes.feeds import POLLS, REPORT_COLUMNS, REPORT_SCHEMA, sightings
 from tierlake.functions.numeric import sum_or_zero
-from tierlake.functions.times import SECONDS_PER_HOUR, epoch_seconds, utc_date
+from tierlake.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from tierlake.operators.cleaning import keep_greatest
 from tierlake.operators.joins import lookup
 from tierlake.plans.lineage import materialize
@@ -19,7 +19,7 @@ from tierlake.sources.keyed_table import accumulate
 from tierlake.sources.layers import Lake
 from tierlake.streaming.archive import Archive
 from tierlake.streaming.file_stream import FileStream
-from tierlake.streaming.windows import ClosedWindows, distinct_per_window
+from tierlake.streaming.windows import distinct_per_window
 
 _ALERT_SCHEMA = (
     f"{REPORT_SCHEMA}, alert string, station_name string, latitude double, longitude double"
@@ -28,6 +28,7 @@ _HOURLY_SCHEMA = (
     "station_id bigint, hour_start bigint, reports bigint, bikes_sum double, min_bikes bigint,"
     " max_bikes bigint"
 )
+_CLOSED_SCHEMA = _HOURLY_SCHEMA.replace("bikes_sum", "mean_bikes")
 
 
 def archive_reports(source: FileStream, lake: Lake) -> DataFrame:
@@ -56,7 +57,7 @@ def track_latest_status(source: FileStream, lake: Lake) -> DataFrame:
 def track_hourly_availability(source: FileStream, lake: Lake) -> DataFrame:
     """Keep the bikes per station and hour current, counting each report once in its own hour."""
     counted = _archive(lake, "counted_reports", REPORT_SCHEMA)
-    hourly = lake.keyed_table("hourly_availability", _HOURLY_SCHEMA, ["station_id", "hour_start"])
+    hourly = lake.keyed_table("hourly_availability", _HOURLY_SCHEMA, ["hour_start", "station_id"])
     hour_start = F.col("last_reported") - F.col("last_reported") % SECONDS_PER_HOUR
     add = accumulate(
         reports=operator.add, bikes_sum=operator.add, min_bikes=F.least, max_bikes=F.greatest
@@ -75,7 +76,9 @@ def track_hourly_availability(source: FileStream, lake: Lake) -> DataFrame:
     progress = lake.progress_folder("hourly_availability")
     source.for_each_batch(_seen_reports(source, lake), take_in, progress)
     mean_bikes = (F.col("bikes_sum") / F.col("reports")).alias("mean_bikes")
-    return hourly.read().select(*hourly.keys, "reports", mean_bikes, "min_bikes", "max_bikes")
+    return hourly.read().select(
+        "station_id", "hour_start", "reports", mean_bikes, "min_bikes", "max_bikes"
+    )
 
 
 def raise_alerts(source: FileStream, directory: DataFrame, lake: Lake) -> DataFrame:
@@ -96,17 +99,19 @@ def raise_alerts(source: FileStream, directory: DataFrame, lake: Lake) -> DataFr
 def publish_closed_hours(source: FileStream, lake: Lake, grace_seconds: int = 600) -> DataFrame:
     """Publish each station-hour once, when reports from ``grace_seconds`` after its end are seen.
 
-    Reports for a published hour are dropped, so only open hours are held in state, and
-    ``late_reports`` gives their number so far in every row. A report dated later than its own poll
-    allows is dropped and counted in ``future_reports``: one station with a wrong clock would
-    otherwise close the hours of all others.
+    Reports for a published hour are dropped, so only open hours are held in state. All reports are
+    archived, and ``late_reports`` gives in every row how many distinct ones, up to the last
+    published hour, no hour includes. A report dated later than its own poll allows is quarantined
+    and counted in ``future_reports``: one station with a wrong clock would otherwise close the
+    hours of all others.
     """
+    kind = F.col("kind")
     ahead = F.col("last_reported") - epoch_seconds(F.col("fetched_at")) > grace_seconds
-    timely = (
-        sightings(source.read(lake.spark, POLLS.schema))
-        .observe("clocks", F.count_if(ahead).alias("future_reports"))
-        .where(~ahead)
-        .select(*REPORT_COLUMNS, F.timestamp_seconds("last_reported").alias("reported_at"))
+    seen = sightings(source.read(lake.spark, POLLS.schema)).select(
+        *REPORT_COLUMNS, F.when(ahead, "future").otherwise("timely").alias("kind")
+    )
+    timely = seen.where(kind == "timely").select(
+        *REPORT_COLUMNS, F.timestamp_seconds("last_reported").alias("reported_at")
     )
     hours = (
         distinct_per_window(timely, "reported_at", "1 hour", f"{grace_seconds} seconds")
@@ -120,16 +125,32 @@ def publish_closed_hours(source: FileStream, lake: Lake, grace_seconds: int = 60
         .withColumn("window", F.unix_seconds("window.start"))
         .withColumnRenamed("window", "hour_start")
     )
-    closed = ClosedWindows(lake, "closed_hours")
-    closed.publish(hours, source)
-    dropped = closed.batch_counts("future_reports").agg(
-        F.struct(
-            sum_or_zero("late_rows").alias("late_reports"),
-            sum_or_zero("future_reports").alias("future_reports"),
-        )
+    folder, quarantine = f"{lake.root}/windows/closed_hours", f"{lake.root}/quarantine"
+    tables = {
+        "hour": Archive(lake.spark, f"{folder}/hours", _CLOSED_SCHEMA, _hour_of("hour_start")),
+        "timely": Archive(lake.spark, f"{folder}/reports", REPORT_SCHEMA, _hour_of()),
+        "future": Archive(lake.spark, f"{quarantine}/future_reports", REPORT_SCHEMA, _hour_of()),
+    }
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().persist()
+        try:
+            for name, table in tables.items():
+                columns = hours.columns if name == "hour" else REPORT_COLUMNS
+                table.append_new(rows.where(kind == name).select(*columns), batch_id)
+        finally:
+            rows.unpersist()
+
+    both = hours.withColumn("kind", F.lit("hour")).unionByName(seen, allowMissingColumns=True)
+    source.for_each_batch(both, take_in, lake.progress_folder("closed_hours"))
+    published = tables["hour"].read("period")
+    last_hour, included = published.agg(F.max("period"), sum_or_zero("reports")).first()
+    due = tables["timely"].read("period").where(F.col("period") <= last_hour).count()
+    return published.select(
+        *hours.columns,
+        F.lit(due - included).cast("bigint").alias("late_reports"),
+        F.lit(tables["future"].read().count()).cast("bigint").alias("future_reports"),
     )
-    published = closed.read(hours.schema).withColumn("dropped", dropped.scalar())
-    return published.select(*hours.columns, "dropped.*")
 
 
 def _seen_reports(source: FileStream, lake: Lake) -> DataFrame:
@@ -137,5 +158,8 @@ def _seen_reports(source: FileStream, lake: Lake) -> DataFrame:
 
 
 def _archive(lake: Lake, name: str, schema: str) -> Archive:
-    day = utc_date(F.col("last_reported"))
-    return Archive(lake.spark, f"{lake.root}/archive/{name}", schema, day, REPORT_COLUMNS)
+    return Archive(lake.spark, f"{lake.root}/archive/{name}", schema, _hour_of(), REPORT_COLUMNS)
+
+
+def _hour_of(seconds: str = "last_reported") -> Column:
+    return F.expr(f"{seconds} div {SECONDS_PER_HOUR}")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 from tierlake.plans.inspection import fits_broadcast
 from tierlake.sources.files import exists
 
-_UNDATED = date(9999, 12, 31)
+_UNDATED = -1
 
 
 @dataclass(frozen=True)
@@ -19,10 +18,10 @@ class Archive:
     """An append-only Parquet table that doubles as a stream's memory of what it has seen.
 
     ``dropDuplicates`` would need a watermark, which loses late rows, or state that grows forever.
-    Instead the archive is partitioned by ``period``, a date on which all repeats of a row agree,
-    and a batch is compared with only the periods that it touches. Each batch has its own
-    partitions, so a replay replaces its earlier attempt. ``identity`` names the columns that make
-    two rows repeats, nulls matching nulls; by default it is all of them.
+    Instead the archive is partitioned by ``period``, the number of an hour or day on which all
+    repeats of a row agree, and a batch is compared with only the periods that it touches. Each
+    batch has its own partitions, so a replay replaces its earlier attempt. ``identity`` names the
+    columns that make two rows repeats, nulls matching nulls; by default it is all of them.
     """
 
     spark: SparkSession
@@ -31,16 +30,18 @@ class Archive:
     period: Column
     identity: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """All archived rows."""
-        return self._scan([self.path]).select(*self._columns())
+    def read(self, *partition_columns: str) -> DataFrame:
+        """All archived rows, and if asked for their ``period`` or ``batch_id``."""
+        return self._scan([self.path]).select(*self._columns(), *partition_columns)
 
     def append_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store those of a batch's distinct rows that no earlier batch brought, and return them."""
         dated = rows.withColumn("period", F.coalesce(self.period, F.lit(_UNDATED))).persist()
         try:
-            periods = dated.select(F.col("period").cast("string")).distinct().collect()
+            periods = dated.select("period").distinct().collect()
             folders = [f"{self.path}/period={row.period}" for row in periods]
+            if not folders:
+                return self._scan([]).select(*self._columns())
             seen = self._scan(folders).where(F.col("batch_id") < batch_id)
             (
                 self._unseen(dated, seen)
@@ -70,7 +71,7 @@ class Archive:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         present = [folder for folder in folders if exists(self.spark, folder)]
-        reader = self.spark.read.schema(f"{self.schema}, period date, batch_id bigint")
+        reader = self.spark.read.schema(f"{self.schema}, period bigint, batch_id bigint")
         if present:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*present)

@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_PROGRESS_POLL_SECONDS = 10
+# Spark ignores files that are this much older than the newest, by default a week. A backfill that
+# keeps its modification times must count too.
+_MAX_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -26,40 +27,21 @@ class FileStream:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The stream of rows under a declared schema, oldest file first."""
         reader = spark.readStream.format(self.file_format).schema(schema)
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, header=True).load(self.path)
-
-    def start(self, writer: DataStreamWriter, progress_folder: str) -> StreamingQuery:
-        """Start writing, from the saved progress if there is any."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": _MAX_FILE_AGE}
+        return reader.options(header=True, **limits).load(self.path)
 
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], progress_folder: str
     ) -> None:
         """Run the stream, handing over each batch with its number.
 
-        After a stop, the last batch may come again with the same number and the same rows.
+        After a stop, the last batch may come again with the same number and the same rows. The
+        query is stopped if the wait for it is interrupted, so it never runs on unattended.
         """
-        follow(self.start(rows.writeStream.foreachBatch(handle), progress_folder))
-
-
-def follow(query: StreamingQuery, on_progress: Callable[[list], None] | None = None) -> None:
-    """Wait until a query ends, passing on the progress reports of batches as they finish.
-
-    The query is stopped if the wait is interrupted, so it never runs on unattended.
-    """
-    last_seen, ended = -1, False
-    try:
-        while not ended:
-            ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-            if on_progress:
-                fresh = [
-                    progress
-                    for progress in query.recentProgress
-                    if progress.batchId > last_seen and progress.numInputRows > 0
-                ]
-                if fresh:
-                    on_progress(fresh)
-                    last_seen = fresh[-1].batchId
-    finally:
-        query.stop()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+        query = writer.option("checkpointLocation", progress_folder).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -1,16 +1,7 @@
-"""Event-time windows that are published once and then forgotten, so that state stays bounded."""
-
-import json
-from dataclasses import dataclass
+"""Event-time windows that are released once and then forgotten, so that state stays bounded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tierlake.sources.files import exists, write_text
-from tierlake.sources.layers import Lake
-from tierlake.sources.tables import read_parquet
-from tierlake.streaming.file_stream import FileStream, follow
 
 
 def distinct_per_window(rows: DataFrame, event_time: str, length: str, grace: str) -> DataFrame:
@@ -22,42 +13,3 @@ def distinct_per_window(rows: DataFrame, event_time: str, length: str, grace: st
     others = [name for name in rows.columns if name != event_time]
     watermarked = rows.withWatermark(event_time, grace)
     return watermarked.groupBy(F.window(event_time, length), *others).count().drop("count")
-
-
-@dataclass(frozen=True)
-class ClosedWindows:
-    """A Parquet table of finished windows, with a record of the rows that came too late.
-
-    That record comes from Spark's progress reports, so a crash can lose its last few seconds.
-    """
-
-    lake: Lake
-    name: str
-
-    def publish(self, windows: DataFrame, source: FileStream) -> None:
-        """Run a watermarked aggregate, appending each window exactly once."""
-        writer = windows.writeStream.outputMode("append").format("parquet")
-        writer = writer.option("path", self._path("rows"))
-        follow(source.start(writer, self.lake.progress_folder(self.name)), self._record)
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The windows published so far."""
-        return read_parquet(self.lake.spark, schema, self._path("rows"))
-
-    def batch_counts(self, *observed: str) -> DataFrame:
-        """Per ``batch_id``, the ``late_rows`` dropped and the named counts from ``observe``."""
-        schema = ", ".join(f"{name} bigint" for name in ("batch_id", "late_rows", *observed))
-        paths = [path for path in [self._path("batches")] if exists(self.lake.spark, path)]
-        return self.lake.spark.read.schema(schema).json(paths)
-
-    def _record(self, batches: list) -> None:
-        for batch in batches:
-            late_rows = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            counts = {"batch_id": batch.batchId, "late_rows": late_rows}
-            for observation in batch.observedMetrics.values():
-                counts.update(observation.asDict())
-            path = f"{self._path('batches')}/{batch.batchId}.json"
-            write_text(self.lake.spark, path, json.dumps(counts))
-
-    def _path(self, part: str) -> str:
-        return f"{self.lake.root}/windows/{self.name}/{part}"
