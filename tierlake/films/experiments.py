@@ -26,7 +26,10 @@ from tierlake.sources.tables import table_of
 
 
 def join_strategies(ratings: DataFrame, movies: DataFrame, repeats: int = 1) -> DataFrame:
-    """Time the join of every rating to its film: sort-merge, salted and, if it fits, broadcast."""
+    """Time the join of every rating to its film: sort-merge, salted and broadcast.
+
+    If the films do not fit a broadcast, that row is marked ``skipped`` and has no figures.
+    """
     joins = {
         "sort_merge": ratings.join(movies.hint("merge"), "movie_id", "left"),
         "salted": salted_join(ratings, movies, ["movie_id"]),
@@ -38,10 +41,15 @@ def join_strategies(ratings: DataFrame, movies: DataFrame, repeats: int = 1) ->
         return joined.agg(F.count("*"), F.count("title"), sum_or_zero("rating")).first()
 
     trials = {name: partial(control_totals, joined) for name, joined in joins.items()}
+    timings = compare_timings(trials, repeats)
+    outcomes = [(name, *totals, seconds, False) for name, totals, seconds in timings]
+    if "broadcast" not in joins:
+        outcomes.append(("broadcast", None, None, None, None, True))
     return table_of(
         ratings.sparkSession,
-        [(name, *totals, seconds) for name, totals, seconds in compare_timings(trials, repeats)],
-        "strategy string, row_count bigint, titled_rows bigint, rating_sum double, seconds double",
+        outcomes,
+        "strategy string, row_count bigint, titled_rows bigint, rating_sum double, seconds double,"
+        " skipped boolean",
     )
 
 
@@ -141,12 +149,14 @@ def task_balance(ratings: DataFrame) -> DataFrame:
     longer than it has to.
     """
     tasks = shuffle_partitions(ratings.sparkSession)
-    salted = Salting(ratings, ["movie_id"]).spread()
-    destinations = salted.select(
-        F.pmod(F.hash("movie_id"), F.lit(tasks)).alias("by_film"),
-        F.pmod(F.hash("movie_id", "salt"), F.lit(tasks)).alias("salted"),
-    )
-    loads = destinations.unpivot([], None, "shuffle", "task").groupBy("shuffle", "task").count()
+
+    def loads_after(shuffle: str, rows: DataFrame, *keys: str) -> DataFrame:
+        dealt = rows.select(*keys).repartition(tasks, *keys)
+        counted = dealt.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        return counted.withColumn("shuffle", F.lit(shuffle))
+
+    salted = loads_after("salted", Salting(ratings, ["movie_id"]).spread(), "movie_id", "salt")
+    loads = loads_after("by_film", ratings, "movie_id").union(salted)
     return loads.groupBy("shuffle").agg(
         F.lit(tasks).alias("tasks"),
         F.sum("count").alias("row_count"),
