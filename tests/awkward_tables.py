@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tierlake.accidents.cleaning import ACCIDENTS, PERSONS, SITES, VEHICLES
 from tierlake.airports.network import ROUTES
+from tierlake.airports.routes import AIRLINES, AIRPORTS
 from tierlake.bikes.feeds import POLLS
 from tierlake.drives.cleaning import READINGS
 from tierlake.films.cleaning import MOVIES, RATINGS
@@ -53,7 +54,7 @@ TEXTS = [
 
 
 def write_tables(folder: Path, seed: int = 0, empty: bool = False) -> None:
-    """Write all twelve tables into a folder. Needs an active Spark session."""
+    """Write all fourteen tables into a folder. Needs an active Spark session."""
     random = Random(seed)
     makers = {
         RATINGS: _ratings,
@@ -68,6 +69,8 @@ def write_tables(folder: Path, seed: int = 0, empty: bool = False) -> None:
         POLLS: _polls,
         READINGS: _readings,
         ROUTES: _routes,
+        AIRPORTS: _airports,
+        AIRLINES: _airlines,
     }
     for table, make in makers.items():
         rows = [] if empty else make(random)
@@ -248,7 +251,8 @@ def _readings(random: Random) -> list[tuple]:
     serials, models = ["a", "A", "a ", "", *"bcdefghij"], ["X", "x", ""]
     sectors, celsius = [None, -1, 0, 1, 8, 2**62], [None, -4, 0, 1, 37, 100, 101, 255]
     failures, hours = [0, 0, 0, 0, 1, 2, -1], [None, -1, 0, 8_759, 8_760, 50_000]
-    return _draw(random, 300, serials, days, models, [None, -1], failures, sectors, hours, celsius)
+    rows = _draw(random, 300, serials, days, models, [None, -1], failures, sectors, hours, celsius)
+    return rows + _draw(random, 30, ["y", "z"], days, models, [None], [0], sectors, hours, celsius)
 
 
 def _routes(random: Random) -> list[tuple]:
@@ -256,4 +260,18 @@ def _routes(random: Random) -> list[tuple]:
     chain = [(1, 100), *((stop, stop + 1) for stop in range(100, 115))]
     islands = [(200, 201), (201, 200), (302, 301), (302, 300), (400, 400), (500, 1)]
     pairs = _draw(random, 70, airports, airports) + chain + islands
-    return [(random.choice([None, 1, 2]), *pair, None, 0, None) for pair in pairs]
+    return [(random.choice([None, 1, 2, 3, 4]), *pair, None, 0, None) for pair in pairs * 2]
+
+
+def _airports(random: Random) -> list[tuple]:
+    latitudes = [None, NAN, 90.5, 0.0, *[0.0, 89.0, -33.9, 48.5] * 3]
+    longitudes = [None, NAN, -181.0, *[0.0, 179.5, -179.0, 2.4] * 3]
+    countries = [None, "", "Land", "LAND", "Other"]
+    return [
+        (airport, *_draw(random, 1, TEXTS, countries, latitudes, longitudes)[0])
+        for airport in [*WIDE_IDS, *range(1, 17), 200, 999]
+    ]
+
+
+def _airlines(random: Random) -> list[tuple]:
+    return [(1, 'Air "One", Ltd. '), (2, ""), (3, 'Air "One", Ltd. '), (9, None)]

@@ -32,7 +32,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Realistic tables, large enough for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = Path(os.environ.get("TEST_DATA_DIR", ""), "sf0.01")
+    if "TEST_DATA_DIR" not in os.environ or not folder.is_dir():
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Layouts and tuning experiments change how the work is done, and never its answer."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tierlake.films.job import store_ratings
 from tierlake.plans.lineage import materialize
 from tierlake.session import configured
 from tierlake.taxi.cleaning import TRIPS, valid_trips
+from tierlake.taxi.pushdown import measure_filters
 from tierlake.taxi.speed import compare_variants
 
 
@@ -51,9 +54,13 @@ def test_all_join_strategies_agree(spark, awkward_tables, ratings, votes):
     movies = materialize(clean_movies(MOVIES.read(spark, awkward_tables)))
     titled = votes.movie_id.isin(movies.toPandas().movie_id).sum()
     totals = (len(votes), titled, votes.rating.sum())
-    expected = [(strategy, *totals) for strategy in ("sort_merge", "salted", "broadcast")]
+    expected = [(strategy, *totals, False) for strategy in ("sort_merge", "salted", "broadcast")]
     assert_same_rows(experiments.join_strategies(ratings, movies).drop("seconds"), expected)
 
+    expected[-1] = ("broadcast", None, None, None, True)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(experiments.join_strategies(ratings, movies).drop("seconds"), expected)
+
 
 def test_the_shuffle_sweep_restores_the_settings(spark, ratings, votes):
     settings = dict(spark.conf.getAll)
@@ -89,3 +96,16 @@ def test_each_way_to_derive_speed_reports_its_time(spark, awkward_tables, lake):
     compare_variants(valid_trips(TRIPS.read(spark, awkward_tables)), lake)
     seconds = report(lake, "speed_variants")
     assert set(seconds) == {"builtin", "per_row", "per_batch"} and min(seconds.values()) > 0
+
+
+def test_filters_reduce_what_is_really_read(spark, lake):
+    trips = spark.range(60_000).selectExpr(
+        "make_date(2025, int(id % 3) + 1, 1) AS file_month",
+        "cast(id % 125 AS decimal(10,2)) AS fare_amount",
+        "cast(id AS decimal(10,2)) AS total_amount",
+    )
+    none, month, fare, both = measure_filters(trips, lake, date(2025, 3, 1), 100).collect()
+    assert [read.trips for read in (none, month, fare, both)] == [60_000, 20_000, 12_000, 4_000]
+    assert (none.rows_read, month.rows_read, none.revenue) == (60_000, 20_000, sum(range(60_000)))
+    assert 12_000 <= fare.rows_read < 20_000 and 4_000 <= both.rows_read < 7_000
+    assert 0 < month.bytes_read < none.bytes_read / 2 and 0 < both.bytes_read < fare.bytes_read / 2

@@ -4,6 +4,7 @@ import csv
 import gzip
 import json
 import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -15,7 +16,9 @@ from tierlake.accidents import job as accident_job
 from tierlake.accidents import sql as accident_sql
 from tierlake.accidents.cleaning import TABLES as ACCIDENT_TABLES
 from tierlake.airports import job as airport_job
+from tierlake.airports import sql as airport_sql
 from tierlake.bikes import job as bike_job
+from tierlake.bikes import sql as bike_sql
 from tierlake.cli import JOBS
 from tierlake.drives import job as drive_job
 from tierlake.drives import sql as drive_sql
@@ -23,8 +26,11 @@ from tierlake.films import job as film_job
 from tierlake.films import sql as film_sql
 from tierlake.property_sales import job as property_job
 from tierlake.property_sales.parsing import HEADER
+from tierlake.sources.shapes import WrongShape
 from tierlake.taxi import job as taxi_job
 from tierlake.taxi import sql as taxi_sql
+from tierlake.taxi.cleaning import TRIPS, file_totals, valid_trips
+from tierlake.taxi.incremental import TripHistory, delivery_summary
 
 
 @pytest.fixture
@@ -70,8 +76,9 @@ def test_film_job_and_its_rerun(awkward_tables, inputs, lake):
     assert_every_row_is_accounted_for(report(lake, "cleaning")["ratings"])
 
     # The second record is made up to be unreadable.
-    (inputs / "ratings.csv").write_text("user,film,stars,time\n1,1,4.5,1700000000\n2,1,good,5\n")
-    (inputs / "movies.csv").write_text('film,title,genres\n1,"Up, Up (1999)",a|b\n')
+    header = "movie_id,user_id,rating,rated_at"
+    (inputs / "ratings.csv").write_text(f"{header}\n1,7,4.5,1700000000\n1,2,good,5\n")
+    (inputs / "movies.csv").write_text('movie_id,title,genres\n1,"Up, Up (1999)",a|b\n')
     row_counts = dict(film_job.run(str(inputs), lake).collect())
     assert [row_counts[name] for name in results] == [0, 1, 2]
     assert (row_counts["raw_ratings"], row_counts["silver_ratings"]) == (2, 1)
@@ -163,7 +170,9 @@ def test_bike_job(spark, inputs, lake):
             (inputs / feed / f"{second}.json").write_text(body)
             os.utime(inputs / feed / f"{second}.json", (second, second))
 
-    audit = bike_job.run(str(inputs), lake).where("feed = 'station_status'")
+    assert rows(bike_job.run(str(inputs), lake)) == [(0, 2, 1, 0, 4, 8)]
+    assert report(lake, "polls") == {"ok": 5, "not_json": 1}
+    audit = published(lake, "bike_feed_audit").where("feed = 'station_status'")
     assert rows(audit.select("outcome", "polls")) == [("not_json", 1), ("ok", 3)]
     assert rows(published(lake, "bike_station_occupancy")) == [(1, "New", 8, 2, 2, 0.5, 0, 0.25)]
     assert rows(published(lake, "bike_station_turnover")) == [(1, 2, 0, 4, 60)]
@@ -178,6 +187,7 @@ def test_drive_job(sample_tables, inputs, lake):
         lake,
         drive_sql,
         sample_tables,
+        "drive_monthly_fleet",
         "drive_failure_rate_by_model",
         "drive_failure_rate_by_wear",
         "drive_quarterly_failure_trend",
@@ -187,16 +197,108 @@ def test_drive_job(sample_tables, inputs, lake):
     assert_every_row_is_accounted_for(report(lake, "cleaning"))
 
 
-def test_airport_job(spark, inputs, lake):
-    # A ring of three and an island of two. The last route is made up to be unreadable.
-    pairs = [(1, 2), (1, 2), (2, 3), (3, 1), (8, 9), (9, 8), (4, 4), (1, "?")]
-    header = "airline,source,destination,codeshare,stops,equipment\n"
-    routes = "".join(f"7,{source},{destination},,0,\n" for source, destination in pairs)
-    (inputs / "flight_routes.csv").write_text(header + routes)
+def test_airport_job(spark, awkward_tables, inputs, lake):
+    for name in ("flight_routes", "airports", "airlines"):
+        export_csv(awkward_tables, name, inputs)
+    with open(inputs / "flight_routes.csv", "a") as routes:
+        # This route is made up to be unreadable.
+        routes.write("7,1,?,,0,\n")
 
     profiles = airport_job.run(str(inputs), lake)
-    ring = [(airport, 0.2, 2, 1, airport - 1) for airport in (1, 2, 3)]
-    island = [(airport, 0.2, 1, 8, None) for airport in (8, 9)]
-    measures = ["airport_id", "importance", "neighbours", "component_id", "hops"]
-    assert_same_rows(profiles.select(*measures), ring + island)
+    assert_matches_sql(profiles, airport_sql.AIRPORT_PROFILES, awkward_tables)
+    assert_published_match(lake, airport_sql, awkward_tables, *airport_job.MEASURES)
     assert spark.read.parquet(f"{lake.root}/quarantine/flight_routes").count() == 1
+    for figures in report(lake, "cleaning").values():
+        assert_every_row_is_accounted_for(figures)
+
+
+def test_bike_job_reads_polls_as_json_lines(awkward_tables, inputs, lake):
+    polls = pq.read_table(f"{awkward_tables}/bike_feeds.parquet").to_pylist()
+    (inputs / "bike_feeds").write_text("\n".join(json.dumps(poll, default=str) for poll in polls))
+    assert_matches_sql(bike_job.run(str(inputs), lake), bike_sql.BIKE_HOURLY_TOTALS, awkward_tables)
+    assert_published_match(lake, bike_sql, awkward_tables, "bike_station_directory")
+
+
+@pytest.mark.parametrize(
+    "load, name, key, dialect",
+    [
+        (film_job.load_ratings, "ratings", "user_id", ()),
+        (film_job.load_movies, "movies", "movie_id", ()),
+        (accident_job.load_accidents, "accidents", "accident_id", (";", "latin-1")),
+    ],
+)
+def test_a_new_load_replaces_the_layer(awkward_tables, inputs, lake, load, name, key, dialect):
+    export_csv(awkward_tables, name, inputs, *dialect)
+    first = load(str(inputs), lake).collect()
+    table = pq.read_table(f"{awkward_tables}/{name}.parquet", filters=[(key, "=", first[0][key])])
+    pq.write_table(table, inputs / f"{name}.parquet")
+    export_csv(inputs, name, inputs, *dialect)
+    remaining = [row for row in first if row[key] == first[0][key]]
+    assert len(remaining) < len(first)
+    assert_same_rows(load(str(inputs), lake), remaining)
+
+
+def test_trips_of_the_wrong_shape_leave_the_layer_as_it_was(spark, awkward_tables, inputs, lake):
+    raw, trips = TRIPS.read(spark, awkward_tables), inputs / "taxi_trips"
+    raw.write.parquet(str(trips))
+    loaded = [taxi_job.load_trips(str(inputs), lake).count() for _ in range(2)]
+    assert_same_rows(file_totals(taxi_job.read_trip_files(spark, str(inputs))), file_totals(raw))
+
+    raw.withColumnRenamed("pickup_at", "start").write.parquet(str(trips), "append")
+    with pytest.raises(WrongShape, match="pickup_at"):
+        taxi_job.load_trips(str(inputs), lake)
+    kept = spark.read.parquet(f"{lake.root}/silver/taxi_trips").count()
+    assert loaded == [kept, kept] and kept == valid_trips(raw).count()
+
+
+def test_incremental_jobs_change_nothing_when_run_again(spark, awkward_tables, inputs, lake):
+    raw = TRIPS.read(spark, awkward_tables)
+    raw.write.parquet(str(inputs / "taxi_trips"))
+    export_csv(awkward_tables, "ratings", inputs)
+    first, second = (JOBS["merge-ratings"](str(inputs), lake).first() for _ in range(2))
+    assert first.inserted == second.ignored == second.table_rows > second.inserted == 0
+    assert [JOBS["append-trips"](str(inputs), lake).count() for _ in range(2)] == [12, 12]
+    summary = delivery_summary(TripHistory(lake).read()).toPandas()
+    assert summary.trips.sum() == valid_trips(raw).count()
+
+
+def test_taxi_intake_maps_columns_and_reads_file_names(inputs, lake):
+    trips = inputs / "taxi_trips"
+    trips.mkdir()
+    header = "fare_amount,PULocationID,DOLocationID,tpep_pickup_datetime,tpep_dropoff_datetime,"
+    header += "trip_distance,passenger_count,payment_type,tip_amount,total_amount,VendorID\n"
+    trip = "9.50,4,5,2024-07-02 08:00:00,2024-07-02 08:10:00,1.5,1,1,1.00,10.50,2\n"
+    (trips / "green_tripdata_2024-07.csv").write_text(header + trip + trip + f"-{trip}")
+    (trips / "yellow_tripdata_2024-08.csv").write_text(header)
+    expected = [
+        (date(2024, 7, 1), "green", "csv", 3, 1, 1, 1, 10.5, datetime(2024, 7, 2, 8)),
+        (date(2024, 8, 1), "yellow", "csv", 0, 0, 0, 0, 0, None),
+    ]
+    assert rows(JOBS["taxi-intake"](str(inputs), lake)) == expected
+
+    (trips / "green_tripdata_2024-09.csv").write_text(header.replace("PULocationID", "zone"))
+    with pytest.raises(WrongShape, match="pu_location_id"):
+        JOBS["taxi-intake"](str(inputs), lake)
+    assert partitions(lake, "taxi_trips") == ["file_month=2024-07-01"]
+
+
+def test_property_intake_accounts_for_every_line_of_every_layout(inputs, lake):
+    def deliver(name: str, *lines: str) -> None:
+        (inputs / "property_lines" / name).write_bytes(gzip.compress("\r\n".join(lines).encode()))
+
+    def rearranged(line: str, extra: str) -> str:
+        return ",".join([extra, *reversed(line.split(","))])
+
+    (inputs / "property_lines").mkdir()
+    header, sale = HEADER.replace("price", "valeur_fonciere"), "2020-05-01,1000,,Aix,01,flat,,,5,46"
+    other = sale.replace("2020", "2021").removesuffix("46")
+    deliver("a +1.csv.gz", header, sale, "", sale, "made up, and malformed")
+    assert property_job.load_transfers(str(inputs), lake).count() == 1
+    deliver("b.csv.gz", *map(rearranged, (header, sale, other), ("id", "1", "")), sale)
+    expected = [("a +1.csv.gz", 3, 1, 1, 1, 1000, 1), ("b.csv.gz", 3, 1, 1, 1, 1000, 0)]
+    assert rows(JOBS["property-intake"](str(inputs), lake)) == expected
+
+    deliver("c.csv.gz", header.replace("rooms", "floors"), sale)
+    with pytest.raises(WrongShape, match="rooms"):
+        JOBS["property-intake"](str(inputs), lake)
+    assert partitions(lake, "transfers") == ["sale_year=2020", "sale_year=2021"]

@@ -1,5 +1,8 @@
 """Models are held to their accuracy on unseen rows, and estimates to their error bounds."""
 
+from datetime import date
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
@@ -7,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.support import duck
 from tierlake.accidents import queries as accidents
+from tierlake.drives import queries as drives
+from tierlake.drives.cleaning import READINGS
+from tierlake.drives.early_warning import score_from
 from tierlake.films import queries as films
 from tierlake.films import recommender
 from tierlake.films.cleaning import MOVIES, RATINGS, clean_movies, clean_ratings
 from tierlake.films.sql import EXACT_GENRE_AUDIENCE, FILM_VIEWS
-from tierlake.films.taste_model import TrainingSet
+from tierlake.films.taste_model import Settings, TrainingSet
 from tierlake.plans.lineage import materialize
 from tierlake.taxi import queries as taxi
 from tierlake.taxi.sql import TAXI_VIEWS
@@ -24,11 +30,12 @@ QUALIFY count(*) OVER (PARTITION BY user_id) >= 10
 
 # Each model's query, with the column that it predicts and the range of that column.
 PREDICTIONS = {
-    films.film_recommendations: ("score", -10, 10),
+    films.film_recommendations: ("score", 0.5, 5),
     films.similar_films: ("similarity", -1.000001, 1.000001),
     films.rating_prediction_holdout: ("predicted_rating", 0.5, 5),
     films.recommender_tuning: ("rmse", 0, 4.5),
     accidents.injury_severity_model: ("risk", 0, 1),
+    drives.drive_failure_early_warning: ("risk", 0, 1),
     taxi.taxi_fare_model: ("predicted_fare", 0, 1e9),
 }
 
@@ -77,6 +84,22 @@ def test_sharding_the_most_rated_films_costs_little_accuracy(ratings):
     assert rmse(predicted.rating - predicted.predicted_rating) < 0.8 * predicted.rating.std()
 
 
+def test_a_sharded_key_gets_the_ridge_solution_over_all_its_votes(ratings):
+    training, settings = TrainingSet(ratings, votes_per_shard=50), Settings(iterations=2)
+    model = training.fit(settings)
+    solved = {"user_id": model.users, "movie_id": training.solve("movie_id", model.users, settings)}
+    sides = model.users.toPandas(), model.films.toPandas()
+    votes = ratings.toPandas().merge(sides[0]).merge(sides[1], on="movie_id")
+    for key, others in (("user_id", "vector_y"), ("movie_id", "vector_x")):
+        busiest = solved[key].orderBy(F.desc("votes")).first()
+        own = votes[votes[key] == busiest[key]]
+        design = np.stack(own[others])
+        residuals = own.rating.astype(float) - model.mean - own.bias_x - own.bias_y
+        gram = design.T @ design + settings.regularization * len(own) * np.eye(settings.factors)
+        assert len(own) > 50
+        np.testing.assert_allclose(busiest.vector, np.linalg.solve(gram, residuals @ design))
+
+
 def test_tuning_marks_the_one_best_setting(ratings):
     settings = recommender.tune(ratings).toPandas()
     (best,) = settings[settings.is_best].itertuples()
@@ -98,8 +121,10 @@ def test_every_user_gets_the_unseen_films_that_the_model_scores_highest(model, r
     picks = recommender.recommend(model, ratings).toPandas().sort_values(["user_id", "pick_rank"])
 
     assert set(picks.user_id) == set(seen.user_id)
-    np.testing.assert_allclose(picks.score, -np.sort(-scores)[:, :10].ravel(), atol=1e-8)
-    np.testing.assert_allclose(picks.score, scores[cells(picks)], atol=1e-8)
+    np.testing.assert_allclose(scores[cells(picks)], -np.sort(-scores)[:, :10].ravel(), atol=1e-8)
+    np.testing.assert_allclose(picks.score, scores[cells(picks)].clip(0.5, 5), atol=1e-8)
+    mean_ratings = seen.groupby("movie_id").rating.mean()
+    assert mean_ratings[picks.movie_id].mean() > mean_ratings[candidates.index].mean()
     assert picks[picks.pick_rank == 1].movie_id.nunique() >= 5
 
 
@@ -124,6 +149,20 @@ def test_serious_injuries_get_higher_risks(spark, sample_tables):
     assert scored.person_id.is_unique and area_under_roc > 0.65
 
 
+def test_drives_about_to_fail_get_higher_risks_from_their_past_alone(spark, sample_tables):
+    readings = READINGS.read(spark, f"{Path(sample_tables).parent}/sf0.1")
+    first_day = date(2024, 7, 1)
+    scored = score_from(readings, first_day).toPandas()
+    failing, others = scored.risk[scored.fails_soon], np.sort(scored.risk[~scored.fails_soon])
+    area_under_roc = np.searchsorted(others, failing).mean() / len(others)
+    assert area_under_roc > 0.7
+
+    earlier = score_from(readings.where("snapshot_date < '2024-07-04'"), first_day).toPandas()
+    both = earlier.merge(scored, on=["serial_number", "snapshot_date"])
+    assert len(both) == len(earlier) > 0
+    np.testing.assert_allclose(both.risk_x, both.risk_y, rtol=1e-4)
+
+
 def test_fares_are_predicted_much_better_than_by_the_mean(spark, sample_tables):
     trips = from_sql(f"{TAXI_VIEWS} FROM valid_trips", sample_tables)
     is_later = trips.pickup_at >= "2025-05-01"

@@ -1,31 +1,68 @@
-"""The airport job: a CSV list of routes to a table of legs to a published profile per airport."""
+"""The airport job: CSV lists of routes, airports and airlines to a profile per airport."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.airports import network
+from tierlake.airports import network, routes
 from tierlake.airports.network import ROUTES
+from tierlake.airports.routes import AIRLINES, AIRPORTS
+from tierlake.operators.cleaning import removal_summary
 from tierlake.plans.execution import run_together
-from tierlake.sources.delimited import malformed, read_csv, well_formed
+from tierlake.sources.delimited import FREE_TEXT_CSV, csv_rules, malformed, read_csv, well_formed
 from tierlake.sources.files import find_input
 from tierlake.sources.layers import Lake
+from tierlake.sources.tables import Table
 
-MEASURES = (network.importance, network.degrees, network.components, network.hops_from_hub)
+MEASURES = {
+    "airport_degrees": network.degrees,
+    "airport_components": network.components,
+    "airport_hops_from_hub": network.hops_from_hub,
+    "airport_importance": network.importance,
+}
 
 
-def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Publish each airport's importance, links, component and distance from the hub.
+def load_tables(input_dir: str, lake: Lake) -> list[DataFrame]:
+    """Load the routes, airports and airlines into the silver layer, and return them in that order.
 
-    Malformed records of the CSV input ``flight_routes`` go into quarantine.
+    Malformed records go into quarantine, and the report ``cleaning`` says how many rows of each
+    table were removed for which reason.
     """
     spark = lake.spark
-    records = read_csv(spark, find_input(spark, input_dir, ROUTES.name), ROUTES.schema)
-    landed = lake.land(ROUTES.name, records)
-    lake.quarantine(ROUTES.name, malformed(landed))
-    legs = lake.store("legs", network.distinct_legs(well_formed(landed)))
-
-    measured = run_together(spark, {measure: partial(measure, legs) for measure in MEASURES})
-    profiles = reduce(lambda left, right: left.join(right, "airport_id"), measured.values())
-    return lake.publish("airport_profiles", profiles, [F.desc("importance"), "airport_id"])
+    cleaning = {
+        ROUTES: (routes.clean_routes, routes.route_rules()),
+        AIRPORTS: (routes.clean_airports, {"missing_id": F.col("airport_id").isNotNull()}),
+        AIRLINES: (routes.clean_airlines, {"missing_id": F.col("airline_id").isNotNull()}),
+    }
+    paths = {table: find_input(spark, input_dir, table.name) for table in cleaning}
+    records = {table: read_csv(spark, paths[table], table.schema, FREE_TEXT_CSV) for table in paths}
+
+    def ingest(table: Table) -> tuple[DataFrame, dict]:
+        landed, (clean, rules) = lake.land(table.name, records[table]), cleaning[table]
+        lake.quarantine(table.name, malformed(landed))
+        stored = lake.store(table.name, clean(well_formed(landed)))
+        return stored, removal_summary(landed, {**csv_rules(), **rules}, stored.count())
+
+    ingested = run_together(spark, {table.name: partial(ingest, table) for table in cleaning})
+    lake.report("cleaning", {name: figures for name, (_, figures) in ingested.items()})
+    return [stored for stored, _ in ingested.values()]
+
+
+def run(input_dir: str, lake: Lake) -> DataFrame:
+    """Publish four measures of the route network; return a profile of each airport in it."""
+    flown, airports, airlines = load_tables(input_dir, lake)
+    legs = lake.store("legs", network.distinct_legs(flown))
+
+    def publish(name: str) -> DataFrame:
+        return lake.publish(name, MEASURES[name](legs), ["airport_id"])
+
+    measured = run_together(lake.spark, {name: partial(publish, name) for name in MEASURES})
+    departures = routes.departure_profiles(flown, airports, airlines)
+    profiles = (
+        airports.drop("position")
+        .join(measured["airport_degrees"].drop("neighbours"), "airport_id", "right")
+        .join(departures, "airport_id", "left")
+        .join(measured["airport_components"].drop("component_size"), "airport_id")
+    )
+    return lake.publish("airport_profiles", profiles, ["airport_id"])

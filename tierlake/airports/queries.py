@@ -1,9 +1,10 @@
-"""Airport questions answered straight from a folder with the raw table ``flight_routes``."""
+"""Airport questions answered straight from a folder with raw routes, airports and airlines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.airports import network
+from tierlake.airports import network, routes
 from tierlake.airports.network import ROUTES
+from tierlake.airports.routes import AIRLINES, AIRPORTS
 from tierlake.plans.lineage import materialize
 
 
@@ -11,6 +12,14 @@ def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.distinct_legs(ROUTES.read(spark, data_dir))
 
 
+def _clean_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        routes.clean_routes(ROUTES.read(spark, data_dir)),
+        routes.clean_airports(AIRPORTS.read(spark, data_dir)),
+        routes.clean_airlines(AIRLINES.read(spark, data_dir)),
+    )
+
+
 def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places each airport serves and is served from."""
     return network.degrees(_legs(spark, data_dir))
@@ -34,3 +43,13 @@ def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's weight in the whole network."""
     return network.importance(materialize(_legs(spark, data_dir)))
+
+
+def flight_route_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route with the names of its airline and airports, and its length."""
+    return routes.route_facts(*_clean_tables(spark, data_dir))
+
+
+def airline_network_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's reach, its hub, and the routes on which it has no rival."""
+    return routes.airline_profiles(*_clean_tables(spark, data_dir))

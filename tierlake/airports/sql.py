@@ -65,3 +65,59 @@ AIRPORT_IMPORTANCE = f"""{_NETWORK}, nodes AS (
 )
 SELECT airport_id, score AS importance FROM scores WHERE iteration = 20
 """
+
+_ROUTES = """
+WITH places AS (
+    SELECT DISTINCT airport_id, nullif(airport_name, '') AS name, nullif(country, '') AS land,
+        CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180
+            AND (latitude <> 0 OR longitude <> 0) THEN [radians(latitude), radians(longitude)]
+        END AS place
+    FROM airports
+), carriers AS (
+    SELECT DISTINCT airline_id, nullif(airline_name, '') AS airline_name FROM airlines
+), routes AS (
+    SELECT route.*, airline_name, a.name AS source_name, a.land AS source_country,
+        b.name AS dest_name, b.land AS dest_country,
+        CASE WHEN a.place IS NOT NULL AND b.place IS NOT NULL THEN 2 * 6371 * asin(least(1, sqrt(
+            sin((b.place[1] - a.place[1]) / 2) ^ 2
+            + cos(a.place[1]) * cos(b.place[1]) * sin((b.place[2] - a.place[2]) / 2) ^ 2)))
+        END AS distance_km,
+        a.land <> b.land AS is_international
+    FROM (SELECT DISTINCT airline_id, source_airport_id, dest_airport_id FROM flight_routes) route
+    LEFT JOIN carriers USING (airline_id)
+    LEFT JOIN places a ON a.airport_id = source_airport_id
+    LEFT JOIN places b ON b.airport_id = dest_airport_id
+    WHERE source_airport_id <> dest_airport_id
+), flown AS (FROM routes WHERE airline_id IS NOT NULL)"""
+
+FLIGHT_ROUTE_FACTS = f"{_ROUTES} FROM flown"
+
+AIRLINE_NETWORK_PROFILES = f"""{_ROUTES}, rivalled AS (
+    SELECT *, count(*) OVER (PARTITION BY source_airport_id, dest_airport_id) AS rivals,
+        count(*) OVER (PARTITION BY airline_id, source_airport_id) AS departures
+    FROM flown
+)
+SELECT airline_id, airline_name, count(*) AS routes,
+    count(*) FILTER (rivals = 1) AS exclusive_routes,
+    len(list_distinct(flatten(list([source_airport_id, dest_airport_id])))) AS airports,
+    len(list_distinct(flatten(list([source_country, dest_country])))) AS countries,
+    first(source_airport_id ORDER BY departures DESC, source_airport_id) AS hub_id,
+    first(source_name ORDER BY departures DESC, source_airport_id) AS hub_name,
+    max(departures) / count(*) AS hub_share
+FROM rivalled GROUP BY airline_id, airline_name
+"""
+
+AIRPORT_PROFILES = f"""{_ROUTES}, longest AS (
+    SELECT source_airport_id AS airport_id, max(distance_km) AS longest_leg_km
+    FROM routes GROUP BY 1
+), main AS (
+    SELECT source_airport_id AS airport_id, airline_id, airline_name FROM flown GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (
+        PARTITION BY source_airport_id ORDER BY count(*) DESC, airline_id) = 1
+)
+SELECT airport_id, name AS airport_name, land AS country, out_degree, in_degree, longest_leg_km,
+    airline_id AS main_airline_id, airline_name AS main_airline_name, component_id
+FROM ({AIRPORT_DEGREES}) JOIN ({AIRPORT_COMPONENTS}) USING (airport_id)
+LEFT JOIN places USING (airport_id) LEFT JOIN longest USING (airport_id)
+LEFT JOIN main USING (airport_id)
+"""

@@ -7,7 +7,7 @@ from tierlake.bikes import feeds, stations
 from tierlake.bikes.feeds import INFORMATION_FEED, POLLS, STATUS_FEED
 from tierlake.functions.times import utc_clock
 from tierlake.plans.execution import run_together
-from tierlake.sources.files import find_input
+from tierlake.sources.files import exists, find_input
 from tierlake.sources.layers import Lake
 
 
@@ -30,12 +30,23 @@ def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return polls_of(STATUS_FEED).unionByName(polls_of(INFORMATION_FEED))
 
 
+def read_polls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The input ``bike_feeds``, with a JSON line per poll; without it, the saved documents.
+
+    A line that is not a poll fails the job, as it is the collector's fault and not a network's.
+    """
+    if not exists(spark, f"{input_dir}/{POLLS.name}"):
+        return read_documents(spark, input_dir)
+    return spark.read.schema(POLLS.schema).json(f"{input_dir}/{POLLS.name}", mode="FAILFAST")
+
+
 def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Flatten saved feed documents and publish each station's use; return the audit of the polls.
+    """Flatten collected polls and publish each station's use; return the totals per hour.
 
-    Documents without a readable station list go into quarantine.
+    Documents without a readable station list go into quarantine, and the report ``polls`` says how
+    many had which outcome.
     """
-    polls = lake.land(POLLS.name, read_documents(lake.spark, input_dir))
+    polls = lake.land(POLLS.name, read_polls(lake.spark, input_dir))
     stored = run_together(
         lake.spark,
         {
@@ -48,9 +59,13 @@ def run(input_dir: str, lake: Lake) -> DataFrame:
     published = lake.publish_all(
         {
             "bike_feed_audit": (stored["audit"], ["feed", "outcome"]),
+            "bike_hourly_totals": (stations.hourly_totals(reports, directory), ["hour_start"]),
+            "bike_station_directory": (directory, ["station_id"]),
             "bike_station_occupancy": (stations.occupancy(reports, directory), ["station_id"]),
             "bike_station_turnover": (stations.turnover(reports), ["station_id"]),
             "bike_station_downtime": (stations.downtime(reports), ["station_id"]),
         }
     )
-    return published["bike_feed_audit"]
+    outcomes = published["bike_feed_audit"].groupBy("outcome").sum("polls")
+    lake.report("polls", dict(outcomes.collect()))
+    return published["bike_hourly_totals"]

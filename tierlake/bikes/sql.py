@@ -77,3 +77,16 @@ SELECT station_id, max(last_reported) - min(last_reported) AS observed_seconds,
     coalesce(sum(gap) FILTER (bikes = 0 AND docks = 0), 0)::bigint AS out_of_service_seconds
 FROM steps GROUP BY station_id
 """
+
+BIKE_HOURLY_TOTALS = f"""{BIKE_VIEWS}, station_hours AS (
+    SELECT last_reported // 3600 * 3600 AS hour_start, station_id, count(*) AS seen,
+        first(bikes ORDER BY last_reported DESC, bikes DESC) AS closing
+    FROM reports GROUP BY 1, 2
+)
+SELECT hour_start, sum(seen)::bigint AS reports, count(*) AS stations,
+    count(*) - count(directory.station_id) AS undescribed_stations,
+    sum(closing)::bigint AS closing_bikes,
+    coalesce(sum(capacity) FILTER (capacity > 0), 0)::bigint AS capacity
+FROM station_hours LEFT JOIN directory ON directory.station_id = station_hours.station_id
+GROUP BY hour_start
+"""

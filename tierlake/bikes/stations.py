@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.numeric import sum_or_zero
+from tierlake.functions.times import SECONDS_PER_HOUR
+from tierlake.operators.joins import lookup
 from tierlake.operators.sequences import along_groups
 
 
@@ -61,6 +63,26 @@ def downtime(reports: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(reports: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per hour, over the stations that reported: their last counts of bikes and their capacity."""
+    hour_start = F.col("last_reported") - F.col("last_reported") % SECONDS_PER_HOUR
+    station_hours = reports.groupBy(hour_start.alias("hour_start"), "station_id").agg(
+        F.count("*").alias("reports"), F.max(F.struct("last_reported", "bikes")).alias("last")
+    )
+    described = directory.select("station_id", F.greatest("capacity", F.lit(0)).alias("capacity"))
+    return (
+        lookup(station_hours, described, ["station_id"])
+        .groupBy("hour_start")
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.count("*").alias("stations"),
+            F.count_if(F.col("capacity").isNull()).alias("undescribed_stations"),
+            F.sum("last.bikes").alias("closing_bikes"),
+            sum_or_zero("capacity").alias("capacity"),
+        )
+    )
+
+
 def _with_previous(reports: DataFrame) -> DataFrame:
     order = ["last_reported", "bikes", "docks"]
     previous = {f"previous_{name}": F.col(name) for name in order}

@@ -24,15 +24,18 @@ from tierlake.drives import queries as drive_queries
 from tierlake.films import incremental as film_updates
 from tierlake.films import job as film_job
 from tierlake.films import queries as film_queries
+from tierlake.property_sales import intake as property_intake
 from tierlake.property_sales import job as property_job
 from tierlake.property_sales import queries as property_queries
 from tierlake.session import create_session
 from tierlake.sources.delimited import well_formed
 from tierlake.sources.files import find_input
 from tierlake.sources.layers import Lake
+from tierlake.sources.shapes import WrongShape
 from tierlake.sources.tables import read_parquet
 from tierlake.streaming.file_stream import FileStream
 from tierlake.taxi import incremental as taxi_updates
+from tierlake.taxi import intake as taxi_intake
 from tierlake.taxi import job as taxi_job
 from tierlake.taxi import queries as taxi_queries
 
@@ -77,6 +80,8 @@ JOBS = {
     "bikes": bike_job.run,
     "drives": drive_job.run,
     "airports": airport_job.run,
+    "taxi-intake": taxi_intake.take_in,
+    "property-intake": property_intake.take_in,
     "merge-ratings": _merge_ratings,
     "append-trips": _append_trips,
 }
@@ -129,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except KeyboardInterrupt:
         logger.warning("interrupted")
         return INTERRUPTED
-    except FileNotFoundError as error:
+    except (FileNotFoundError, WrongShape) as error:
         logger.error("%s", error)
         return FAILED
     except Exception:

@@ -7,10 +7,12 @@ from tierlake.drives import health, reliability
 from tierlake.drives.cleaning import READINGS, drive_days, reading_rules
 from tierlake.functions.times import month_start
 from tierlake.operators.cleaning import removal_summary, valid_rows
-from tierlake.sources.delimited import csv_rules, read_csv
+from tierlake.sources.delimited import CsvDialect, csv_rules, read_csv
 from tierlake.sources.files import find_input
 from tierlake.sources.layers import Lake
 
+SNAPSHOT_CSV = CsvDialect(multiline=True, keeps_empty_text=True)
+
 
 def load_days(input_dir: str, lake: Lake) -> DataFrame:
     """Load the CSV input ``drive_days`` into the silver layer, partitioned by month.
@@ -18,7 +20,7 @@ def load_days(input_dir: str, lake: Lake) -> DataFrame:
     The report ``cleaning`` says how many readings were removed for which reason.
     """
     path = find_input(lake.spark, input_dir, READINGS.name)
-    landed = lake.land(READINGS.name, read_csv(lake.spark, path, READINGS.schema))
+    landed = lake.land(READINGS.name, read_csv(lake.spark, path, READINGS.schema, SNAPSHOT_CSV))
     rules = {**csv_rules(), **reading_rules()}
     days = drive_days(valid_rows(landed, rules))
     dated = days.withColumn("snapshot_month", month_start(F.col("snapshot_date")))
@@ -28,10 +30,11 @@ def load_days(input_dir: str, lake: Lake) -> DataFrame:
 
 
 def run(input_dir: str, lake: Lake) -> DataFrame:
-    """Clean daily drive readings and publish failure rates and health; return the model rates."""
+    """Clean daily readings and publish failure rates and health; return the fleet by month."""
     days = load_days(input_dir, lake)
     published = lake.publish_all(
         {
+            "drive_monthly_fleet": (reliability.monthly_fleet(days), ["month_start"]),
             "drive_failure_rate_by_model": (reliability.by_model(days), ["drive_model"]),
             "drive_failure_rate_by_wear": (
                 reliability.by_wear(days),
@@ -51,4 +54,4 @@ def run(input_dir: str, lake: Lake) -> DataFrame:
             ),
         }
     )
-    return published["drive_failure_rate_by_model"]
+    return published["drive_monthly_fleet"]

@@ -1,8 +1,10 @@
 """Disk drive questions answered straight from a folder with the raw table ``drive_days``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.drives import health, reliability
+from tierlake.drives import early_warning, health, reliability
 from tierlake.drives.cleaning import READINGS, drive_days
 
 
@@ -29,3 +31,10 @@ def drive_health_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drive_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drive's temperatures as a monthly series."""
     return health.monthly_temperatures(READINGS.read(spark, data_dir))
+
+
+def drive_failure_early_warning(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Each drive's daily risk of failing within two weeks, learned from the earlier months."""
+    return early_warning.score_from(READINGS.read(spark, data_dir), first_day)

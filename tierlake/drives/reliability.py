@@ -58,6 +58,23 @@ def quarterly_trend(readings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fleet(drive_days: DataFrame) -> DataFrame:
+    """Per month: drive-days, failures, drives, and the drives with reallocated sectors."""
+    month = month_start(F.col("snapshot_date")).alias("month_start")
+    per_drive = drive_days.groupBy(month, "serial_number").agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("failure") == 1).alias("failures"),
+        F.bool_or(F.col("reallocated_sectors") > 0).alias("is_worn"),
+    )
+    return per_drive.groupBy("month_start").agg(
+        F.sum("days").alias("observed_days"),
+        F.sum("failures").alias("failures"),
+        F.count("*").alias("drives"),
+        F.count_if("is_worn").alias("worn_drives"),
+        _annual_pct(F.sum("failures"), F.sum("days")).alias("annual_rate_pct"),
+    )
+
+
 def _drive_months(readings: DataFrame) -> DataFrame:
     """Per drive and month, the days on which it was read and on which it failed, as bit sets.
 

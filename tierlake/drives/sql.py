@@ -63,3 +63,16 @@ SELECT service_years, has_reallocated, count(*) AS observed_days,
     count(*) FILTER (failed) AS failures, 36500 * failures / observed_days AS annual_rate_pct
 FROM days GROUP BY service_years, has_reallocated
 """
+
+DRIVE_MONTHLY_FLEET = """
+WITH days AS (
+    SELECT serial_number, snapshot_date, bool_or(failure = 1) AS failed,
+        max(reallocated_sectors) > 0 AS worn
+    FROM drive_days GROUP BY drive_model, serial_number, snapshot_date
+)
+SELECT date_trunc('month', snapshot_date)::date AS month_start, count(*) AS observed_days,
+    count(*) FILTER (failed) AS failures, count(DISTINCT serial_number) AS drives,
+    count(DISTINCT serial_number) FILTER (worn) AS worn_drives,
+    36500 * failures / observed_days AS annual_rate_pct
+FROM days GROUP BY 1
+"""

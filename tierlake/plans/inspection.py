@@ -1,12 +1,17 @@
-"""What Spark expects of a DataFrame before running it."""
+"""What Spark expects of a DataFrame before running it, and what it then reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tierlake.session import configured
 
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of the files to read.
 
-    Filters and aggregates do not lower it and joins multiply it, so it errs on the large side.
+    Filters and aggregates do not lower it and joins multiply it. Files count compressed, as they do
+    for Spark's own broadcasts; ``spark.sql.sources.fileCompressionFactor`` allows for that.
     """
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -30,3 +35,21 @@ def bytes_to_read(df: DataFrame) -> int:
         for scan in scans
         if scan.getClass().getSimpleName() == "FileSourceScanExec"
     )
+
+
+def collect_measured(df: DataFrame) -> tuple[list[Row], int, int]:
+    """A small result, and the rows and bytes that its tasks report to have read from files."""
+    context, tag = df.sparkSession.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        # Vectored reads run on other threads, whose bytes no task accounts for.
+        with configured(df.sparkSession, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            result = df.collect()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    stages = [scheduler.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
+    return result, sum(s.inputRecords() for s in stages), sum(s.inputBytes() for s in stages)

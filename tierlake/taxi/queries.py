@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.plans.lineage import materialize
 from tierlake.sources.layers import Lake
-from tierlake.taxi import analyses, fares, speed
+from tierlake.taxi import analyses, fares, pushdown, speed
 from tierlake.taxi.cleaning import TRIP_DESCRIPTION, TRIPS, ZONES, rule_audit, valid_trips
 
 
@@ -69,3 +69,10 @@ def taxi_fare_model(
 def taxi_speed_three_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed by hour from a built-in expression, a row function and a batch function."""
     return speed.compare_variants(_trips(spark, data_dir), Lake.scratch(spark))
+
+
+def taxi_pushdown_report(
+    spark: SparkSession, data_dir: str, month: date = date(2025, 3, 1), high_fare: int = 100
+) -> DataFrame:
+    """The rows and bytes that a stored layer gives up under a month filter and a fare filter."""
+    return pushdown.measure_filters(_trips(spark, data_dir), Lake.scratch(spark), month, high_fare)
