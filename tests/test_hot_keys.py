@@ -92,3 +92,9 @@ def test_exact_quantiles_equal_those_of_whole_groups(facts):
 
 def test_heavy_hitters_are_counted_exactly(facts):
     assert rows(heavy_hitters(facts, "key", 0.01)) == [(HOT_KEY, ROWS // 3, 2 * ROWS // 3)]
+
+
+def test_heavy_hitters_are_close_among_more_values_than_the_sketch_holds(spark):
+    values = spark.range(200_000).selectExpr("if(id % 100 = 0, -1, id) AS key")
+    [(key, estimate, total)] = heavy_hitters(values, "key", 0.01).collect()
+    assert (key, total) == (-1, 200_000) and 2_000 <= estimate < 2_200

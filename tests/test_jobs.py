@@ -44,7 +44,8 @@ def export_csv(data_dir: str, name: str, inputs: Path, separator=",", encoding="
     with open(inputs / f"{name}.csv", "w", newline="", encoding=encoding, errors="replace") as file:
         writer = csv.DictWriter(file, table.column_names, delimiter=separator)
         writer.writeheader()
-        writer.writerows(table.to_pylist())
+        for row in table.to_pylist():
+            writer.writerow({key: value if value == value else "NaN" for key, value in row.items()})
 
 
 def assert_published_match(lake, sql_module, data_dir: str, *names: str) -> None:

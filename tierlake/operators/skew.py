@@ -1,5 +1,6 @@
 """Finding the keys on which rows concentrate, and spreading them out."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -107,16 +108,11 @@ def skew_profile(df: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """The non-null values that hold at least a share of the rows, with ``rows`` and ``total_rows``.
 
-    A frequent-items summary names at most ``2 / share`` candidates and misses no heavy value. A
-    second scan counts only these, so nothing is shuffled per distinct value.
+    One scan fills a frequent-items sketch per task, so nothing is shuffled per distinct value. It
+    misses no heavy value, and overstates ``rows`` by less than a tenth of the share.
     """
-    values = df.select(key).where(F.col(key).isNotNull())
-    candidates = values.freqItems([key], share / 2).first()[0]
-    candidate = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
-    counts = values.groupBy(candidate).agg(F.count("*").alias("rows"))
-    totals = counts.agg(
-        F.collect_list(F.struct(key, "rows")).alias("counts"), F.sum("rows").alias("total_rows")
-    )
-    return totals.select(F.inline("counts"), "total_rows").where(
-        F.col(key).isNotNull() & (F.col("rows") / F.col("total_rows") >= share)
-    )
+    tracked = math.ceil(50 / share)
+    leaders = F.expr(f"approx_top_k({key}, {math.ceil(2 / share)}, {tracked})").alias("leaders")
+    sketch = df.where(F.col(key).isNotNull()).agg(leaders, F.count("*").alias("total_rows"))
+    counts = sketch.select(F.inline("leaders"), "total_rows").toDF(key, "rows", "total_rows")
+    return counts.where(F.col("rows") / F.col("total_rows") >= share)
