@@ -111,7 +111,7 @@ class JaccardJoin:
             .agg(
                 F.count("*").alias("size"),
                 F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-                F.ceil(blocks).alias("blocks"),
+                F.least(F.ceil(blocks), F.count("*")).alias("blocks"),
             )
             .where("size > 1")
             .groupBy("size", "members", "blocks")
