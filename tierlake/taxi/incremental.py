@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.numeric import clip
 from tierlake.functions.times import hour_start, month_start
 from tierlake.sources.files import exists
 from tierlake.sources.keyed_table import accumulate
@@ -95,7 +96,10 @@ def stream_hourly_revenue(source: FileStream, zones: DataFrame, lake: Lake) -> D
 
     A trip counts in its own hour however late it comes, and once however often.
     """
-    period = F.unix_date(F.col("pickup_at").cast("date"))
+    # Repeats share both their file and their pickup day. A file's late trips make one period, so
+    # that a few of them do not open the days of earlier months.
+    day = clip(F.datediff(F.col("pickup_at").cast("date"), "file_month"), -1, 31)
+    period = 100 * F.unix_date("file_month") + day
     counted = Archive(lake.spark, f"{lake.root}/archive/counted_trips", TRIPS.schema, period)
     hourly = lake.keyed_table(
         "hourly_revenue",
