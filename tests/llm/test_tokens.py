@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, rows
 from tierlake.llm import packing, token_files
 from tierlake.llm.simple8b import BLOCK, CodedIds, Packed
 from tierlake.llm.token_counts import count_tokens
-from tierlake.llm.tokenizing import Vocabulary, encode_documents
+from tierlake.llm.tokenizing import DocumentEncoder, Vocabulary
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -37,11 +37,14 @@ def decoded(ids: bytes) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES, PIECES])
-def test_batches_are_encoded_like_single_texts(name):
+def test_batches_are_encoded_like_single_texts(spark, monkeypatch, name):
+    monkeypatch.setattr("tierlake.llm.tokenizing._REMEMBERED_IDS", 5_000)
     random, alphabet = Random(1), sorted(set("".join(ODD_TEXTS[1:]))) + [" ", ".", ","] * 6
     texts = ODD_TEXTS[1:] + ["".join(random.choices(alphabet, k=40)) for _ in range(500)]
-    batches = [pa.record_batch({"text": some}) for some in (texts[:2], texts[2:])]
-    encoded = encode_documents(batches, Vocabulary.read(name), end_id=7)
+    cuts = [2, 50, 509, 512, 514]
+    texts += [prose(900, seed) for seed in range(5)] + texts
+    batches = [pa.record_batch({"text": some}) for some in np.split(np.array(texts, object), cuts)]
+    encoded = DocumentEncoder(spark, Vocabulary.read(name), end_id=7)(batches)
     found = [list(own) for _, ids, offsets in encoded for own in np.split(ids, offsets[1:-1])]
     assert found == [[*ids, 7] for ids in library_ids(name, texts)]
 
@@ -136,7 +139,8 @@ def test_any_range_of_any_ids_is_decoded(stretches, random):
 
 def test_words_are_laid_out_as_published():
     packed = Packed.of(np.array([0] * 240 + [1, 2, 2**14, 4, 2**31], "<u4"))
-    assert list(packed.words) == [0, 12 << 60 | 4 << 45 | 2**14 << 30 | 2 << 15 | 1, 15 << 60 | 2**31]
+    four_of_15_bits = 12 << 60 | 4 << 45 | 2**14 << 30 | 2 << 15 | 1
+    assert list(packed.words) == [0, four_of_15_bits, 15 << 60 | 2**31]
 
 
 def test_rare_large_ids_are_escaped_instead_of_widening_their_words():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import as_binary, offsets_of, owners, ranges
 from tierlake.llm.corpus import stored, texts_of
-from tierlake.llm.tokenizing import Vocabulary, encode_documents
+from tierlake.llm.tokenizing import DocumentEncoder, Vocabulary
 from tierlake.operators.sequences import along_groups
 from tierlake.sources.tables import table_of
 
@@ -32,9 +32,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: i
     little-endian 32-bit numbers, and the document's length ``doc_tokens``. A null or empty text is
     one piece with just the end id. Repeated rows and rows without an id are documents like others.
     """
+    encode = DocumentEncoder(docs.sparkSession, vocabulary, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, offsets in encode_documents(batches, vocabulary, end_id):
+        for rows, ids, offsets in encode(batches):
             doc_tokens = np.diff(offsets)
             pieces = -(-doc_tokens // capacity)
             doc, start = owners(offsets_of(pieces)), ranges(0, pieces) * capacity

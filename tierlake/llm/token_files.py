@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tierlake.llm.arrays import as_binary, offsets_of, stretches
 from tierlake.llm.corpus import stored, texts_of
 from tierlake.llm.simple8b import CodedIds, Packed
-from tierlake.llm.tokenizing import Encoded, Vocabulary, encode_documents
+from tierlake.llm.tokenizing import DocumentEncoder, Encoded, Vocabulary
 from tierlake.operators.sequences import along_groups
 from tierlake.session import shuffle_partitions
 from tierlake.sources.files import absolute, exists
@@ -77,14 +77,13 @@ def write_token_files(
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    address = _address(spark, folder)
+    address, encode = _address(spark, folder), DocumentEncoder(spark, vocabulary, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(address)
         file_system.create_dir(path)
         task = TaskContext.get().partitionId()
-        encoded = encode_documents(batches, vocabulary, end_id)
-        for number, shard in enumerate(_shards(encoded, shard_tokens)):
+        for number, shard in enumerate(_shards(encode(batches), shard_tokens)):
             name = f"shard-{task:07d}-{number:06d}-{uuid.uuid4().hex}.s8b"
             with file_system.open_output_stream(f"{path}/{name}") as file:
                 n_bytes = file.write(shard.to_bytes())
@@ -98,10 +97,10 @@ def write_token_files(
         .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, "file string, n_docs bigint, n_tokens bigint, n_bytes bigint")
+        .withColumn("folder", F.lit(folder))
     )
     n_tokens = F.col("n_tokens")
-    corpus = shards.withColumn("corpus", F.lit(0))
-    summed = along_groups(corpus, ["corpus"], ["file"], running={"stop": n_tokens})
+    summed = along_groups(shards, ["folder"], ["file"], running={"stop": n_tokens})
     manifest = summed.select(*shards.columns, (F.col("stop") - n_tokens).alias("start"))
     manifest.write.parquet(f"{folder}/manifest")
     return read_parquet(spark, MANIFEST_SCHEMA, f"{folder}/manifest")

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tierlake.llm.arrays import offsets_of, portions, ranges
 from tierlake.llm.words import Words
@@ -18,7 +19,8 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # Words of every kind of character, on which a tokenizer shows whether white space matters to it.
 _PROBE_WORDS = ("the", "Word", "it's", "'s", "42", "x.", "(?!", "\u0301e", "ΟΔΟΣ", "語")
 _SEPARATOR = "~"
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 256
+_REMEMBERED_IDS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,23 @@ Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 """Rows, the ids of all their texts as little-endian 32-bit numbers, and each text's offset."""
 
 
-def encode_documents(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
-) -> Iterator[Encoded]:
-    """Encode the ``text`` of a task's rows, in their order, each followed by ``end_id``."""
-    tokenizer = vocabulary.load()
-    for batch in filter(len, batches):
-        for rows, ids, offsets in tokenizer.encode_batch(batch):
-            yield rows, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+class DocumentEncoder:
+    """Encodes the ``text`` of a task's rows, in their order, each followed by ``end_id``."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, end_id: int) -> None:
+        self._vocabulary, self._end_id = vocabulary, end_id
+        # Each Python worker keeps its copy of a broadcast from one task of a stage to the next, so
+        # this is where its tokenizer stays, with the words that it has encoded.
+        self._per_worker = spark.sparkContext.broadcast([])
+
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        loaded = self._per_worker.value
+        if not loaded:
+            loaded.append(self._vocabulary.load())
+        for batch in filter(len, batches):
+            for rows, ids, offsets in loaded[0].encode_batch(batch):
+                ended = np.insert(ids, offsets[1:], self._end_id)
+                yield rows, ended, offsets + np.arange(len(offsets))
 
 
 class _Tokenizer:
@@ -100,6 +111,8 @@ class _JsonTokenizer(_Tokenizer):
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder()
         self._added = [token.content for token in added.values()]
+        self._by_word = self._ignores_white_space()
+        self._known = pa.array([], pa.string()), *_flattened([])
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -112,19 +125,27 @@ class _JsonTokenizer(_Tokenizer):
         return f"normal {self._tokenizer.normalizer.normalize_str(text)}"
 
     def encode_batch(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
-        """Where white space only separates words, each distinct word is encoded just once."""
-        if not self._ignores_white_space():
+        """Where white space only separates words, only words not seen before are encoded.
+
+        The words seen first, among them all frequent ones, are remembered up to a bounded size.
+        """
+        if not self._by_word:
             yield from super().encode_batch(batch)
             return
-        parts, strings = [], []
+        known, *encoded = self._known
+        parts, strings = [], [known]
         for rows in portions([batch]):
             words = Words(rows["text"])
             parts.append((rows, words.offsets))
             strings.append(words.strings())
-        numbered = pa.chunked_array(strings).dictionary_encode().combine_chunks()
-        strings.clear()
-        ids, lengths = self._encode_words(numbered.dictionary)
-        firsts, remaining = offsets_of(lengths), numbered.indices.to_numpy()
+        chunks = pa.chunked_array(strings).dictionary_encode().chunks or [known.dictionary_encode()]
+        distinct = chunks[0].dictionary
+        remaining = np.concatenate([chunk.indices.to_numpy() for chunk in chunks])[len(known) :]
+        del strings, chunks
+        ids, lengths = map(np.concatenate, zip(encoded, self._encode_words(distinct[len(known) :])))
+        firsts = offsets_of(lengths)
+        kept = np.searchsorted(firsts, _REMEMBERED_IDS, side="right") - 1
+        self._known = distinct[:kept], ids[: firsts[kept]], lengths[:kept]
         for rows, offsets in parts:
             word, remaining = remaining[: offsets[-1]], remaining[offsets[-1] :]
             counts = lengths.take(word)
