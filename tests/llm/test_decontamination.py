@@ -43,6 +43,7 @@ def test_consistent_matches_contaminate_and_others_do_not(spark, benchmark):
         (ORIGINAL.upper().replace(" ", "!! "), verbatim),
         (ORIGINAL.lower(), verbatim),
         (" ".join(prose(60, 5).split()[20:33]), verbatim),
+        (QUESTION("Ada", 3, "miles", "Ben", "Ada", 4, "miles"), verbatim),
         (f"{prose(9, 2)} {other} {prose(9, 3)}", changed),
         (f"{other} {QUESTION('Al', 'two', 'feet', 'Jo', 'Al', 'two', 'feet')}", changed),
         (QUESTION("Noor", 7, "km", "Li", "Li", 7, "km"), clean),

@@ -39,12 +39,13 @@ _SENTENCE_OPENERS = """
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8) -> DataFrame:
-    """Per ``doc_id`` and ``item_id`` with a consistent match, how much of the item it covers.
+    """Per ``doc_id`` and ``item_id`` with a match, how much of the item it covers.
 
     ``matched_tokens`` of the item's ``item_tokens`` lie in matching windows of ``window`` tokens,
     and ``reparameterised`` says that a slot has another value. A passage is consistent if each
-    value of the item has one counterpart throughout, and different names stay different.
-    Punctuation and spacing are ignored, as is putting a whole passage in upper or lower case.
+    value of the item has one counterpart throughout, and different names stay different. Of any
+    other passage only the unchanged windows count. Punctuation and spacing are ignored, as is
+    putting a whole passage in upper or lower case.
 
     Windows that are mostly slots prove nothing and are not looked for. Null and empty texts, and
     items shorter than a window or without an id, match nothing. Texts of any length are searched
@@ -72,17 +73,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8) ->
         .agg(
             _union(F.filter(slots, lambda slot: _is_slot(slot["shape"]))).alias("slots"),
             _union(places).alias("places"),
+            _union(F.when(F.col("values") == F.col("item_values"), places)).alias("unchanged"),
         )
     )
+    consistent = _is_consistent(F.col("slots"))
+    matched = F.when(consistent, F.col("places")).otherwise(F.col("unchanged"))
     changed = F.exists("slots", lambda slot: slot["item_values"] != slot["values"])
     return (
-        passages.where(_is_consistent(F.col("slots")))
-        .groupBy("doc_id", "item_id")
+        passages.groupBy("doc_id", "item_id")
         .agg(
-            F.size(_union(F.col("places"))).alias("matched_tokens"),
+            F.size(_union(matched)).alias("matched_tokens"),
             F.max("item_tokens").alias("item_tokens"),
-            F.bool_or(changed).alias("reparameterised"),
+            F.bool_or(consistent & changed).alias("reparameterised"),
         )
+        .where(F.col("matched_tokens") > 0)
     )
 
 
