@@ -19,6 +19,7 @@ from tierlake.llm import arrays
 from tierlake.llm.classes import local_leaders, merge_classes
 from tierlake.llm.corpus import one_row_per_id, stored, texts_of
 from tierlake.llm.lsh_forest import TREE_SHIFT, Forest, Tries
+from tierlake.llm.sieve import join_by_id
 from tierlake.llm.words import shingles
 from tierlake.operators.joins import lookup
 from tierlake.operators.skew import each_piece, piece_of
@@ -86,7 +87,7 @@ class JaccardJoin:
         """The row with the lowest id of each class, and all without an id, with all columns."""
         docs = one_row_per_id(docs)
         duplicates = stored(self.classes(docs).where("class_id < doc_id").select("doc_id"))
-        return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "anti")
+        return join_by_id(docs, duplicates, "anti")
 
     def _index(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Each document's digest, the original of each digest, and the texts sorted into tiles."""
@@ -118,10 +119,11 @@ class JaccardJoin:
             .agg(F.min("node").alias("node"))
             .select("node", "blocks")
         )
-        taken = stored(lookup(seats.drop("shingles"), shared, ["node"], "inner"))
+        # Both sides come straight from a shuffle, so adaptive execution splits a crowded node.
+        taken = stored(seats.drop("shingles").join(shared.hint("merge"), "node"))
         block = piece_of("blocks", "doc_id")
         tiles = (
-            texts.join(taken, "doc_id")
+            join_by_id(texts, taken)
             .select("*", each_piece("blocks").alias("other"))
             .select(
                 "node",
@@ -132,7 +134,7 @@ class JaccardJoin:
                 "copies",
                 "text",
             )
-            .repartition(shuffle_partitions(docs.sparkSession), *_TILE)
+            .repartitionByRange(shuffle_partitions(docs.sparkSession), *_TILE)
             .sortWithinPartitions(*_TILE, "doc_id")
         )
         return sketches.select("doc_id", "digest"), originals, tiles
