@@ -1,16 +1,20 @@
 """Storing each row of a stream exactly once, however late its repeats arrive."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierlake.operators.skew import piece_of
 from tierlake.plans.inspection import fits_broadcast
+from tierlake.session import shuffle_partitions
 from tierlake.sources.files import exists
 
 _UNDATED = -1
+_ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,15 +42,14 @@ class Archive:
         """Store those of a batch's distinct rows that no earlier batch brought, and return them."""
         dated = rows.withColumn("period", F.coalesce(self.period, F.lit(_UNDATED))).persist()
         try:
-            periods = dated.select("period").distinct().collect()
-            folders = [f"{self.path}/period={row.period}" for row in periods]
+            sizes = dict(dated.groupBy("period").count().collect())
+            folders = [f"{self.path}/period={period}" for period in sizes]
             if not folders:
                 return self._scan([]).select(*self._columns())
             seen = self._scan(folders).where(F.col("batch_id") < batch_id)
             (
-                self._unseen(dated, seen)
+                _by_file(self._unseen(dated, seen), sizes)
                 .withColumn("batch_id", F.lit(batch_id))
-                .hint("rebalance", "period")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("period", "batch_id")
@@ -75,3 +78,12 @@ class Archive:
         if present:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*present)
+
+
+def _by_file(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Deal rows out by period, a large one in pieces, so that all files are written in parallel."""
+    files = {period: math.ceil(size / _ROWS_PER_FILE) for period, size in sizes.items()}
+    split = (F.when(F.col("period") == period, n) for period, n in files.items() if n > 1)
+    piece = piece_of(F.coalesce(*split, F.lit(1)), *rows.columns)
+    tasks = min(sum(files.values()), shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, "period", piece)
