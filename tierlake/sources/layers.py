@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierlake.plans.execution import run_together, timed
-from tierlake.plans.lineage import scratch_folder
+from tierlake.plans.lineage import checkpoint, scratch_folder
 from tierlake.sources.delimited import write_csv
 from tierlake.sources.files import absolute, write_text
 from tierlake.sources.keyed_table import KeyedTable
@@ -85,16 +85,15 @@ class Lake:
         """
         arranged = df.repartition(1) if single_file else df
         sort = arranged.sortWithinPartitions if single_file else arranged.orderBy
-        ordered = (sort(*order) if order else arranged).persist()
-        steps = {
-            "parquet": partial(self._write, ordered, f"gold/parquet/{name}"),
-            "csv": partial(write_csv, ordered, f"{self.root}/gold/csv", name),
-            "preview": partial(ordered.take, PREVIEW_ROWS),
-        }
-        try:
-            outputs = run_together(self.spark, steps)
-        finally:
-            ordered.unpersist()
+        ordered = checkpoint(sort(*order) if order else arranged)
+        outputs = run_together(
+            self.spark,
+            {
+                "parquet": partial(self._write, ordered, f"gold/parquet/{name}"),
+                "csv": partial(write_csv, ordered, f"{self.root}/gold/csv", name),
+                "preview": partial(ordered.take, PREVIEW_ROWS),
+            },
+        )
         lines = [df.columns, *([str(value)[:40] for value in row] for row in outputs["preview"])]
         logger.info("published %s\n%s", name, "\n".join(" | ".join(line) for line in lines))
         return outputs["parquet"]
