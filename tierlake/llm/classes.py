@@ -30,7 +30,7 @@ def merge_classes(links: DataFrame) -> DataFrame:
     while True:
         lowest = stored(links.groupBy("doc_id").agg(F.min("leader").alias("lowest")))
         own = lookup(links, lowest, ["doc_id"], "inner")
-        both = own.join(lowest.toDF("leader", "onward"), "leader", "left")
+        both = lookup(own, lowest.toDF("leader", "onward"), ["leader"])
         is_lowest = F.col("leader") == F.col("lowest")
         near = F.when(is_lowest, F.col("doc_id")).otherwise(F.col("lowest"))
         far = F.coalesce("onward", "leader")

@@ -19,6 +19,7 @@ from tierlake.llm import arrays
 from tierlake.llm.classes import local_leaders, merge_classes
 from tierlake.llm.corpus import one_row_per_id, stored, texts_of
 from tierlake.llm.lsh_forest import TREE_SHIFT, Forest, Tries
+from tierlake.llm.salting import HashSalting
 from tierlake.llm.sieve import join_by_id
 from tierlake.llm.words import shingles
 from tierlake.operators.joins import lookup
@@ -106,21 +107,19 @@ class JaccardJoin:
         )
         seats = originals.select("doc_id", "copies", "shingles", F.explode("nodes").alias("node"))
         blocks = F.greatest(F.count("*") / self.block_docs, F.sum("shingles") / self.block_shingles)
-        # Of the nodes with the same members, the one in the first tree settles all their pairs.
         shared = stored(
             seats.groupBy("node")
             .agg(
-                F.count("*").alias("size"),
+                F.count("*").alias("rows"),
                 F.bit_xor(F.xxhash64("doc_id")).alias("members"),
                 F.least(F.ceil(blocks), F.count("*")).alias("blocks"),
             )
-            .where("size > 1")
-            .groupBy("size", "members", "blocks")
-            .agg(F.min("node").alias("node"))
-            .select("node", "blocks")
+            .where("rows > 1")
         )
-        # Both sides come straight from a shuffle, so adaptive execution splits a crowded node.
-        taken = stored(seats.drop("shingles").join(shared.hint("merge"), "node"))
+        # Of the nodes with the same members, the one in the first tree settles all their pairs.
+        searched = shared.groupBy("rows", "members", "blocks").agg(F.min("node").alias("node"))
+        crowds = HashSalting(shared, "node")
+        taken = stored(crowds.join(seats.drop("shingles"), searched.select("node", "blocks")))
         block = piece_of("blocks", "doc_id")
         tiles = (
             join_by_id(texts, taken)

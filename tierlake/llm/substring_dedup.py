@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tierlake.llm import arrays
 from tierlake.llm import compact_windows as windows
 from tierlake.llm.corpus import one_row_per_id, stored, texts_of, whole_text
+from tierlake.llm.salting import HashSalting
 from tierlake.llm.sieve import join_by_id
 from tierlake.llm.words import Words, shingles
 from tierlake.operators.joins import lookup
@@ -241,13 +242,12 @@ class SubstringDedup:
 def _recurring(placed: DataFrame) -> DataFrame:
     """The rows whose ``key`` recurs, with the ``source_id`` and ``source_place`` of its first.
 
-    Each task aggregates its own rows of a hot key, and adaptive execution splits it in the join,
-    both sides of which come straight from a shuffle.
+    Each task aggregates its own rows of a hot key, and their count then salts it for the join.
     """
     first = F.struct(F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
     firsts = placed.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("rows"))
-    repeated = stored(firsts.where("rows > 1").select("key", "first.*"))
-    return placed.join(repeated.hint("merge"), "key").drop("key")
+    repeated = stored(firsts.where("rows > 1").select("key", "rows", "first.*"))
+    return HashSalting(repeated, "key").join(placed, repeated.drop("rows")).drop("key")
 
 
 def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
