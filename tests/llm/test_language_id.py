@@ -71,6 +71,16 @@ def test_odd_rows_get_a_language_or_und_and_foreign_text_is_rejected(spark, mode
     assert by_id[-7].lang_pred == "aa" and by_id[-7].score > 0.99
 
 
+def test_models_from_little_text_do_not_reject_unseen_texts_of_their_language(spark, labelled):
+    unseen = documents(spark, [(n, prose(60, n)) for n in range(100, 300)])
+    trained = language_id.train_language_models(labelled)
+    rejected, rejected_if_calibrated_on_own_texts = (
+        language_id.identify_languages(unseen, models).where("rejected").count()
+        for models in (trained, language_id.calibrate(trained, labelled))
+    )
+    assert rejected <= 1 and rejected_if_calibrated_on_own_texts > 50
+
+
 def test_of_equal_languages_the_first_wins(spark, models):
     twins = language_id.LanguageModels(["x", "y"], models.shares[:1] * 2, models.backoffs[:1] * 2)
     found = language_id.identify_languages(documents(spark, [(1, "bake")]), twins)
@@ -88,4 +98,4 @@ def test_without_rows_nothing_is_learned_or_predicted(spark, models):
 def test_held_out_documents_get_their_language(spark, sample_tables):
     predicted = queries.predicted_languages(spark, sample_tables).where("held_out")
     held_out = predicted.join(DOCUMENTS.read(spark, sample_tables), "doc_id").toPandas()
-    assert (held_out.lang_pred == held_out.lang).mean() > 0.98 and held_out.rejected.mean() < 0.05
+    assert (held_out.lang_pred == held_out.lang).mean() > 0.98 and held_out.rejected.mean() < 0.02

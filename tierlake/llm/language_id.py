@@ -10,11 +10,12 @@ thus shortens its history, and masking off the top leaves its context.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import mix, numbered, offsets_of, per_list, portions
@@ -78,72 +79,45 @@ class LanguageModels:
 
 
 def train_language_models(
-    labelled: DataFrame, discount: float = 0.75, max_grams: int = 2_000_000
+    labelled: DataFrame,
+    discount: float = 0.75,
+    max_grams: int = 2_000_000,
+    false_rejections: float = 0.005,
 ) -> LanguageModels:
-    """Learn a model for each ``lang`` from all its texts. Rows without a language teach nothing.
+    """Learn a calibrated model for each ``lang`` from all its texts.
 
-    The models go to every executor, so together they store at most ``max_grams`` n-grams: those
-    with the largest share in their language. What others would get goes to the shorter n-grams, so
-    the probabilities still add up to 1.
+    Rows without a language teach nothing. The models go to every executor, so together they store
+    at most ``max_grams`` n-grams: those with the largest share in their language. What others would
+    get goes to the shorter n-grams, so the probabilities still add up to 1.
+
+    A model knows its own texts too well. For the calibration, every text is therefore scored by
+    models of the other half of the texts, which holds none of its exact copies.
     """
-    count, order = F.col("count"), F.col("order")
-    longest = stored(
-        _labelled_texts(labelled)
-        .mapInArrow(_count_grams, "lang string, gram bigint, count bigint")
-        .groupBy("lang", "gram")
-        .agg(F.sum(count).alias("count"))
+    half = F.col("half")
+    texts = _labelled_texts(labelled).withColumn("half", F.xxhash64("text") > 0)
+    counts = stored(
+        texts.mapInArrow(_count_grams, "lang string, half boolean, gram bigint, count bigint")
+        .groupBy("lang", half, "gram")
+        .agg(F.sum("count").alias("count"))
     )
-    # A shorter n-gram counts once for each character that it was seen after.
-    shorter = (
-        longest.select("lang", "gram", F.explode(F.lit(list(range(1, ORDER)))).alias("order"))
-        .withColumn("gram", F.expr(f"gram >>> {_BITS} * ({ORDER - 1} - order)"))
-        .groupBy("lang", order, F.shiftrightunsigned("gram", _BITS).alias("suffix"))
-        .agg(F.count_distinct("gram").alias("count"))
-        .withColumnRenamed("suffix", "gram")
-    )
-    grams = stored(shorter.unionByName(longest.withColumn("order", F.lit(ORDER))))
-    # A context has at most one row per character of the alphabet.
-    context = Window.partitionBy("lang", F.expr(f"gram & ((1L << {_BITS} * (order - 1)) - 1)"))
-    shares = grams.withColumn("share", (count - discount) / F.sum(count).over(context))
-    totals = grams.groupBy("lang", order).agg(F.sum(count).alias("total"))
-    weighed = stored(lookup(shares, totals, ["lang", "order"]))
-    if weighed.count() > max_grams:
-        by_weight = [F.desc(count / F.col("total")), "lang", "gram"]
-        weighed = weighed.orderBy(*by_weight).limit(max_grams)
-    return _models_from(weighed.select("lang", "order", "gram", "share").toArrow())
+    whole = stored(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    histogram = []
+    for unseen in (half, ~half):
+        others = _smoothed(counts.where(~unseen).drop("half"), discount, max_grams)
+        histogram += _surprise_histogram(others, texts.where(unseen))
+    return _calibrated(_smoothed(whole, discount, max_grams), histogram, false_rejections)
 
 
 def calibrate(
     models: LanguageModels, labelled: DataFrame, false_rejections: float = 0.005
 ) -> LanguageModels:
-    """The models with the scores and limits that suit some labelled texts.
+    """The models with the scores and limits that suit other labelled texts than they learned from.
 
     The temperature is the one that predicts their languages best. Each language's limit is the
-    cross-entropy that all but the share ``false_rejections`` of its own texts stay under. Models
-    from little text know it too well, and need other texts here.
+    cross-entropy that all but the share ``false_rejections`` of its own texts stay under.
     """
-    if not models.languages:
-        return models
-    known = _labelled_texts(labelled).where(F.col("lang").isin(models.languages))
-    place = F.array_position(F.lit(models.languages), F.col("lang")).cast("int")
-    own = F.element_at("entropies", place)
-    losses = (F.sum(-F.log(_posterior(own, heat) + 1e-9)) for heat in _TEMPERATURES)
-    histogram = (
-        _with_entropies(known, models, "lang")
-        .where(F.col("length") > 0)
-        .groupBy("lang", F.ceil(own / _ENTROPY_STEP).alias("step"))
-        .agg(F.count("*").alias("texts"), F.array(*losses).alias("losses"))
-        .collect()
-    )
-    if not histogram:
-        return models
-    limits = {}
-    for language in {row.lang for row in histogram}:
-        steps, texts = zip(*sorted(row[1:3] for row in histogram if row.lang == language))
-        enough = np.searchsorted(np.cumsum(texts), (1 - false_rejections) * sum(texts))
-        limits[language] = steps[enough] * _ENTROPY_STEP
-    best = np.argmin(np.sum([row.losses for row in sorted(histogram)], axis=0))
-    return replace(models, temperature=_TEMPERATURES[best], limits=limits)
+    histogram = _surprise_histogram(models, _labelled_texts(labelled))
+    return _calibrated(models, histogram, false_rejections)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -195,14 +169,66 @@ def _labelled_texts(labelled: DataFrame) -> DataFrame:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch.filter(pc.equal(batch["lang"], language))
-            for rows in portions([texts], _PORTION_BYTES):
+        for language, half in product(batch["lang"].unique(), batch["half"].unique()):
+            own = pc.and_(pc.equal(batch["lang"], language), pc.equal(batch["half"], half))
+            for rows in portions([batch.filter(own)], _PORTION_BYTES):
                 grams, _ = character_grams(rows["text"])
                 grams, counts = pc.value_counts(grams.view(np.int64)).flatten()
-                yield pa.record_batch(
-                    {"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}
-                )
+                labels = [pa.repeat(label, len(grams)) for label in (language, half)]
+                yield pa.record_batch([*labels, grams, counts], ["lang", "half", "gram", "count"])
+
+
+def _smoothed(longest: DataFrame, discount: float, max_grams: int) -> LanguageModels:
+    """The models for the ``count`` of each ``lang`` and ``gram`` of the highest order."""
+    count, order = F.col("count"), F.col("order")
+    # A shorter n-gram counts once for each character that it was seen after.
+    shorter = (
+        longest.select("lang", "gram", F.explode(F.lit(list(range(1, ORDER)))).alias("order"))
+        .withColumn("gram", F.expr(f"gram >>> {_BITS} * ({ORDER - 1} - order)"))
+        .groupBy("lang", order, F.shiftrightunsigned("gram", _BITS).alias("suffix"))
+        .agg(F.count_distinct("gram").alias("count"))
+        .withColumnRenamed("suffix", "gram")
+    )
+    grams = stored(shorter.unionByName(longest.withColumn("order", F.lit(ORDER))))
+    # A context has at most one row per character of the alphabet.
+    context = Window.partitionBy("lang", F.expr(f"gram & ((1L << {_BITS} * (order - 1)) - 1)"))
+    shares = grams.withColumn("share", (count - discount) / F.sum(count).over(context))
+    totals = grams.groupBy("lang", order).agg(F.sum(count).alias("total"))
+    weighed = stored(lookup(shares, totals, ["lang", "order"]))
+    if weighed.count() > max_grams:
+        by_weight = [F.desc(count / F.col("total")), "lang", "gram"]
+        weighed = weighed.orderBy(*by_weight).limit(max_grams)
+    return _models_from(weighed.select("lang", "order", "gram", "share").toArrow())
+
+
+def _surprise_histogram(models: LanguageModels, texts: DataFrame) -> list[Row]:
+    """Per ``lang`` and ``step`` of cross-entropy: its ``texts`` and their loss per temperature."""
+    if not models.languages:
+        return []
+    place = F.array_position(F.lit(models.languages), F.col("lang")).cast("int")
+    own = F.element_at("entropies", place)
+    losses = (F.sum(-F.log(_posterior(own, heat) + 1e-9)) for heat in _TEMPERATURES)
+    return (
+        _with_entropies(texts.where(F.col("lang").isin(models.languages)), models, "lang")
+        .where(F.col("length") > 0)
+        .groupBy("lang", F.ceil(own / _ENTROPY_STEP).alias("step"))
+        .agg(F.count("*").alias("texts"), F.array(*losses).alias("losses"))
+        .collect()
+    )
+
+
+def _calibrated(
+    models: LanguageModels, histogram: list[Row], false_rejections: float
+) -> LanguageModels:
+    if not histogram:
+        return models
+    limits = {}
+    for language in {row.lang for row in histogram}:
+        steps, texts = zip(*sorted(row[1:3] for row in histogram if row.lang == language))
+        enough = np.searchsorted(np.cumsum(texts), (1 - false_rejections) * sum(texts))
+        limits[language] = steps[enough] * _ENTROPY_STEP
+    best = np.argmin(np.sum([row.losses for row in sorted(histogram)], axis=0))
+    return replace(models, temperature=_TEMPERATURES[best], limits=limits)
 
 
 def _context_mask(order: int | np.ndarray) -> np.ndarray:

@@ -62,8 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of the documents."""
     docs, held_out = DOCUMENTS.read(spark, data_dir), in_fold(2, 4)
-    labelled = docs.where(~held_out)
-    models = language_id.calibrate(language_id.train_language_models(labelled), labelled)
+    models = language_id.train_language_models(docs.where(~held_out))
     predicted = language_id.identify_languages(docs, models)
     return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
 
