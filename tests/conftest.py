@@ -14,7 +14,8 @@ from tierlake.sources.layers import Lake
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         # The tests are too short for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
