@@ -4,6 +4,8 @@ The counts say exactly which hashes are hot, so rows that are costly to compute
 The salt is folded into the hash, which keeps shuffled rows narrow and lets Spark sort by radix.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,37 +15,34 @@ from tierlake.session import shuffle_partitions
 
 # Pieces land in tasks by hash, so they must be small for the tasks to fill evenly.
 PIECES_PER_TASK = 8
+# A hash's pieces are rounded up to a power of this, so that a row is looked up in only a few sets.
+_TIER = 8.0
 
 
 class HashSalting:
     """A split of the 64-bit hashes ``key``, from a stored table with the number of their ``rows``.
 
     A hash is hot if it has more rows than a piece, which is a fixed part of one task's share. There
-    are thus fewer than ``PIECES_PER_TASK`` hot hashes per task, which bounds their broadcast. One
-    that the table does not list is not split.
+    are thus fewer than ``PIECES_PER_TASK`` hot hashes per task, however large the table, and they
+    can be listed in the plan. A hash that the table lacks is not split.
     """
 
     def __init__(self, counts: DataFrame, key: str) -> None:
         total = counts.agg(sum_or_zero("rows")).first()[0]
         piece = total // (PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)) + 1
-        pieces = F.ceil(F.col("rows") / piece).alias("_pieces")
-        self._key = key
-        self._hot = counts.where(F.col("rows") > piece).select(key, pieces)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Distinct rows, each with the ``salted`` hash of its piece."""
-        return self._salted(rows, piece_of(self._pieces(), *rows.columns))
+        needed = F.pow(_TIER, F.ceil(F.log(_TIER, F.col("rows") / piece))).cast("bigint")
+        hot = defaultdict(list)
+        for value, pieces in counts.where(F.col("rows") > piece).select(key, needed).collect():
+            hot[pieces].append(f"{value}L")
+        tiers = (F.when(F.expr(f"{key} IN ({', '.join(hot[n])})"), n) for n in sorted(hot))
+        self._key, self._pieces = key, F.coalesce(*tiers, F.lit(1))
 
     def join(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
         """The inner join of distinct rows with partners, of which a hash has few."""
-        copies = self._salted(partners, each_piece(self._pieces()))
-        return self.spread(rows).drop(self._key).join(copies.hint("merge"), "salted").drop("salted")
+        spread = self._salted(rows, piece_of(self._pieces, *rows.columns)).drop(self._key)
+        copies = self._salted(partners, each_piece(self._pieces))
+        return spread.join(copies.hint("merge"), "_salted").drop("_salted")
 
     def _salted(self, df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(F.broadcast(self._hot), self._key, "left").withColumn("_salt", salt)
-        salted = F.col(self._key).bitwiseXOR(F.col("_salt"))
-        return marked.select(*df.columns, salted.alias("salted"))
-
-    @staticmethod
-    def _pieces() -> Column:
-        return F.coalesce("_pieces", F.lit(1))
+        salted = F.col(self._key).bitwiseXOR(F.col("_salt")).alias("_salted")
+        return df.withColumn("_salt", salt).select(*df.columns, salted)
