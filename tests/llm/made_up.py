@@ -24,7 +24,8 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """
     count row key place spans score kept verdict digest class_id node start length ids offset
-    n_tokens words template license directory file entropies toxic source_id
+    n_tokens words template license directory file entropies toxic source_id half rows word bits
+    docs findings leader pages candidates salt _salt _salted _key _rank
 """.split()
 
 

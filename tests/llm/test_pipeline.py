@@ -2,11 +2,24 @@
 
 from unittest.mock import patch
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.made_up import ODD_TEXTS, edited, prose
+from tests.llm.made_up import ODD_TEXTS, documents, edited, odd_rows, prose
+from tests.support import assert_same_rows
 from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, stored
 from tierlake.sources.tables import table_of
 
+ODD_IDS = [doc_id for doc_id, _ in odd_rows()]
+IDS_LEFT_BY = {
+    "quality_rules": [ODD_IDS[len(ODD_TEXTS)], -7, -7, None],
+    "near_duplicates": set(ODD_IDS),
+    "substring_dedup": set(ODD_IDS),
+    "decontamination": ODD_IDS,
+    "packing": ODD_IDS,
+}
+
 
 def write_tables(spark, folder, docs: list[tuple], items: list[str]) -> str:
     described = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in docs]
@@ -47,3 +60,17 @@ def test_every_decision_takes_effect(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows_extra_columns_and_no_rows(spark, tmp_path, name, stage):
+    folder = write_tables(spark, tmp_path, [], [None, "", prose(30, 3)])
+    undescribed = [(*row, None, None, None) for row in odd_rows()]
+    docs = documents(spark, undescribed, DOCUMENTS.schema).withColumn("tags", F.expr("map(1, 2)"))
+    result = stage(spark, docs, folder)
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert_same_rows(stored(result).select("doc_id"), zip(IDS_LEFT_BY[name]))
+    assert stage(spark, docs.limit(0), folder).isEmpty()

@@ -32,6 +32,8 @@ def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> Data
     suspects, others = sift(docs, findings, "doc_id")
     same = F.expr("docs.doc_id <=> findings.doc_id")
     joined = suspects.alias("docs").join(findings.hint("merge").alias("findings"), same, how)
+    if how == "anti":
+        return joined.union(others)
     joined = joined.drop(F.col("findings.doc_id"))
     if how == "inner":
         return joined
