@@ -21,6 +21,8 @@ _PROBE_WORDS = ("the", "Word", "it's", "'s", "42", "x.", "(?!", "\u0301e", "ΟΔ
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 256
 _REMEMBERED_IDS = 4_000_000
+# A batch's words take several times the memory of its text.
+_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class DocumentEncoder:
         loaded = self._per_worker.value
         if not loaded:
             loaded.append(self._vocabulary.load())
-        for batch in filter(len, batches):
+        for batch in portions(batches, _BATCH_BYTES):
             for rows, ids, offsets in loaded[0].encode_batch(batch):
                 ended = np.insert(ids, offsets[1:], self._end_id)
                 yield rows, ended, offsets + np.arange(len(offsets))
@@ -142,6 +144,7 @@ class _JsonTokenizer(_Tokenizer):
         distinct = chunks[0].dictionary
         remaining = np.concatenate([chunk.indices.to_numpy() for chunk in chunks])[len(known) :]
         del strings, chunks
+        pa.default_memory_pool().release_unused()
         ids, lengths = map(np.concatenate, zip(encoded, self._encode_words(distinct[len(known) :])))
         firsts = offsets_of(lengths)
         kept = np.searchsorted(firsts, _REMEMBERED_IDS, side="right") - 1
