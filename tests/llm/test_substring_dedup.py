@@ -1,5 +1,8 @@
 """Every exact repeat is cut, near repeats too, and nothing without a similar passage before it."""
 
+from collections import defaultdict
+from random import Random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -59,6 +62,53 @@ def test_exact_and_near_repeats_are_cut_and_nothing_else(spark):
         assert split(text) == left and (spans or (text or "") == texts[doc_id])
 
 
+def near_repeats(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """The id and place of each word in a repeat, by brute force."""
+    holders, repeated = defaultdict(list), set()
+    for doc_id, text in texts.items():
+        words = text.split()
+        tokens = [" ".join(words[n : n + 5]) for n in range(len(words) - 4)]
+        for start in range(len(words) - 49):
+            ours = set(tokens[start : start + 46])
+            if any(
+                (source < doc_id or place + 50 <= start)
+                and tokens[start + 45] in theirs
+                and len(ours & theirs) / len(ours | theirs) >= 0.8
+                for source, place, theirs in holders[tokens[start]]
+            ):
+                repeated.update((doc_id, place) for place in range(start, start + 50))
+            for token in ours:
+                holders[token].append((doc_id, start, ours))
+    return repeated
+
+
+def removed_words(spark, dedup: SubstringDedup, texts: dict[int, str]) -> set[tuple[int, int]]:
+    found = dedup.repeats(documents(spark, texts.items())).collect()
+    return {(doc_id, place) for doc_id, spans in found for span in spans for place in range(*span)}
+
+
+def test_a_revision_of_a_revision_is_cut(spark):
+    revisions = ((), (20,), (20, 40))
+    chains = [[edited(prose(60, seed), *places) for places in revisions] for seed in range(100)]
+    texts = dict(enumerate([*sum(chains[:80], []), *map(" ".join, chains[80:])]))
+    expected, removed = near_repeats(texts), removed_words(spark, SubstringDedup(), texts)
+    assert removed <= expected and len(removed) >= 0.998 * len(expected)
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_families_of_variants_are_searched_across_tiles(spark):
+    random, variants = Random(1), []
+    for seed in range(10):
+        family = [prose(90, seed)]
+        for _ in range(29):
+            family.append(edited(random.choice(family), *random.sample(range(90), 2)))
+        variants += family
+    texts = dict(enumerate(random.sample(variants, len(variants))))
+    expected = near_repeats(texts)
+    removed = removed_words(spark, SubstringDedup(block_windows=4), texts)
+    assert removed <= expected and len(removed) >= 0.998 * len(expected)
+
+
 def test_cutting_keeps_columns_and_spacing_and_drops_emptied_rows(spark):
     same = [(1, f" {PASSAGE}\n"), (None, PASSAGE), (5, None), (6, "")]
     repeats = [(2, f"é  a\n{PASSAGE} b\tc "), (3, PASSAGE), (4, f"d \n{PASSAGE} ")]

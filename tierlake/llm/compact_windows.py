@@ -70,6 +70,11 @@ def sliding_jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarra
     return (apart - either) / either
 
 
+def sliding_sizes(tokens: np.ndarray, width: int) -> np.ndarray:
+    """At each start, how many of the next ``width`` tokens are distinct."""
+    return _sliding_distinct(tokens, np.arange(len(tokens)), width)
+
+
 def sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
     """At each start, the sum of the next ``width`` values, modulo 2 to the 64th."""
     totals = np.zeros(len(values) + 1, np.uint64)

@@ -7,6 +7,8 @@
 3. The candidates' sources are fetched in small pages, and their similarity is computed exactly.
 4. A min-hash may first occur in an unrelated place and so hide the true source. Passages whose
    min-hashes all recur, but which no source explained, are therefore also compared whole.
+5. A passage may also repeat a later variant of its first source. Those still unexplained are
+   compared with all other distinct earlier windows of their min-hashes, in bounded tiles.
 """
 
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from tierlake.llm import compact_windows as windows
 from tierlake.llm.corpus import one_row_per_id, stored, texts_of, whole_text
 from tierlake.llm.salting import HashSalting
 from tierlake.llm.sieve import join_by_id
+from tierlake.llm.variants import VariantSearch
 from tierlake.llm.words import Words, shingles
 from tierlake.operators.joins import lookup
 
@@ -30,8 +33,11 @@ _PAGE = 32
 _REACH_BITS = 12
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
 _CANDIDATES = "array<struct<start: bigint, stop: bigint, source_id: bigint, shift: bigint>>"
-_LEADS = f"doc_id bigint, candidates {_CANDIDATES}, recurring {_SPANS}"
-_FINDINGS = f"doc_id bigint, spans {_SPANS}, open array<struct<key: bigint, place: bigint>>"
+_LEADS = f"doc_id bigint, candidates {_CANDIDATES}, recurring {_SPANS}, crowded {_SPANS}"
+_FINDINGS = (
+    f"doc_id bigint, spans {_SPANS}, open array<struct<key: bigint, place: bigint>>, "
+    "suspects array<struct<key: bigint, place: bigint, unexplained: boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ class SubstringDedup:
     of ``shingle_words`` words in lower case. A passage repeats another if it starts and ends with
     shared shingles and their Jaccard similarity reaches ``threshold``. It becomes a candidate when
     ``votes`` of ``hashes`` min-hashes agree, as they do for 99.8 % of the pairs at the default
-    threshold. Exact repeats are always found.
+    threshold, however many variants of it there are. Exact repeats are always found. A tile
+    compares about ``block_windows`` windows with as many.
 
     Texts of any length are searched whole; null, empty and short ones have no passage. Rows that
     share an id are one document, with the greatest of their texts. Rows without an id take no part.
@@ -53,6 +60,7 @@ class SubstringDedup:
     threshold: float = 0.8
     hashes: int = 6
     votes: int = 2
+    block_windows: int = 512
 
     def __post_init__(self) -> None:
         if not 0 < self._width <= 1 << _REACH_BITS:
@@ -68,12 +76,13 @@ class SubstringDedup:
         findings = stored(cases.mapInArrow(self._verify, _FINDINGS))
 
         start, words = F.col("place"), self.passage_words
-        exact = (
+        exact = stored(
             _recurring(findings.select("doc_id", F.inline("open")))
             .where(F.expr("source_id < doc_id") | (F.col("source_place") + words <= start))
             .select("doc_id", start.alias("start"), (start + words).alias("stop"))
         )
-        spans = findings.select("doc_id", F.inline("spans")).union(exact)
+        variants = self._variants(findings, exact)
+        spans = findings.select("doc_id", F.inline("spans")).union(exact).union(variants)
         listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("all"))
         return stored(listed.select("doc_id", F.arrow_udf(_merged, _SPANS)("all").alias("spans")))
 
@@ -126,19 +135,39 @@ class SubstringDedup:
             )
 
     def _join_intervals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document: its candidates, and the starts of the passages whose hashes all recur."""
+        """Per document: its candidates, and the starts of its recurring and crowded passages.
+
+        A passage is recurring if all its hashes recur.
+        """
         for rows in arrays.whole_groups(batches, "doc_id"):
             bounds = arrays.runs(rows["doc_id"].to_numpy())
             doc, size = arrays.owners(bounds), len(bounds) - 1
             _, start, stop = _unpacked(rows["place"])
             owner, start, stop = windows.covered(doc, start, stop, self.hashes)
             candidate_owner, candidates = self._candidates(rows, doc)
+            crowded_owner, crowded = self._crowded(rows, doc)
             leads = {
                 "doc_id": rows["doc_id"].take(bounds[:-1]),
                 "candidates": _lists(candidate_owner, size, **candidates),
                 "recurring": _lists(owner, size, start=start, stop=stop),
+                "crowded": _lists(crowded_owner, size, **crowded),
             }
-            yield pa.record_batch(leads).take(np.union1d(owner, candidate_owner))
+            with_leads = np.unique(np.concatenate([owner, candidate_owner, crowded_owner]))
+            yield pa.record_batch(leads).take(with_leads)
+
+    def _crowded(self, rows: pa.RecordBatch, doc: np.ndarray) -> tuple[np.ndarray, dict]:
+        """The starts of the passages that may belong to a pair whose votes were not all counted.
+
+        Both of such a pair have enough recurring hashes, and follow a third passage in one of them.
+        """
+        ids, source_ids = rows["doc_id"].to_numpy(), rows["source_id"].to_numpy()
+        places, source_places = rows["place"].to_numpy(), rows["source_place"].to_numpy()
+        follows = (rows["rows"].to_numpy() > 2) & ((ids != source_ids) | (places != source_places))
+        _, start, stop = _unpacked(rows["place"])
+        voted = windows.covered(doc, start, stop, self.votes)
+        following = windows.covered(doc[follows], start[follows], stop[follows])
+        owner, start, stop = windows.covered(*map(np.concatenate, zip(voted, following)), times=2)
+        return owner, dict(start=start, stop=stop)
 
     def _candidates(self, rows: pa.RecordBatch, doc: np.ndarray) -> tuple[np.ndarray, dict]:
         """Stretches of shingles, each with a source in which it would lie ``shift`` further on."""
@@ -198,13 +227,18 @@ class SubstringDedup:
         )
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document: its verified spans, and a key for each recurring passage left open."""
+        """Per document: its verified spans, and a key for each recurring passage left open.
+
+        Its suspects are the shingles of the crowded passages that are no exact copies.
+        """
         for rows in arrays.portions(batches):
             tokens, offsets = shingles(rows["text"], self.shingle_words)
-            repeats, is_open = np.zeros((2, len(tokens)), bool)
+            repeats, is_open, is_crowded = np.zeros((3, len(tokens)), bool)
             for row, offset in enumerate(offsets[:-1].tolist()):
                 for start, stop in _entries(rows["recurring"][row]):
                     is_open[offset + start : offset + stop] = True
+                for start, stop in _entries(rows["crowded"][row]):
+                    is_crowded[offset + start : offset + stop] = True
                 pages = {(source, page): it for source, page, it in _entries(rows["pages"][row])}
                 for start, stop, source, shift in _entries(rows["candidates"][row]):
                     spanned = range((start + shift) // _PAGE, (stop + shift - 1) // _PAGE + 1)
@@ -214,6 +248,7 @@ class SubstringDedup:
                     starts = slice(offset + start, offset + start + len(equal))
                     repeats[starts] |= similar
                     is_open[starts] &= ~equal
+                    is_crowded[starts] &= ~equal
             repeat_text, repeat = _located(repeats, offsets)
             text, start, stop = windows.covered(repeat_text, repeat, repeat + self.passage_words)
             open_text, place = _located(is_open, offsets)
@@ -223,9 +258,43 @@ class SubstringDedup:
                     "doc_id": rows["doc_id"],
                     "spans": _lists(text, len(rows), start=start, stop=stop),
                     "open": _lists(open_text, len(rows), key=key.view(np.int64), place=place),
+                    "suspects": self._suspects(tokens, offsets, is_crowded, repeats),
                 }
             )
 
+    def _suspects(
+        self, tokens: np.ndarray, offsets: np.ndarray, is_crowded: np.ndarray, repeats: np.ndarray
+    ) -> pa.Array:
+        text, start = _located(is_crowded, offsets)
+        text, start, stop = windows.covered(text, start, start + self._width)
+        text, place = np.repeat(text, stop - start), arrays.ranges(start, stop - start)
+        at = offsets[text] + place
+        key, unexplained = tokens[at].view(np.int64), is_crowded[at] & ~repeats[at]
+        return _lists(text, len(offsets) - 1, key=key, place=place, unexplained=unexplained)
+
+    def _variants(self, findings: DataFrame, exact: DataFrame) -> DataFrame:
+        """The repeats among the suspects.
+
+        Knowing which of their shingles are new spares the texts that only share a common line
+        from being compared in pairs.
+        """
+        suspects = findings.select("doc_id", "suspects").where(F.size("suspects") > 0)
+        seen = (
+            _recurring(suspects.select("doc_id", F.inline("suspects")).drop("unexplained"))
+            .where("source_id < doc_id OR source_place < place")
+            .select("doc_id", "place")
+        )
+        known = stored(
+            seen.unionByName(exact.drop("stop"), allowMissingColumns=True)
+            .repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list("place").alias("seen"), F.collect_list("start").alias("settled"))
+        )
+        search = VariantSearch(
+            self.passage_words, self._width, self.threshold, self.hashes, self.block_windows
+        )
+        return search.repeats(suspects, known)
+
     def _compare(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which passages of a stretch equal those of its source, and which repeat them."""
         equal = windows.sliding_sums(ours != theirs, self._width) == 0
@@ -242,12 +311,12 @@ class SubstringDedup:
 def _recurring(placed: DataFrame) -> DataFrame:
     """The rows whose ``key`` recurs, with the ``source_id`` and ``source_place`` of its first.
 
-    Each task aggregates its own rows of a hot key, and their count then salts it for the join.
+    Each task aggregates its own ``rows`` of a hot key, and their count then salts it for the join.
     """
     first = F.struct(F.col("doc_id").alias("source_id"), F.col("place").alias("source_place"))
     firsts = placed.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("rows"))
     repeated = stored(firsts.where("rows > 1").select("key", "rows", "first.*"))
-    return HashSalting(repeated, "key").join(placed, repeated.drop("rows")).drop("key")
+    return HashSalting(repeated, "key").join(placed, repeated).drop("key")
 
 
 def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
