@@ -60,6 +60,25 @@ def test_consistent_matches_contaminate_and_others_do_not(spark, benchmark):
     assert flagged.where("doc_id = 3").first()[2:4] == (1, 13 / 60)
 
 
+def test_copies_of_short_items_and_of_those_full_of_slots_contaminate(spark):
+    items = [
+        "Sum up 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15",
+        "What is 12 + 7 * 3 - 4 / 2 + 9 - 1 + 5?",
+        "Did Alan Turing meet Kurt Goedel, Alonzo Church or John Nash in Princeton, New Jersey?",
+        "31 + 41 + 59 + 26 + 53 + 58 + 97 + 93 + 23 = ?",
+        "Who wrote Middlemarch?",
+        "What is 17 * 23?",
+    ]
+    cases = (str, str.lower, str.upper, str.title)
+    copies = items + [f"{prose(9, 1)} {case(it)} {prose(9, 2)}" for it in items for case in cases]
+    others = ["What is 1 + 2 * 3 - 5 / 8 + 9 - 6 + 4?", "Who wrote Emma?", "What is 17"]
+    others += [" ".join(map(str, range(100)))]
+    benchmark = documents(spark, enumerate(items), BENCHMARK.schema)
+    flagged = flag_contamination(documents(spark, enumerate(copies + others)), benchmark)
+    verdicts = [(True, 1, 1.0, False)] * len(copies) + [(False, 0, 0.0, False)] * len(others)
+    assert_same_rows(flagged, [(number, *verdict) for number, verdict in enumerate(verdicts)])
+
+
 def test_clean_rows_stay_with_their_columns(spark, benchmark):
     docs = documents(spark, [(1, ORIGINAL), (None, ORIGINAL), (2, None), (3, "a"), (3, "a")])
     assert_same_rows(drop_contaminated(docs, benchmark), docs.where("doc_id > 1"))

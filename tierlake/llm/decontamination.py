@@ -2,6 +2,7 @@
 
 Texts become templates, in which such words are typed placeholders, called slots. Windows of the
 templates are joined by their hashes. A match stands if the document fills the slots consistently.
+Windows are also joined by their literal words, which finds copies of those that are mostly slots.
 Everything here is a built-in Spark expression.
 """
 
@@ -47,34 +48,49 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8) ->
     other passage only the unchanged windows count. Punctuation and spacing are ignored, as is
     putting a whole passage in upper or lower case.
 
-    Windows that are mostly slots prove nothing and are not looked for. Null and empty texts, and
-    items shorter than a window or without an id, match nothing. Texts of any length are searched
-    whole. The matches of rows that share an id, or that have none, are pooled.
+    An item shorter than a window is one window. Where fixed words fill under half of ``window``,
+    the template proves nothing, and the words must match literally. A passage of only numbers and
+    units, such as a count from 1 to 20, does not quote an item that also has words.
+
+    Null and empty texts, and items without a token or an id, match nothing. Texts of any length are
+    searched whole. The matches of rows that share an id, or that have none, are pooled.
     """
     as_written_and_lower = F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")
     items = benchmark.dropna(subset="item_id").select("item_id", as_written_and_lower)
-    fixed_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
+    items = stored(templates(items, "item_id")).where(F.size("words") > 0)
+    shape = F.slice("template", F.col("place") + 1, F.col("width"))
+    telling = (_fixed_words(shape) > 0) | (_fixed_words(F.col("template")) == 0)
     index = stored(
-        _windows(items, "item_id", window)
-        .select("item_id", F.size("words").alias("item_tokens"), *_contents(window))
-        .where(2 * fixed_words >= window)
+        _windows(items.withColumn("width", F.least(F.size("words"), F.lit(window))), window)
+        .where(F.col("literal") | (2 * _fixed_words(shape) >= window))
+        .select(
+            "item_id",
+            F.size("words").alias("item_tokens"),
+            shape.alias("shape"),
+            telling.alias("telling"),
+            *_contents(),
+        )
         .withColumnsRenamed({"place": "item_place", "values": "item_values"})
         .distinct()
     )
+    widths = sorted(width for (width,) in index.select(F.size("shape")).distinct().collect())
+    texts = templates(docs, "doc_id").withColumn("width", F.explode(F.lit(widths or [window])))
     # Nearly all windows of the corpus end at the sieve, in the task that reads them.
-    suspects, _ = sift(_windows(docs, "doc_id", window), index, "key")
-    suspects = stored(suspects.select("doc_id", *_contents(window)))
+    suspects, _ = sift(_windows(texts, window), index, "key")
+    suspects = stored(suspects.select("doc_id", *_contents()))
 
     slots = F.arrays_zip(*(F.col(name) for name in ("shape", "item_values", "values")))
-    places = F.sequence("item_place", F.col("item_place") + window - 1)
+    places = F.sequence("item_place", F.col("item_place") + F.size("shape") - 1)
     passages = (
-        lookup(suspects, index, ["key", "shape"], "inner")
+        lookup(suspects, index, ["key", "pattern"], "inner")
         .groupBy("doc_id", "item_id", "item_tokens", F.col("place") - F.col("item_place"))
         .agg(
             _union(F.filter(slots, lambda slot: _is_slot(slot["shape"]))).alias("slots"),
             _union(places).alias("places"),
             _union(F.when(F.col("values") == F.col("item_values"), places)).alias("unchanged"),
+            F.bool_or("telling").alias("telling"),
         )
+        .where("telling")
     )
     consistent = _is_consistent(F.col("slots"))
     matched = F.when(consistent, F.col("places")).otherwise(F.col("unchanged"))
@@ -145,24 +161,33 @@ def _canonical(token: Column, word: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """The templates, once for each ``place`` at which a window starts, with its hash ``key``."""
+def _windows(texts: DataFrame, window: int) -> DataFrame:
+    """The templates, twice for each ``place`` at which a window of their ``width`` starts.
+
+    Its hash ``key`` is that of the ``literal`` words once, and that of the template once.
+    """
+    place, width = F.col("place"), F.col("width")
     # An outer explode gives Spark no reason to tokenize once more, for a filter on empty arrays.
-    places = F.posexplode_outer("template").alias("place", "token")
-    following = (F.get("template", F.col("place") + step) for step in range(1, window))
+    places = F.posexplode_outer("keyed").alias("place", "token")
+    following = (F.when(width > step, F.get("keyed", place + step)) for step in range(1, window))
     return (
-        templates(texts, key)
+        texts.withColumn("literal", F.explode(F.lit([False, True])))
+        .withColumn("keyed", F.when(F.col("literal"), F.col("words")).otherwise(F.col("template")))
         .select("*", places)
-        .where(F.col("place") + window <= F.size("template"))
+        .where(place + width <= F.size("keyed"))
         .withColumn("key", F.xxhash64("token", *following))
     )
 
 
-def _contents(window: int) -> list[Column | str]:
-    """A window's ``key``, ``place``, ``shape`` in the template and ``values`` in the text."""
-    first = F.col("place") + 1
-    shape, values = F.slice("template", first, window), F.slice("words", first, window)
-    return ["key", "place", shape.alias("shape"), values.alias("values")]
+def _contents() -> list[Column | str]:
+    """A window's ``key``, ``place``, the ``pattern`` behind the key and ``values`` in the text."""
+    first, width = F.col("place") + 1, F.col("width")
+    pattern, values = F.slice("keyed", first, width), F.slice("words", first, width)
+    return ["key", "place", pattern.alias("pattern"), values.alias("values")]
+
+
+def _fixed_words(template: Column) -> Column:
+    return F.size(F.filter(template, lambda token: ~_is_slot(token)))
 
 
 def _is_slot(token: Column) -> Column:
