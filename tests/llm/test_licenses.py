@@ -51,6 +51,22 @@ def test_every_licence_is_told_from_its_relatives(spark):
     assert_same_rows(scan_licenses(files).select("path", "license"), zip(LONGEST, LONGEST))
 
 
+def test_each_wording_alone_names_its_licence(spark):
+    wordings = [*standard_templates(), ("GPL-3.0", "Distributed under the GNU GPL v3")]
+    wordings += [(None, "Version 2.0"), (None, "Submit the disc.")]
+    files = [(number, "a.c", " ".join(text.split())) for number, (_, text) in enumerate(wordings)]
+    scanned = scan_licenses(documents(spark, files, SCHEMA))
+    assert_same_rows(scanned.select("doc_id", "license"), enumerate(name for name, _ in wordings))
+
+
+def test_a_callers_templates_need_no_legal_word(spark):
+    # These licences are made up.
+    templates = {"tea": "Keep this note and buy me a tea", "frei": "Zur freien Verwendung für alle"}
+    files = documents(spark, [(1, name, text) for name, text in templates.items()], SCHEMA)
+    scanned = scan_licenses(files, templates.items())
+    assert_same_rows(scanned.select("path", "license"), zip(templates, templates))
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"one": "free free licence for all", "two": "closed licence for none"}
     notice = "a free licence for all for ever"

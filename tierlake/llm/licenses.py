@@ -5,9 +5,10 @@ of its own inherits from the licence file of the nearest directory above it. Eve
 built-in Spark expression.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.corpus import stored, whole_text
@@ -15,12 +16,13 @@ from tierlake.llm.license_templates import RESERVED, standard_templates
 from tierlake.operators.joins import lookup
 from tierlake.sources.tables import table_of
 
-# Parts of words, one of which occurs in any notice.
+# Parts of words that suggest a notice, whatever the templates.
 _LEGAL_WORDS = ("licen", "rights", "permission", "redistribut", "public domain", "released under")
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|lesser))?$"
 # Lines without a letter or digit, such as empty lines of a comment, separate paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _HOLDER = r"copyright\s*(\(c\)|©|[0-9]{4})[^\n.]*"
+_WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
 
 def scan_licenses(
@@ -41,7 +43,9 @@ def scan_licenses(
     """
     path = F.col("path").cast("string")
     files = files.select(F.struct("doc_id", path.alias("path")).alias("file"), whole_text())
-    matches = _best_matches(_notices(files), list(templates or standard_templates()))
+    templates = list(templates or standard_templates())
+    notices = _notices(files, _distinctive_words(files.sparkSession, templates))
+    matches = _best_matches(notices, templates)
     own = stored(
         matches.where(F.col("similarity") >= min_similarity)
         .groupBy("file")
@@ -80,11 +84,31 @@ def scan_licenses(
     )
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """The lines and paragraphs that use a legal word, and licence files as a whole."""
+def _distinctive_words(spark: SparkSession, templates: list[tuple[str, str]]) -> list[str]:
+    """Of each template, the words that the fewest licences use, with numbers as a last resort.
+
+    Only the longer half of those that tie is taken, as the short ones are common in any text.
+    """
+    rows = [(name, text.lower()) for name, text in templates]
+    wordings = table_of(spark, rows, "license string, text string").select("license", _words())
+    wordings, users, distinctive = wordings.collect(), defaultdict(set), set()
+    for name, words in wordings:
+        for word in words:
+            users[word].add(name)
+    for _, words in wordings:
+        if words := set(filter(str.isalpha, words)) or set(words):
+            fewest = min(len(users[word]) for word in words)
+            rarest = sorted((word for word in words if len(users[word]) == fewest), key=len)
+            distinctive.update(w for w in rarest if len(w) >= len(rarest[(len(rarest) - 1) // 2]))
+    return sorted(distinctive)
+
+
+def _notices(files: DataFrame, distinctive: list[str]) -> DataFrame:
+    """The lines, paragraphs and whole licence files that use a legal or a distinctive word."""
 
     def is_legal(text: Column) -> Column:
-        return F.greatest(*(text.contains(word) for word in _LEGAL_WORDS))
+        cites = F.exists(_words(text), lambda word: word.isin(distinctive))
+        return F.greatest(*(text.contains(word) for word in _LEGAL_WORDS)) | cites
 
     legal = files.select("file", F.lower("text").alias("text")).where(is_legal(F.col("text")))
     whole = F.array(F.when(_is_license_file(), F.col("text")))
@@ -132,13 +156,15 @@ def _best_matches(notices: DataFrame, templates: list[tuple[str, str]]) -> DataF
     return lookup(notices.drop("text"), scored, ["notice"], "inner", sized_like=notices)
 
 
+def _words(text: Column | str = "text") -> Column:
+    return F.regexp_extract_all(F.regexp_replace(text, _HOLDER, " "), F.lit(_WORD), 0)
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The ``count`` of each word and each pair of neighbouring words, but for a holder's name."""
-    word = F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?")
-    words = F.regexp_extract_all(F.regexp_replace("text", _HOLDER, " "), word, 0)
     pairs = "transform(words, (word, place) -> word || ' ' || get(words, place + 1))"
     terms = F.explode(F.concat("words", F.array_compact(F.expr(pairs)))).alias("term")
-    split = texts.select(*keys, words.alias("words")).select(*keys, terms)
+    split = texts.select(*keys, _words().alias("words")).select(*keys, terms)
     return split.groupBy(*keys, "term").count()
 
 
