@@ -11,8 +11,11 @@ from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, stored
 from tierlake.llm.decontamination import drop_contaminated
 from tierlake.llm.jaccard_join import JaccardJoin
 from tierlake.llm.quality import drop_low_quality
-from tierlake.llm.queries import packing_layout
+from tierlake.llm.queries import write_training_sequences
 from tierlake.llm.substring_dedup import SubstringDedup
+from tierlake.plans.lineage import scratch_folder
+
+SEQUENCES_SETTING = "spark.tierlake.sequences.dir"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is just its end id."""
-    return packing_layout(docs)
+    """Write the training sequences, and give the place of every piece of every row in them.
+
+    They go to the new folder that ``SEQUENCES_SETTING`` names, or else to ``tierlake/sequences-*``
+    in the shared folder, and outlast the application. A null or empty text is just its end id.
+    """
+    folder = spark.conf.get(SEQUENCES_SETTING, None) or scratch_folder(spark, "sequences")
+    return write_training_sequences(docs, folder)
 
 
 STAGES = [

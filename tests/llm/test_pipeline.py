@@ -1,5 +1,6 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
+import zlib
 from unittest.mock import patch
 
 import pytest
@@ -9,6 +10,8 @@ import corpus_pipeline
 from tests.llm.made_up import ODD_TEXTS, documents, edited, odd_rows, prose
 from tests.support import assert_same_rows
 from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, stored
+from tierlake.llm.queries import END_ID, packing_layout
+from tierlake.session import configured
 from tierlake.sources.tables import table_of
 
 ODD_IDS = [doc_id for doc_id, _ in odd_rows()]
@@ -58,6 +61,22 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert pieces.groupby("sequence_id").length.sum().max() == 4_096
 
 
+def test_packing_writes_the_sequences_that_its_layout_describes(spark, tmp_path):
+    docs = documents(spark, [(1, prose(5_000, 1)), (2, prose(100, 2)), (3, None)])
+    folder = f"{tmp_path}/sequences"
+    with configured(spark, {corpus_pipeline.SEQUENCES_SETTING: folder}):
+        layout = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
+    assert_same_rows(packing_layout(docs), layout)
+
+    sequences = {row.sequence_id: row for row in spark.read.parquet(folder).collect()}
+    assert sum(row.length for row in sequences.values()) == sum(row.length for row in layout)
+    for piece in layout:
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+    for _, length, _, ids in sequences.values():
+        assert ids[4 * length :] == END_ID.to_bytes(4, "little") * (4_096 - length)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
 

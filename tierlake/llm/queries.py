@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm import language_id, packing, text_measures, token_files, toxicity
-from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, in_fold
+from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, freeing_shuffles, in_fold
 from tierlake.llm.decontamination import flag_contamination
 from tierlake.llm.jaccard_join import JaccardJoin
 from tierlake.llm.quality import judge_quality
@@ -14,6 +14,7 @@ from tierlake.llm.tokenizing import Vocabulary
 from tierlake.plans.lineage import scratch_folder
 
 CONTEXT_TOKENS = 4_096
+END_ID = 2
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
@@ -42,9 +43,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The pieces of some documents with their places, and a checksum in place of their ids."""
-    pieces = packing.cut_pieces(docs, Vocabulary.read(WORD_VOCABULARY), 2, CONTEXT_TOKENS)
-    digested = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return packing.place_pieces(digested, CONTEXT_TOKENS)
+    pieces = packing.cut_pieces(docs, Vocabulary.read(WORD_VOCABULARY), END_ID, CONTEXT_TOKENS)
+    return packing.place_pieces(_with_checksums(pieces), CONTEXT_TOKENS)
+
+
+def write_training_sequences(docs: DataFrame, folder: str) -> DataFrame:
+    """Write the sequences, padded with the end id, to a new Parquet folder; return their layout."""
+    pieces = packing.cut_pieces(docs, Vocabulary.read(WORD_VOCABULARY), END_ID, CONTEXT_TOKENS)
+    placed = packing.place_pieces(pieces, CONTEXT_TOKENS)
+    with freeing_shuffles(docs.sparkSession):
+        packing.assemble_sequences(placed, CONTEXT_TOKENS, END_ID).write.parquet(folder)
+    return _with_checksums(placed)
+
+
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
