@@ -2,10 +2,12 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.awkward_tables import write_tables
+from tierlake.plans.lineage import shared_folder
 from tierlake.session import configured, create_session
 from tierlake.sources.layers import Lake
 
@@ -69,3 +71,11 @@ def nothing_fits_a_broadcast(spark):
     """Makes small tables take the paths that are meant for large ones."""
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def scratch(spark, tmp_path):
+    """An empty shared folder, which shows what one test stores."""
+    shared_folder(spark)
+    with patch("tierlake.plans.lineage.shared_folder", return_value=str(tmp_path / "shared")):
+        yield tmp_path / "shared"

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import by_id, documents, edited, odd_rows, prose, split
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_bytes
 from tierlake.llm import compact_windows as windows
 from tierlake.llm.arrays import mix, odd_multipliers, offsets_of
 from tierlake.llm.substring_dedup import SubstringDedup
@@ -109,6 +109,17 @@ def test_families_of_variants_are_searched_across_tiles(spark):
     assert removed <= expected and len(removed) >= 0.998 * len(expected)
 
 
+def test_a_search_in_passes_loses_nothing_and_leaves_only_its_result(spark, scratch, monkeypatch):
+    revisions = ((), (20,), (20, 40))
+    texts = dict(enumerate(edited(prose(60, n), *at) for n in range(30) for at in revisions))
+    in_one_pass = removed_words(spark, SubstringDedup(hashes=3), texts)
+    assert in_one_pass and len(scratch_bytes(scratch)) == 1
+
+    monkeypatch.setattr("tierlake.llm.variants.ASKING_WINDOWS_PER_PASS", 1)
+    assert removed_words(spark, SubstringDedup(hashes=3), texts) == in_one_pass
+    assert len(scratch_bytes(scratch)) == 2
+
+
 def test_cutting_keeps_columns_and_spacing_and_drops_emptied_rows(spark):
     same = [(1, f" {PASSAGE}\n"), (None, PASSAGE), (5, None), (6, "")]
     repeats = [(2, f"é  a\n{PASSAGE} b\tc "), (3, PASSAGE), (4, f"d \n{PASSAGE} ")]

@@ -43,6 +43,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_bytes(folder: Path) -> list[int]:
+    """The size of each intermediate table that lies in a shared folder."""
+    tables = folder.glob("tierlake/table-*")
+    return [sum(file.stat().st_size for file in table.glob("*.parquet")) for table in tables]
+
+
 def report(lake: Lake, name: str) -> dict:
     """The figures that a job has reported."""
     return json.loads(Path(lake.root, "reports", f"{name}.json").read_text())

@@ -1,12 +1,9 @@
 """The tables of a corpus, and the steps that all its operators start from."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.plans.lineage import materialize
-from tierlake.session import configured
+from tierlake.plans.lineage import freeing_shuffles, materialize
 from tierlake.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -39,11 +36,6 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(greatest).select("row.*").union(docs.where(~has_id))
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """A block in which each query frees its shuffle files as it ends."""
-    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Continue from a copy in the shared folder, and free the shuffle files that led to it."""
     with freeing_shuffles(df.sparkSession):

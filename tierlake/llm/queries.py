@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm import language_id, packing, text_measures, token_files, toxicity
-from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, freeing_shuffles, in_fold
+from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, in_fold
 from tierlake.llm.decontamination import flag_contamination
 from tierlake.llm.jaccard_join import JaccardJoin
 from tierlake.llm.quality import judge_quality
 from tierlake.llm.substring_dedup import SubstringDedup
 from tierlake.llm.token_counts import count_tokens
 from tierlake.llm.tokenizing import Vocabulary
-from tierlake.plans.lineage import scratch_folder
+from tierlake.plans.lineage import freeing_shuffles, scratch_folder
 
 CONTEXT_TOKENS = 4_096
 END_ID = 2

@@ -2,10 +2,13 @@
 
 A window travels with its shingles. Those of a min-hash are cut into blocks of asking and of offered
 windows, and each pair of blocks, a tile, is a unit of work of bounded size. No pair leaves a task.
+Windows overlap and together outweigh their texts, so many are searched in several passes, each over
+its own share of the min-hashes. Only the windows of one pass are offered on disk at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +22,18 @@ from tierlake.llm.corpus import stored
 from tierlake.llm.sieve import join_by_id, sift
 from tierlake.operators.joins import lookup
 from tierlake.operators.skew import each_piece, piece_of
+from tierlake.plans.lineage import keeping_only_result
 from tierlake.session import shuffle_partitions
 
 # ``lead`` shingles of the content precede the centre; ``starts`` flags those that open a passage.
 _WINDOWS = "key bigint, lead bigint, content binary, starts binary, doc_id bigint, centre bigint"
 _TILE = ("key", "asking_block", "offered_block")
 _PORTION_SHINGLES = 1 << 15
+_PORTION_WINDOWS = 1 << 11
 _ROUNDING = 1e-9
 
+ASKING_WINDOWS_PER_PASS = 200_000
+
 
 @dataclass(frozen=True)
 class VariantSearch:
@@ -46,7 +53,17 @@ class VariantSearch:
         of the shingles ``seen`` earlier, and those of the passages that are ``settled`` already.
         """
         asking = stored(join_by_id(suspects, known).mapInArrow(self._asking, _WINDOWS))
-        wanted, _ = sift(suspects.mapInArrow(self._offered, _WINDOWS), asking, "key")
+        # With a pass per hash function, a pass holds each shingle only about twice.
+        passes = min(asking.count() // ASKING_WINDOWS_PER_PASS + 1, self.hashes)
+        found = [self._pass(suspects, asking, share, passes) for share in range(passes)]
+        return reduce(DataFrame.union, found)
+
+    @keeping_only_result
+    def _pass(self, suspects: DataFrame, asking: DataFrame, share: int, shares: int) -> DataFrame:
+        """The repeats that one of so many shares of the min-hashes leads to."""
+        asking = asking.where(F.pmod("key", F.lit(shares)) == share)
+        on_offer = suspects.mapInArrow(partial(self._offered, share, shares), _WINDOWS)
+        wanted, _ = sift(on_offer, asking, "key")
         offered = stored(
             wanted.groupBy("key", "lead", "content", "starts")
             .agg(F.min(F.struct("doc_id", "centre")).alias("first"))
@@ -87,9 +104,11 @@ class VariantSearch:
             if starts.any():
                 yield self._windows(rows, doc, tokens, place, starts)
 
-    def _offered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _offered(
+        self, share: int, shares: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for rows, doc, tokens, place, _ in _flattened(batches):
-            yield self._windows(rows, doc, tokens, place, np.ones(len(tokens), bool))
+            yield self._windows(rows, doc, tokens, place, np.ones(len(tokens), bool), share, shares)
 
     def _windows(
         self,
@@ -98,13 +117,16 @@ class VariantSearch:
         tokens: np.ndarray,
         place: np.ndarray,
         starts: np.ndarray,
+        share: int = 0,
+        shares: int = 1,
     ) -> pa.RecordBatch:
-        """The windows that hold any of the passages flagged in ``starts``."""
+        """A share of the windows that hold any of the passages flagged in ``starts``."""
         unbroken = arrays.runs(doc, place - np.arange(len(place)))
         found = windows.compact_windows(tokens, unbroken, self.width, self.hashes)
         flagged = arrays.offsets_of(starts)
         holds_any = flagged[found[3] + 1] > flagged[found[2]]
-        key, centre, first, last = (column[holds_any] for column in found)
+        chosen = holds_any & (found[0].view(np.int64) % shares == share)
+        key, centre, first, last = (column[chosen] for column in found)
         length = last - first + self.width
         spanned, offsets = arrays.ranges(first, length), arrays.offsets_of(length)
         own_starts = starts[spanned] & (spanned <= np.repeat(last, length))
@@ -121,71 +143,113 @@ class VariantSearch:
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, *_TILE):
-            bounds = arrays.runs(*(batch[key].to_numpy() for key in _TILE)).tolist()
-            found = [self._search_tile(batch[a:b]) for a, b in zip(bounds, bounds[1:])]
+            bounds = arrays.runs(*(batch[key].to_numpy() for key in _TILE))
+            counts = np.diff(bounds)
+            found = [
+                self._search_tiles(batch[bounds[some.start] : bounds[some.stop]], counts[some])
+                for some in arrays.stretches(counts, _PORTION_WINDOWS)
+            ]
             row, column = np.nonzero(np.concatenate(found))
             start = batch["centre"].to_numpy()[row] - (self.width - 1) + column
             row, start, stop = windows.covered(row, start, start + self.passage_words)
             ids = batch["doc_id"].take(row)
             yield pa.record_batch({"doc_id": ids, "start": start, "stop": stop})
 
-    def _search_tile(self, tile: pa.RecordBatch) -> np.ndarray:
-        """Per window, which of the ``width`` passages around its centre are repeats."""
-        grid, sizes = self._aligned(tile)
-        doc, centre = tile["doc_id"].to_numpy(), tile["centre"].to_numpy()
-        asks = tile["asks"].to_numpy(zero_copy_only=False)
-        found = np.zeros(sizes.shape, bool)
-        for own in np.flatnonzero(asks):
-            before = (doc == doc[own]) & (centre + self.passage_words <= centre[own])
-            earlier = ~asks & ((doc < doc[own]) | before)
-            if earlier.any():
-                found[own] = self._compare(grid[own], sizes[own], grid[earlier], sizes[earlier])
+    def _search_tiles(self, rows: pa.RecordBatch, counts: np.ndarray) -> np.ndarray:
+        """Per window of tiles with so many, which ``width`` passages around its centre repeat."""
+        bounds = arrays.offsets_of(counts)
+        tile = arrays.owners(bounds)
+        grid, sizes = self._aligned(rows, bounds)
+        numbers = np.maximum.reduceat(grid.max(axis=1), bounds[:-1])[tile] + 1
+        doc, centre = rows["doc_id"].to_numpy(), rows["centre"].to_numpy()
+        asks = rows["asks"].to_numpy(zero_copy_only=False)
+        askers, found = np.flatnonzero(asks), np.zeros(sizes.shape, bool)
+        for some in arrays.stretches(counts[tile[askers]], _PORTION_WINDOWS):
+            own = askers[some]
+            asker = np.repeat(np.arange(len(own)), counts[tile[own]])
+            one, other = own[asker], arrays.ranges(bounds[tile[own]], counts[tile[own]])
+            before = (doc[other] == doc[one]) & (centre[other] + self.passage_words <= centre[one])
+            earlier = ~asks[other] & ((doc[other] < doc[one]) | before)
+            asker, other = asker[earlier], other[earlier]
+            ours, theirs = grid[own], grid[other]
+            possible = self._possible(ours, sizes[own], numbers[own], asker, theirs, sizes[other])
+            found[own] = self._confirmed(ours, asker, theirs, *possible)
         return found
 
-    def _aligned(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def _aligned(self, rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbered shingles with the centres in one column, and each passage's distinct ones.
 
-        Both are 0 where a window has no such shingle or passage.
+        Each tile counts from 1. Both are 0 where a window has no such shingle or passage.
         """
-        tokens = np.frombuffer(b"".join(tile["content"].to_pylist()), np.uint64)
-        starts = np.flatnonzero(np.frombuffer(b"".join(tile["starts"].to_pylist()), np.uint8))
-        length = pc.binary_length(tile["starts"]).to_numpy()
-        row = arrays.owners(arrays.offsets_of(length))
-        column = arrays.ranges(self.width - 1 - tile["lead"].to_numpy(), length)
-        grid = np.zeros((len(tile), 2 * self.width - 1), np.int64)
-        grid[row, column] = arrays.numbered(tokens)[0] + 1
-        sizes = np.zeros((len(tile), self.width), np.int16)
-        sizes[row[starts], column[starts]] = windows.sliding_sizes(tokens, self.width)[starts]
+        tokens = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint64)
+        starts = np.flatnonzero(np.frombuffer(b"".join(rows["starts"].to_pylist()), np.uint8))
+        length = pc.binary_length(rows["starts"]).to_numpy()
+        offsets = arrays.offsets_of(length)
+        row, tile = arrays.owners(offsets), arrays.owners(offsets[bounds])
+        column = arrays.ranges(self.width - 1 - rows["lead"].to_numpy(), length)
+        number, _ = arrays.numbered(tile << 32 | arrays.numbered(tokens)[0])
+        grid = np.zeros((len(rows), 2 * self.width - 1), np.int64)
+        grid[row, column] = number - number[offsets[bounds[:-1]]][tile] + 1
+        sizes = np.zeros((len(rows), self.width), np.int16)
+        sizes[row[starts], column[starts]] = windows.sliding_sizes(number, self.width)[starts]
         return grid, sizes
 
-    def _compare(
-        self, ours: np.ndarray, our_sizes: np.ndarray, theirs: np.ndarray, their_sizes: np.ndarray
-    ) -> np.ndarray:
-        """Which of a window's passages repeat one of the others'.
+    def _possible(
+        self,
+        ours: np.ndarray,
+        our_sizes: np.ndarray,
+        numbers: np.ndarray,
+        asker: np.ndarray,
+        theirs: np.ndarray,
+        their_sizes: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of one of their windows and its ``asker``, with the starts that may be repeats.
 
-        The shingles shared with the whole window bound each overlap from above. Where that bound
-        suffices, similarities are computed exactly, until a source is found or none is left.
+        The shingles shared with the whole window bound each overlap from above. An asker's tile
+        has so many ``numbers`` for its shingles.
         """
-        start = np.flatnonzero(our_sizes)
-        slot = np.zeros(max(ours.max(), theirs.max()) + 1, np.int16)
-        slot[ours] = np.arange(1, len(ours) + 1) * (ours > 0)
-        shared = slot.take(theirs)
-        holds = np.zeros((len(theirs), len(ours) + 1), bool)
+        tables = arrays.offsets_of(numbers)
+        slot, entries = np.zeros(tables[-1], np.int16), tables[:-1, None] + ours
+        slot[entries] = np.arange(1, 2 * self.width) * (ours > 0)
+        our_slots, shared = slot.take(entries), slot.take(tables[asker, None] + theirs)
+        holds = np.zeros((len(theirs), 2 * self.width), bool)
         np.put_along_axis(holds, shared, True, axis=1)
         totals = np.zeros(holds.shape, np.int16)
         np.cumsum(shared > 0, axis=1, dtype=np.int16, out=totals[:, 1:])
-        common, sizes = totals[:, start + self.width] - totals[:, start], their_sizes[:, start]
-        possible = common >= self.threshold * (our_sizes[start] + sizes - common) - _ROUNDING
-        possible &= (sizes > 0) & holds[:, slot[ours[start]]]
-        possible &= holds[:, slot[ours[start + self.width - 1]]]
-
-        found = np.zeros(self.width, bool)
-        while possible.any():
-            best = possible.sum(axis=1).argmax()
-            similarity = windows.sliding_jaccard(ours, theirs[best], self.width)[start]
-            similar = possible[best] & (similarity >= self.threshold)
-            found[start[similar]] = True
-            possible[best] = possible[:, similar] = False
+
+        pair, start = np.nonzero((our_sizes > 0)[asker] & (their_sizes > 0))
+        own, common = asker[pair], totals[pair, start + self.width] - totals[pair, start]
+        either = our_sizes[own, start] + their_sizes[pair, start] - common
+        possible = common >= self.threshold * either - _ROUNDING
+        possible &= holds[pair, our_slots[own, start]]
+        possible &= holds[pair, our_slots[own, start + self.width - 1]]
+        return pair[possible], start[possible]
+
+    def _confirmed(
+        self,
+        ours: np.ndarray,
+        asker: np.ndarray,
+        theirs: np.ndarray,
+        pair: np.ndarray,
+        start: np.ndarray,
+    ) -> np.ndarray:
+        """Which passages of our windows are repeats, by their exact similarities.
+
+        Each window tries its most promising pair, until its passages have a source or none is left.
+        """
+        found = np.zeros((len(ours), self.width), bool)
+        while len(pair):
+            left, promise = np.unique(pair, return_counts=True)
+            left = left[np.lexsort((-promise, asker[left]))]
+            best = left[arrays.runs(asker[left])[:-1]]
+            series = ours[asker[best]].ravel(), theirs[best].ravel()
+            similar = windows.sliding_jaccard(*series, self.width) >= self.threshold
+            row = np.searchsorted(asker[best], asker[pair])
+            tried = pair == best[row]
+            hit = tried & similar[row * ours.shape[1] + start]
+            found[asker[pair[hit]], start[hit]] = True
+            is_open = ~tried & ~found[asker[pair], start]
+            pair, start = pair[is_open], start[is_open]
         return found
 
 
@@ -194,7 +258,7 @@ def _flattened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         sizes = batch["suspects"].value_lengths().to_numpy()
         for some in arrays.stretches(sizes, _PORTION_SHINGLES):
-            fields = batch[some]["suspects"].flatten().flatten()
+            fields = map(batch[some]["suspects"].flatten().field, ("key", "place", "unexplained"))
             key, place, unexplained = (field.to_numpy(zero_copy_only=False) for field in fields)
             doc = arrays.owners(arrays.offsets_of(sizes[some]))
             yield batch[some], doc, key.view(np.uint64), place, unexplained
