@@ -3,11 +3,14 @@
 import math
 import textwrap
 from collections import Counter
+from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
+from tierlake.llm.corpus import stored
 from tierlake.llm.license_templates import RESERVED, standard_templates
 from tierlake.llm.licenses import scan_licenses
 
@@ -88,5 +91,32 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         assert (row.license, row.similarity) == ("one", pytest.approx(cosine, abs=1e-6))
 
 
+def test_prose_with_words_of_the_templates_is_not_stored(spark):
+    lines = [f"{prose(15, n)} was one for the {prose(15, -n)}" for n in range(1, 1_001)]
+    files = documents(spark, [(1, "a.txt", "\n".join([*lines, "MIT License"]))], SCHEMA)
+    counts = []
+
+    def counted(df):
+        copy = stored(df)
+        counts.append(copy.count())
+        return copy
+
+    with patch("tierlake.llm.licenses.stored", counted):
+        assert scan_licenses(files).first().license == "MIT"
+    assert sum(counts) < 3_000
+
+
+def test_a_limit_drops_exactly_the_matches_below_it(spark):
+    random, texts = Random(1), []
+    for name, wording in standard_templates():
+        for seed in range(4 * (name != RESERVED)):
+            words = wording.split() * random.randint(1, 3)
+            texts.append(" ".join([*words, prose(random.randint(0, 3 * len(words)), seed)]))
+    files = documents(spark, [(n, "a.c", text) for n, text in enumerate(texts)], SCHEMA)
+    expected = scan_licenses(files, min_similarity=0).where("similarity >= 0.5").collect()
+    assert 50 < len(expected) < len(texts) - 50
+    assert_same_rows(scan_licenses(files).dropna(subset="license"), expected)
+
+
 def test_no_files_have_no_licences(spark):
     assert scan_licenses(documents(spark, [], SCHEMA)).isEmpty()

@@ -6,7 +6,7 @@ built-in Spark expression.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierlake.llm.corpus import stored, whole_text
 from tierlake.llm.license_templates import RESERVED, standard_templates
 from tierlake.operators.joins import lookup
+from tierlake.plans.lineage import keeping_only_result
 from tierlake.sources.tables import table_of
 
 # Parts of words that suggest a notice, whatever the templates.
@@ -23,6 +24,8 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w-]+)?(\.(txt|md|rst|
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _HOLDER = r"copyright\s*(\(c\)|©|[0-9]{4})[^\n.]*"
 _WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+# Similarities are rounded, so one this far below a limit may still reach it.
+_ROUNDING = 1e-6
 
 
 def scan_licenses(
@@ -44,13 +47,7 @@ def scan_licenses(
     path = F.col("path").cast("string")
     files = files.select(F.struct("doc_id", path.alias("path")).alias("file"), whole_text())
     templates = list(templates or standard_templates())
-    notices = _notices(files, _distinctive_words(files.sparkSession, templates))
-    matches = _best_matches(notices, templates)
-    own = stored(
-        matches.where(F.col("similarity") >= min_similarity)
-        .groupBy("file")
-        .agg(F.min(_finding()).alias("own"))
-    )
+    own = _own_findings(files, templates, min_similarity)
 
     located = files.select("file", _directory().alias("directory"))
     declared = stored(
@@ -84,6 +81,22 @@ def scan_licenses(
     )
 
 
+@keeping_only_result
+def _own_findings(
+    files: DataFrame, templates: list[tuple[str, str]], min_similarity: float
+) -> DataFrame:
+    """Each ``file`` that has notices of its ``own``, with the best of them."""
+    postings = _postings(files.sparkSession, templates)
+    may_match = _reach_test(postings, len(templates), min_similarity)
+    notices = _notices(files, _distinctive_words(files.sparkSession, templates), may_match)
+    return (
+        _best_matches(notices, postings, len(templates))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("file")
+        .agg(F.min(_finding()).alias("own"))
+    )
+
+
 def _distinctive_words(spark: SparkSession, templates: list[tuple[str, str]]) -> list[str]:
     """Of each template, the words that the fewest licences use, with numbers as a last resort.
 
@@ -103,45 +116,95 @@ def _distinctive_words(spark: SparkSession, templates: list[tuple[str, str]]) ->
     return sorted(distinctive)
 
 
-def _notices(files: DataFrame, distinctive: list[str]) -> DataFrame:
-    """The lines, paragraphs and whole licence files that use a legal or a distinctive word."""
+def _postings(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """Each template's terms, with their weights and the number of templates that are ``holders``.
+
+    Terms are weighted by their rarity among the templates, so a file's result does not depend on
+    the other files.
+    """
+    weight, template = F.col("weight"), Window.partitionBy("template")
+    rows = [(number, name, text.lower()) for number, (name, text) in enumerate(templates)]
+    wordings = table_of(spark, rows, "template int, license string, text string")
+    return stored(
+        _term_counts(wordings, "template", "license")
+        .withColumn("holders", F.count("*").over(Window.partitionBy("term")))
+        .withColumn("weight", _tf_idf(F.col("count"), F.col("holders"), len(rows)))
+        .withColumn("unit_weight", weight / F.sqrt(F.sum(weight * weight).over(template)))
+    )
+
+
+def _reach_test(
+    postings: DataFrame, templates: int, min_similarity: float
+) -> Callable[[Column], Column]:
+    """A test of a notice's words that fails only if no template can be similar enough.
+
+    A cosine is at most the part of the notice's length that lies in terms known from the templates.
+    Those are weighed from above: in tiers, each as its rarest term, and at the tier's mean count,
+    as squared weights are concave in the counts. The other terms are weighed from below.
+    """
+    tiers = defaultdict(dict)
+    for term, holders in postings.select("term", "holders").distinct().collect():
+        tiers[holders.bit_length()][term] = holders
+    vocabulary = [term for tier in tiers.values() for term in tier]
+    least = max(min_similarity - _ROUNDING, 0) ** 2
+
+    def most_squares(known: Column, tier: dict[str, int]) -> Column:
+        def weighed(terms: Column) -> Column:
+            distinct, holders = F.size(F.array_distinct(terms)), F.lit(min(tier.values()))
+            total = _given(distinct, lambda n: n * squared(F.size(terms) / n, holders))
+            return F.when(F.size(terms) > 0, total).otherwise(0.0)
+
+        return _given(F.filter(known, lambda term: term.isin(*tier)), weighed)
+
+    def squared(count: Column, holders: Column) -> Column:
+        return _tf_idf(count, holders, templates) ** 2
 
-    def is_legal(text: Column) -> Column:
-        cites = F.exists(_words(text), lambda word: word.isin(distinctive))
+    def reaches(terms: Column) -> Column:
+        def outweighs(known: Column) -> Column:
+            unknown = F.size(F.array_distinct(terms)) - F.size(F.array_distinct(known))
+            inside = sum((most_squares(known, tier) for tier in tiers.values()), F.lit(0.0))
+            return (1 - least) * inside >= least * unknown * squared(F.lit(1), F.lit(0))
+
+        return _given(F.filter(terms, lambda term: term.isin(vocabulary)), outweighs)
+
+    return lambda words: _given(_terms(words), reaches)
+
+
+def _notices(
+    files: DataFrame, distinctive: list[str], may_match: Callable[[Column], Column]
+) -> DataFrame:
+    """The lines, paragraphs and whole licence files that use a legal or a distinctive word.
+
+    Ordinary prose has such words too, so what cannot match is dropped before it leaves its row.
+    """
+
+    def is_legal(text: Column, words: Column) -> Column:
+        cites = F.exists(words, lambda word: word.isin(distinctive))
         return F.greatest(*(text.contains(word) for word in _LEGAL_WORDS)) | cites
 
-    legal = files.select("file", F.lower("text").alias("text")).where(is_legal(F.col("text")))
+    def is_notice(text: Column) -> Column:
+        return _given(_words(text), lambda words: is_legal(text, words) & may_match(words))
+
+    lowered = files.select("file", F.lower("text").alias("text"))
+    legal = lowered.where(is_legal(F.col("text"), _words()))
     whole = F.array(F.when(_is_license_file(), F.col("text")))
     parts = F.concat(F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK), whole)
-    notices = F.array_distinct(F.filter(parts, is_legal))
+    notices = F.filter(F.array_distinct(F.array_compact(parts)), is_notice)
     return legal.select("file", F.explode(notices).alias("text"))
 
 
-def _best_matches(notices: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
+def _best_matches(notices: DataFrame, postings: DataFrame, templates: int) -> DataFrame:
     """Each notice's ``file`` with the closest ``license`` and its ``similarity``.
 
-    Terms are weighted by their rarity among the templates, so a file's result does not depend on
-    the other files. The templates are a list in the caller's memory, which bounds the broadcasts.
-    A header that many files share is compared once.
+    The templates are a list in the caller's memory, which bounds the broadcasts. A header that many
+    files share is compared once.
     """
-    weight, template = F.col("weight"), Window.partitionBy("template")
-    rows = [(number, name, text.lower()) for number, (name, text) in enumerate(templates)]
-    wordings = table_of(notices.sparkSession, rows, "template int, license string, text string")
-
-    def tf_idf(holders: Column) -> Column:
-        return (1 + F.log("count")) * (1 + F.log((len(rows) + 1) / (holders + 1)))
-
-    postings = stored(
-        _term_counts(wordings, "template", "license")
-        .withColumn("holders", F.count("*").over(Window.partitionBy("term")))
-        .withColumn("weight", tf_idf(F.col("holders")))
-        .withColumn("unit_weight", weight / F.sqrt(F.sum(weight * weight).over(template)))
-    )
+    weight, tf_idf = F.col("weight"), _tf_idf(F.col("count"), F.zeroifnull("holders"), templates)
     notices = stored(notices.withColumn("notice", F.unhex(F.sha2("text", 256))))
     vectors = stored(
         _term_counts(notices.dropDuplicates(["notice"]), "notice")
         .join(F.broadcast(postings.select("term", "holders").distinct()), "term", "left")
-        .select("notice", "term", tf_idf(F.coalesce("holders", F.lit(0))).alias("weight"))
+        .select("notice", "term", tf_idf.alias("weight"))
     )
     lengths = vectors.groupBy("notice").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
     closest = (
@@ -160,14 +223,28 @@ def _words(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, _HOLDER, " "), F.lit(_WORD), 0)
 
 
+def _terms(words: Column) -> Column:
+    """The words, and each pair of neighbouring words."""
+    pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The ``count`` of each word and each pair of neighbouring words, but for a holder's name."""
-    pairs = "transform(words, (word, place) -> word || ' ' || get(words, place + 1))"
-    terms = F.explode(F.concat("words", F.array_compact(F.expr(pairs)))).alias("term")
+    """The ``count`` of each term, but for a holder's name."""
+    terms = F.explode(_terms(F.col("words"))).alias("term")
     split = texts.select(*keys, _words().alias("words")).select(*keys, terms)
     return split.groupBy(*keys, "term").count()
 
 
+def _tf_idf(count: Column, holders: Column, templates: int) -> Column:
+    return (1 + F.log(count)) * (1 + F.log((templates + 1) / (holders + 1)))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is computed once, however often the expression names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _finding() -> Column:
     """A match as a value of which the lowest is the best."""
     return F.struct(
