@@ -2,13 +2,15 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.sources.layers import Lake
 
@@ -49,6 +51,23 @@ def scratch_bytes(folder: Path) -> list[int]:
     return [sum(file.stat().st_size for file in table.glob("*.parquet")) for table in tables]
 
 
+@contextmanager
+def shuffles_of(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        written.update(rows=figures.shuffleWriteRecords(), bytes=figures.shuffleWriteBytes())
+
+
 def report(lake: Lake, name: str) -> dict:
     """The figures that a job has reported."""
     return json.loads(Path(lake.root, "reports", f"{name}.json").read_text())
