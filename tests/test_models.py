@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import duck
+from tests.support import assert_same_rows, duck, shuffles_of
 from tierlake.accidents import queries as accidents
 from tierlake.drives import queries as drives
 from tierlake.drives.cleaning import READINGS
@@ -100,6 +100,31 @@ def test_a_sharded_key_gets_the_ridge_solution_over_all_its_votes(ratings):
         np.testing.assert_allclose(busiest.vector, np.linalg.solve(gram, residuals @ design))
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_votes_are_shuffled_once_for_all_biases_and_solutions(spark):
+    pairs = spark.range(40_000).selectExpr("id div 200 AS user_id", "id % 200 AS movie_id")
+    votes = materialize(pairs.withColumn("rating", F.expr("float(1 + user_id * movie_id % 5)")))
+    held_out = materialize(votes.where("user_id = movie_id"))
+    with shuffles_of(spark) as shuffled:
+        training = TrainingSet(votes, 10_000, held_out)
+        model = training.fit(Settings(iterations=1))
+    assert training.rows == 39_800 and shuffled["rows"] < 2 * training.rows
+    assert_same_rows(model.users.select("user_id", "votes"), [(n, 199) for n in range(200)])
+
+
+def test_a_user_whose_votes_fill_several_blocks_gets_one_vector(spark):
+    pairs = spark.range(3_000).selectExpr("greatest(id div 10, 99) user_id", "id % 1000 movie_id")
+    votes = materialize(pairs.withColumn("rating", F.expr("float(1 + user_id * movie_id % 5)")))
+    tastes = spark.range(1_000).selectExpr("id AS movie_id", "array(sin(id), cos(id)) AS vector")
+    together, spread = (
+        TrainingSet(votes, size)
+        .solve("user_id", tastes, Settings(factors=2))
+        .selectExpr("user_id", "votes", "bias", "vector[0]", "vector[1]")
+        for size in (10_000, 100)
+    )
+    assert_same_rows(spread, together)
+
+
 def test_tuning_marks_the_one_best_setting(ratings):
     settings = recommender.tune(ratings).toPandas()
     (best,) = settings[settings.is_best].itertuples()
