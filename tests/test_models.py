@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duck, shuffles_of
+from tests.support import assert_same_rows, duck, scratch_bytes, shuffles_of
 from tierlake.accidents import queries as accidents
 from tierlake.drives import queries as drives
 from tierlake.drives.cleaning import READINGS
@@ -125,6 +125,13 @@ def test_a_user_whose_votes_fill_several_blocks_gets_one_vector(spark):
     assert_same_rows(spread, together)
 
 
+def test_tuning_keeps_no_tables_of_the_models_that_it_has_tested(ratings, scratch):
+    grid = [Settings(factors, iterations=1) for factors in (2, 3)]
+    assert recommender.tune(ratings, grid).count() == 2
+    # The held-out votes, the training votes, and the biases of users and of films.
+    assert len(scratch_bytes(scratch)) == 4
+
+
 def test_tuning_marks_the_one_best_setting(ratings):
     settings = recommender.tune(ratings).toPandas()
     (best,) = settings[settings.is_best].itertuples()
