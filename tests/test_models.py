@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -132,6 +133,12 @@ def test_tuning_keeps_no_tables_of_the_models_that_it_has_tested(ratings, scratc
     assert len(scratch_bytes(scratch)) == 4
 
 
+def test_similar_films_store_no_times_of_votes(spark, awkward_tables, scratch):
+    assert not films.similar_films(spark, awkward_tables).isEmpty()
+    stored = {name for file in scratch.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "rating" in stored and "rated_at" not in stored
+
+
 def test_tuning_marks_the_one_best_setting(ratings):
     settings = recommender.tune(ratings).toPandas()
     (best,) = settings[settings.is_best].itertuples()
