@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.made_up import ODD_TEXTS, documents, edited, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, scratch_bytes
 from tierlake.llm.corpus import BENCHMARK, DOCUMENTS, stored
 from tierlake.llm.queries import END_ID, packing_layout
 from tierlake.session import configured
@@ -77,6 +77,14 @@ def test_packing_writes_the_sequences_that_its_layout_describes(spark, tmp_path)
         assert ids[4 * length :] == END_ID.to_bytes(4, "little") * (4_096 - length)
 
 
+def test_packing_keeps_one_small_copy_of_the_ids_and_places_them_once(spark, tmp_path, scratch):
+    docs = documents(spark, [(n, prose(1_000 + n, n)) for n in range(100)])
+    layout = corpus_pipeline.pack(spark, docs, str(tmp_path))
+    assert "Exchange" not in physical_plan(layout)
+    (copy,) = scratch_bytes(scratch)
+    assert copy < 2 * layout.agg(F.sum("length")).first()[0]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
 

@@ -11,7 +11,8 @@ from tierlake.llm.quality import judge_quality
 from tierlake.llm.substring_dedup import SubstringDedup
 from tierlake.llm.token_counts import count_tokens
 from tierlake.llm.tokenizing import Vocabulary
-from tierlake.plans.lineage import freeing_shuffles, scratch_folder
+from tierlake.plans.lineage import freeing_shuffles, keeping_only_result, scratch_folder
+from tierlake.session import configured
 
 CONTEXT_TOKENS = 4_096
 END_ID = 2
@@ -50,8 +51,11 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 def write_training_sequences(docs: DataFrame, folder: str) -> DataFrame:
     """Write the sequences, padded with the end id, to a new Parquet folder; return their layout."""
     pieces = packing.cut_pieces(docs, Vocabulary.read(WORD_VOCABULARY), END_ID, CONTEXT_TOKENS)
-    placed = packing.place_pieces(pieces, CONTEXT_TOKENS)
-    with freeing_shuffles(docs.sparkSession):
+    # Token ids have few literal repeats, so they shrink only under a codec that also counts bytes.
+    compressed = configured(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"})
+    with compressed, freeing_shuffles(docs.sparkSession):
+        # Placing and assembling each shuffle the ids; the first is freed before the second begins.
+        placed = keeping_only_result(packing.place_pieces)(pieces, CONTEXT_TOKENS)
         packing.assemble_sequences(placed, CONTEXT_TOKENS, END_ID).write.parquet(folder)
     return _with_checksums(placed)
 
