@@ -77,5 +77,6 @@ def nothing_fits_a_broadcast(spark):
 def scratch(spark, tmp_path):
     """An empty shared folder, which shows what one test stores."""
     shared_folder(spark)
-    with patch("tierlake.plans.lineage.shared_folder", return_value=str(tmp_path / "shared")):
+    # Not a mock: that would remember the session, and could then not travel with a task.
+    with patch("tierlake.plans.lineage.shared_folder", lambda _: str(tmp_path / "shared")):
         yield tmp_path / "shared"
