@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import by_id, documents, edited, odd_rows, prose, split
-from tests.support import assert_same_rows, scratch_bytes
+from tests.support import assert_same_rows, scratch_bytes, shuffles_of
 from tierlake.llm import compact_windows as windows
 from tierlake.llm.arrays import mix, odd_multipliers, offsets_of
 from tierlake.llm.substring_dedup import SubstringDedup
@@ -120,6 +120,41 @@ def test_a_search_in_passes_loses_nothing_and_leaves_only_its_result(spark, scra
     assert len(scratch_bytes(scratch)) == 2
 
 
+def test_the_windows_of_a_text_are_computed_once(spark):
+    hashed = spark.sparkContext.accumulator(0)
+
+    class Counting(SubstringDedup):
+        def _windows(self, batches):
+            for batch in batches:
+                hashed.add(len(batch))
+                yield from super()._windows([batch])
+
+    texts = {1: PASSAGE, 2: PASSAGE, 3: prose(80, 4)}
+    assert removed_words(spark, Counting(), texts) == {(2, place) for place in range(120)}
+    assert hashed.value == len(texts)
+
+
+def test_plain_copies_are_found_without_shuffling_a_row_per_word(spark):
+    texts = {n: prose(2_000, n // 2) for n in range(10)}
+    with shuffles_of(spark) as shuffled:
+        removed = removed_words(spark, SubstringDedup(passage_words=200), texts)
+    assert removed == {(n, place) for n in range(1, 10, 2) for place in range(2_000)}
+    assert shuffled["rows"] < len(removed)
+
+
+def test_copies_of_texts_that_repeat_their_own_shingles_are_cut(spark):
+    refrains = [" ".join((prose(n, n).split() * 50)[:50]) for n in range(1, 46)]
+    texts = dict(enumerate([*refrains, *(f"once again {refrain}" for refrain in refrains)]))
+    expected = {(n, place) for n, places in exact_repeats(texts).items() for place in places}
+    assert expected and removed_words(spark, SubstringDedup(), texts) == expected
+
+
+def test_the_same_shingles_in_another_order_are_a_repeat(spark):
+    refrain = prose(46, 5).split() * 2
+    texts = {1: " ".join(refrain[:50]), 2: " ".join(refrain[20:70])}
+    assert removed_words(spark, SubstringDedup(), texts) == {(2, place) for place in range(50)}
+
+
 def test_cutting_keeps_columns_and_spacing_and_drops_emptied_rows(spark):
     same = [(1, f" {PASSAGE}\n"), (None, PASSAGE), (5, None), (6, "")]
     repeats = [(2, f"é  a\n{PASSAGE} b\tc "), (3, PASSAGE), (4, f"d \n{PASSAGE} ")]
@@ -147,6 +182,14 @@ def test_each_passage_lies_in_the_one_window_of_its_minimum(texts, width):
     assert all(s <= c < s + width and ranks[c] == ranks[s : s + width].min() for s, c in held)
 
 
+@pytest.mark.parametrize("shares", [2, 4, 6])
+def test_the_shares_of_the_hash_functions_have_each_window_once(shares):
+    texts = mix(np.arange(300) % 70), np.array([0, 100, 103, 300])
+    parts = (windows.compact_windows(*texts, 9, 6, slice(n, None, shares)) for n in range(shares))
+    shared_out = [window for part in parts for window in zip(*part)]
+    assert sorted(shared_out) == sorted(zip(*windows.compact_windows(*texts, 9, 6)))
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=4, max_size=30))
 def test_sliding_jaccard_equals_that_of_the_sets(pairs):

@@ -71,6 +71,13 @@ def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 
+def seen_before(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which 64-bit hashes their owner has at an earlier place too."""
+    # Values are numbered as they first appear, so only a new one raises the highest number.
+    number, _ = numbered(hashes + mix(owner))
+    return np.diff(np.maximum.accumulate(number), prepend=-1) == 0
+
+
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each list as one Arrow value."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
@@ -78,6 +85,12 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def from_binary(lists: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of lists that :func:`as_binary` has packed."""
+    values = np.frombuffer(b"".join(lists.to_numpy(zero_copy_only=False)), dtype)
+    return values, offsets_of(pc.binary_length(lists).to_numpy()) // values.itemsize
+
+
 def stretches(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to about the budget. A larger row stays whole."""
     bounds = runs(offsets_of(sizes)[:-1] // budget).tolist()

@@ -17,30 +17,39 @@ _LOW_HALF = (1 << 32) - 1
 
 
 def compact_windows(
-    tokens: np.ndarray, offsets: np.ndarray, width: int, hashes: int
+    tokens: np.ndarray, offsets: np.ndarray, width: int, hashes: int, only: slice = slice(None)
 ) -> tuple[np.ndarray, ...]:
     """The windows of several texts under each hash function: min-hash, centre, first and last.
 
     The passages of ``width`` tokens that start from ``first`` to ``last`` have their minimum at
-    ``centre``. Under one function, each passage lies in exactly one window.
+    ``centre``. Under one function, each passage lies in exactly one window. ``only`` picks some of
+    the functions.
     """
     place = ranges(0, np.diff(offsets))
     scattered = (place.astype(np.uint32) * np.uint32(_SCATTER)).astype(np.uint64)
-    keys = np.zeros(len(tokens) + 1, np.uint64)
-    found = [(tokens[:0], place[:0], place[:0], place[:0])]
-    for multiplier in odd_multipliers(hashes):
-        keys[:-1] = tokens * multiplier & ~np.uint64(_LOW_HALF) | scattered
-        # The trees grow from their roots, a level at a time, as long as subtrees are wide enough.
-        spans = np.column_stack([offsets[:-1], offsets[1:]])
-        while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
-            start, stop = spans.T
-            lowest = np.minimum.reduceat(keys[: stop[-1] + 1], spans.ravel())[::2]
-            centre = start - place[start] + lowest.astype(np.uint32) * np.uint32(_GATHER)
-            first, last = np.maximum(start, centre - width + 1), np.minimum(centre, stop - width)
-            found.append((tokens[centre] + multiplier, centre, first, last))
-            spans = np.column_stack([start, centre, centre + 1, stop]).reshape(-1, 2)
-    min_hash, centre, first, last = map(np.concatenate, zip(*found))
-    return mix(min_hash), centre, first, last
+    multipliers, size = odd_multipliers(hashes)[only], len(tokens) + 1
+    keys = np.zeros((len(multipliers), size), np.uint64)
+    for row, multiplier in zip(keys[:, :-1], multipliers):
+        np.multiply(tokens, multiplier, out=row)
+        row &= ~np.uint64(_LOW_HALF)
+        row |= scattered
+    roots = offsets + np.arange(len(multipliers))[:, None] * size
+    # A subtree has a start, a stop, and the origin of the text that it lies in.
+    spans = np.stack([roots[:, :-1], roots[:, 1:], roots[:, :-1]]).reshape(3, -1)
+    found = [(place[:0],) * 3]
+    # All trees grow from their roots, a level at a time, as long as subtrees are wide enough.
+    while (spans := spans.compress(spans[1] - spans[0] >= width, axis=1)).size:
+        start, stop, origin = spans
+        lowest = np.minimum.reduceat(keys.ravel()[: stop[-1] + 1], spans[:2].T.ravel())[::2]
+        centre = origin + lowest.astype(np.uint32) * np.uint32(_GATHER)
+        found.append((start, centre, stop))
+        spans = spans.repeat(2, axis=1)
+        spans[1, ::2], spans[0, 1::2] = centre, centre + 1
+    start, centre, stop = map(np.concatenate, zip(*found))
+    first, last = np.maximum(start, centre - width + 1), np.minimum(centre, stop - width)
+    function = centre // size
+    centre, first, last = (column - function * size for column in (centre, first, last))
+    return mix(tokens[centre] + multipliers[function]), centre, first, last
 
 
 def covered(

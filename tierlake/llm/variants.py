@@ -3,7 +3,7 @@
 A window travels with its shingles. Those of a min-hash are cut into blocks of asking and of offered
 windows, and each pair of blocks, a tile, is a unit of work of bounded size. No pair leaves a task.
 Windows overlap and together outweigh their texts, so many are searched in several passes, each over
-its own share of the min-hashes. Only the windows of one pass are offered on disk at a time.
+its own share of the hash functions. Only the windows of one pass are offered on disk at a time.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tierlake.llm import arrays
 from tierlake.llm import compact_windows as windows
 from tierlake.llm.corpus import stored
-from tierlake.llm.sieve import join_by_id, sift
+from tierlake.llm.sieve import sift
 from tierlake.operators.joins import lookup
 from tierlake.operators.skew import each_piece, piece_of
 from tierlake.plans.lineage import keeping_only_result
@@ -30,6 +30,8 @@ _WINDOWS = "key bigint, lead bigint, content binary, starts binary, doc_id bigin
 _TILE = ("key", "asking_block", "offered_block")
 _PORTION_SHINGLES = 1 << 15
 _PORTION_WINDOWS = 1 << 11
+_PORTION_PAIRS = 1 << 13
+_SKETCH_BITS = 512
 _ROUNDING = 1e-9
 
 ASKING_WINDOWS_PER_PASS = 200_000
@@ -45,23 +47,45 @@ class VariantSearch:
     hashes: int
     block_windows: int
 
-    def repeats(self, suspects: DataFrame, known: DataFrame) -> DataFrame:
+    def repeats(self, suspects: DataFrame, settled: DataFrame) -> DataFrame:
         """The ``doc_id``, ``start`` and ``stop`` of stretches of words that are repeats.
 
-        A document's ``suspects`` are shingles in order, each with its ``key``, its ``place`` and
-        whether the passage from there is ``unexplained``. ``known`` has per ``doc_id`` the places
-        of the shingles ``seen`` earlier, and those of the passages that are ``settled`` already.
+        A document's ``suspects`` are spans in order. Their ``shingles`` are packed into one value,
+        as are the flags for whether the passage from each is ``unexplained``. ``settled`` has the
+        ``doc_id`` and ``start`` of the passages that are known as repeats already.
         """
-        asking = stored(join_by_id(suspects, known).mapInArrow(self._asking, _WINDOWS))
+        asking = self._asking_windows(suspects, settled)
         # With a pass per hash function, a pass holds each shingle only about twice.
         passes = min(asking.count() // ASKING_WINDOWS_PER_PASS + 1, self.hashes)
         found = [self._pass(suspects, asking, share, passes) for share in range(passes)]
         return reduce(DataFrame.union, found)
 
+    @keeping_only_result
+    def _asking_windows(self, suspects: DataFrame, settled: DataFrame) -> DataFrame:
+        """The windows of the passages that may still be repeats, each with its hash ``function``.
+
+        Knowing which of their shingles are new spares the texts that only share a common line
+        from being compared in pairs.
+        """
+        new = (
+            suspects.mapInArrow(_distinct_shingles, "doc_id bigint, key bigint, place bigint")
+            .groupBy("key")
+            .agg(F.min("doc_id").alias("doc_id"), F.min_by("place", "doc_id").alias("place"))
+            .drop("key")
+        )
+        known = (
+            new.unionByName(settled, allowMissingColumns=True)
+            .repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list("place").alias("new"), F.collect_list("start").alias("settled"))
+        )
+        cases = suspects.join(known.hint("merge"), "doc_id", "left")
+        return cases.mapInArrow(self._asking, f"{_WINDOWS}, function bigint")
+
     @keeping_only_result
     def _pass(self, suspects: DataFrame, asking: DataFrame, share: int, shares: int) -> DataFrame:
-        """The repeats that one of so many shares of the min-hashes leads to."""
-        asking = asking.where(F.pmod("key", F.lit(shares)) == share)
+        """The repeats that one of so many shares of the hash functions leads to."""
+        asking = asking.where(F.col("function") % shares == share).drop("function")
         on_offer = suspects.mapInArrow(partial(self._offered, share, shares), _WINDOWS)
         wanted, _ = sift(on_offer, asking, "key")
         offered = stored(
@@ -95,14 +119,16 @@ class VariantSearch:
     def _asking(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A passage that starts or ends with a new shingle, or has too many, repeats nothing."""
         for rows, doc, tokens, place, unexplained in _flattened(batches):
-            seen, settled = (_listed(rows[name], doc, place) for name in ("seen", "settled"))
-            sizes = windows.sliding_sizes(tokens, self.width)
-            common = sizes - windows.sliding_sums(~seen, self.width).astype(np.int64)
-            starts = unexplained & ~settled & seen
-            starts[: len(sizes)] &= seen[self.width - 1 :]
+            new, settled = (_listed(rows[name], doc, place) for name in ("new", "settled"))
+            sizes = windows.sliding_sizes(arrays.numbered(tokens)[0], self.width)
+            common = sizes - windows.sliding_sums(new, self.width).astype(np.int64)
+            starts = unexplained & ~settled & ~new
+            starts[: len(sizes)] &= ~new[self.width - 1 :]
             starts[: len(sizes)] &= common >= self.threshold * sizes - _ROUNDING
             if starts.any():
-                yield self._windows(rows, doc, tokens, place, starts)
+                for function in range(self.hashes):
+                    found = self._windows(rows, doc, tokens, place, starts, function, self.hashes)
+                    yield found.append_column("function", pa.repeat(function, len(found)))
 
     def _offered(
         self, share: int, shares: int, batches: Iterator[pa.RecordBatch]
@@ -117,16 +143,16 @@ class VariantSearch:
         tokens: np.ndarray,
         place: np.ndarray,
         starts: np.ndarray,
-        share: int = 0,
-        shares: int = 1,
+        share: int,
+        shares: int,
     ) -> pa.RecordBatch:
         """A share of the windows that hold any of the passages flagged in ``starts``."""
         unbroken = arrays.runs(doc, place - np.arange(len(place)))
-        found = windows.compact_windows(tokens, unbroken, self.width, self.hashes)
+        functions = slice(share, None, shares)
+        found = windows.compact_windows(tokens, unbroken, self.width, self.hashes, functions)
         flagged = arrays.offsets_of(starts)
         holds_any = flagged[found[3] + 1] > flagged[found[2]]
-        chosen = holds_any & (found[0].view(np.int64) % shares == share)
-        key, centre, first, last = (column[chosen] for column in found)
+        key, centre, first, last = (column[holds_any] for column in found)
         length = last - first + self.width
         spanned, offsets = arrays.ranges(first, length), arrays.offsets_of(length)
         own_starts = starts[spanned] & (spanned <= np.repeat(last, length))
@@ -164,16 +190,25 @@ class VariantSearch:
         doc, centre = rows["doc_id"].to_numpy(), rows["centre"].to_numpy()
         asks = rows["asks"].to_numpy(zero_copy_only=False)
         askers, found = np.flatnonzero(asks), np.zeros(sizes.shape, bool)
-        for some in arrays.stretches(counts[tile[askers]], _PORTION_WINDOWS):
+        sketches, unsketched = _sketched(grid)
+        # A pair reaches the threshold only if it shares this part of both its passages' sizes.
+        part = self.threshold / (1 + self.threshold)
+        needed = part * sizes.min(axis=1, where=sizes > 0, initial=self.width)
+        for some in arrays.stretches(counts[tile[askers]], _PORTION_PAIRS):
             own = askers[some]
-            asker = np.repeat(np.arange(len(own)), counts[tile[own]])
-            one, other = own[asker], arrays.ranges(bounds[tile[own]], counts[tile[own]])
+            one = np.repeat(own, counts[tile[own]])
+            other = arrays.ranges(bounds[tile[own]], counts[tile[own]])
             before = (doc[other] == doc[one]) & (centre[other] + self.passage_words <= centre[one])
             earlier = ~asks[other] & ((doc[other] < doc[one]) | before)
-            asker, other = asker[earlier], other[earlier]
-            ours, theirs = grid[own], grid[other]
-            possible = self._possible(ours, sizes[own], numbers[own], asker, theirs, sizes[other])
-            found[own] = self._confirmed(ours, asker, theirs, *possible)
+            one, other = one[earlier], other[earlier]
+            bits = np.bitwise_count(sketches.take(one, axis=1) & sketches.take(other, axis=1))
+            at_most = np.minimum(unsketched[one], unsketched[other]) + bits.sum(0, dtype=np.int16)
+            close = at_most >= needed[one] + needed[other] - _ROUNDING
+            if close.any():
+                own, asker = np.unique(one[close], return_inverse=True)
+                ours, theirs, their_sizes = grid[own], grid[other[close]], sizes[other[close]]
+                pairs = self._possible(ours, sizes[own], numbers[own], asker, theirs, their_sizes)
+                found[own] = self._confirmed(ours, asker, theirs, *pairs)
         return found
 
     def _aligned(self, rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,18 +216,16 @@ class VariantSearch:
 
         Each tile counts from 1. Both are 0 where a window has no such shingle or passage.
         """
-        tokens = np.frombuffer(b"".join(rows["content"].to_pylist()), np.uint64)
-        starts = np.flatnonzero(np.frombuffer(b"".join(rows["starts"].to_pylist()), np.uint8))
-        length = pc.binary_length(rows["starts"]).to_numpy()
-        offsets = arrays.offsets_of(length)
-        row, tile = arrays.owners(offsets), arrays.owners(offsets[bounds])
-        column = arrays.ranges(self.width - 1 - rows["lead"].to_numpy(), length)
-        number, _ = arrays.numbered(tile << 32 | arrays.numbered(tokens)[0])
-        grid = np.zeros((len(rows), 2 * self.width - 1), np.int64)
-        grid[row, column] = number - number[offsets[bounds[:-1]]][tile] + 1
-        sizes = np.zeros((len(rows), self.width), np.int16)
-        sizes[row[starts], column[starts]] = windows.sliding_sizes(number, self.width)[starts]
-        return grid, sizes
+        tokens, offsets = arrays.from_binary(rows["content"], np.uint64)
+        starts = np.flatnonzero(arrays.from_binary(rows["starts"], bool)[0])
+        grid = np.zeros((len(rows), 2 * self.width - 1), np.int32)
+        sizes, per_tile = np.zeros(grid.shape, np.int16), np.diff(offsets[bounds])
+        centres = np.arange(self.width - 1, grid.size, grid.shape[1])
+        cell = arrays.ranges(centres - rows["lead"].to_numpy(), np.diff(offsets))
+        number, _ = arrays.numbered(tokens + np.repeat(arrays.mix(bounds[:-1]), per_tile))
+        grid.ravel()[cell] = number - np.repeat(number[offsets[bounds[:-1]]] - 1, per_tile)
+        sizes.ravel()[cell[starts]] = windows.sliding_sizes(number, self.width)[starts]
+        return grid, sizes[:, : self.width]
 
     def _possible(
         self,
@@ -213,7 +246,7 @@ class VariantSearch:
         slot[entries] = np.arange(1, 2 * self.width) * (ours > 0)
         our_slots, shared = slot.take(entries), slot.take(tables[asker, None] + theirs)
         holds = np.zeros((len(theirs), 2 * self.width), bool)
-        np.put_along_axis(holds, shared, True, axis=1)
+        holds.ravel()[np.arange(0, holds.size, 2 * self.width)[:, None] + shared] = True
         totals = np.zeros(holds.shape, np.int16)
         np.cumsum(shared > 0, axis=1, dtype=np.int16, out=totals[:, 1:])
 
@@ -253,18 +286,42 @@ class VariantSearch:
         return found
 
 
+def _sketched(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column of bits for the shingles of each window, and how many got no bit of their own.
+
+    Two windows share no more shingles than bits, but for those.
+    """
+    bits, lengths = np.zeros((len(grid), _SKETCH_BITS), bool), np.count_nonzero(grid, axis=1)
+    firsts = np.repeat(np.arange(0, bits.size, _SKETCH_BITS), lengths)
+    bits.ravel()[firsts + grid[grid > 0] % _SKETCH_BITS] = True
+    sketches = np.packbits(bits, axis=1).view(np.uint64).T.copy()
+    return sketches, lengths - np.bitwise_count(sketches).sum(axis=0, dtype=np.int16)
+
+
 def _flattened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Some documents at a time, with the row and the fields of each of their suspects."""
+    """Some documents at a time, with the row, hash, place and flag of each suspect shingle."""
     for batch in batches:
-        sizes = batch["suspects"].value_lengths().to_numpy()
+        sizes = pc.binary_length(batch["unexplained"]).to_numpy()
         for some in arrays.stretches(sizes, _PORTION_SHINGLES):
-            fields = map(batch[some]["suspects"].flatten().field, ("key", "place", "unexplained"))
-            key, place, unexplained = (field.to_numpy(zero_copy_only=False) for field in fields)
-            doc = arrays.owners(arrays.offsets_of(sizes[some]))
-            yield batch[some], doc, key.view(np.uint64), place, unexplained
+            rows = batch[some]
+            start, stop = (field.to_numpy() for field in rows["suspects"].flatten().flatten())
+            tokens, offsets = arrays.from_binary(rows["shingles"], np.uint64)
+            flags, _ = arrays.from_binary(rows["unexplained"], bool)
+            yield rows, arrays.owners(offsets), tokens, arrays.ranges(start, stop - start), flags
+
+
+def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each suspect shingle of a document, at the first of its places there."""
+    for rows, doc, tokens, place, _ in _flattened(batches):
+        first = np.flatnonzero(~arrays.seen_before(doc, tokens))
+        ids, key = rows["doc_id"].take(doc[first]), tokens[first].view(np.int64)
+        yield pa.record_batch({"doc_id": ids, "key": key, "place": place[first]})
 
 
 def _listed(places: pa.Array, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which places are in the list of their document."""
-    owner = arrays.owners(arrays.offsets_of(places.value_lengths().to_numpy()))
-    return np.isin(doc << 32 | place, owner << 32 | places.flatten().to_numpy())
+    """Which places, given in order, are in the list of their document. A null list is empty."""
+    owner = arrays.owners(arrays.offsets_of(places.value_lengths().fill_null(0).to_numpy()))
+    given, listed = doc << 32 | place, np.sort(owner << 32 | places.flatten().to_numpy())
+    at, flags = np.searchsorted(given, listed), np.zeros(len(given), bool)
+    flags[at[given.take(at, mode="clip") == listed]] = True
+    return flags
